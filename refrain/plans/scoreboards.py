@@ -78,7 +78,7 @@ def parse_scoreboard(html: str | None) -> tuple[str | None, list[str] | None, li
     return None, voters, body
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parse_scoreboard_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parsed = [parse_scoreboard(h) for h in batch.column("html").to_pylist()]
         columns = [batch.column(c) for c in _PASS_THROUGH]
@@ -93,7 +93,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def parsed_scoreboard_pages(pages: DataFrame) -> DataFrame:
     """Every scoreboard fetch with its parse outcome."""
     fetches = pages.where(F.col("kind") == "scoreboard").select(*_PASS_THROUGH, "html")
-    return fetches.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return fetches.mapInArrow(parse_scoreboard_batches, PARSED_SCHEMA)
 
 
 def _fetch_order() -> Column:
@@ -133,33 +133,40 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
         F.col("l.reason").alias("reason"))
 
 
-def overlay_finalists(entrants: DataFrame, rows: DataFrame,
+def overlaid_entrants(entrants: DataFrame, rows: DataFrame,
                       years: tuple[int, int] = OVERLAY_YEARS) -> DataFrame:
-    """Finalists whose contest has a published row for their country take its total.
+    """Finalist feed rows with published totals overlaid, all columns kept, plus ``overlaid``.
 
-    The last body row per (contest, country) wins. Both ``points_final`` and
-    ``points_jury_final`` become the published total. Applying it twice gives
-    the same result: the published totals do not depend on the points.
+    For a finalist of 1957-2015 whose contest has a published row for its
+    country (the last body row wins), both ``points_final`` and
+    ``points_jury_final`` become the published total. Nothing is inserted,
+    and applying the overlay again changes nothing: the published totals do
+    not depend on the points they replace.
     """
     totals = (
         rows.groupBy("contest_id", "country", "row_no").agg(F.first("total_points").alias("t"))
         .groupBy("contest_id", "country").agg(F.max(F.struct("row_no", "t")).alias("last"))
-        .select("contest_id", F.col("country").alias("_country"), F.col("last.t").alias("_total"))
+        .select(F.col("contest_id").alias("_contest"), F.col("country").alias("_country"),
+                F.col("last.t").alias("_total"))
     )
     finalists = entrants.where(F.col("place_final").isNotNull())
-    in_years = F.col("year").between(*years)
     joined = finalists.join(
         totals,
-        (finalists["contest_id"] == totals["contest_id"]) & (finalists["to_country"] == totals["_country"]),
+        (F.col("contest_id") == F.col("_contest")) & (F.col("to_country") == F.col("_country")),
         "left",
-    ).drop(totals["contest_id"])
-    hit = F.coalesce(in_years & F.col("_country").isNotNull(), F.lit(False))
-    return joined.select(
-        "seq", "contest_id", "year", "to_country",
-        F.when(hit, F.col("_total")).otherwise(F.col("points_final")).alias("points_final"),
-        F.when(hit, F.col("_total")).otherwise(F.col("points_jury_final")).alias("points_jury_final"),
-        hit.alias("overlaid"),
     )
+    hit = F.coalesce(F.col("year").between(*years) & F.col("_country").isNotNull(), F.lit(False))
+    return joined.withColumns({
+        "points_final": F.when(hit, F.col("_total")).otherwise(F.col("points_final")),
+        "points_jury_final": F.when(hit, F.col("_total")).otherwise(F.col("points_jury_final")),
+        "overlaid": hit,
+    }).drop("_contest", "_country", "_total")
+
+
+def overlay_finalists(entrants: DataFrame, rows: DataFrame,
+                      years: tuple[int, int] = OVERLAY_YEARS) -> DataFrame:
+    return overlaid_entrants(entrants, rows, years).select(
+        "seq", "contest_id", "year", "to_country", "points_final", "points_jury_final", "overlaid")
 
 
 def published_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrain.functions.text import NO_ENGLISH, NO_LYRICS, content_words, preview, top_words
@@ -52,6 +52,30 @@ def english_preview(lyrics: Column) -> Column:
     return F.when(english.isNull(), F.lit(NO_ENGLISH)).otherwise(preview(english["content"]))
 
 
+def with_top_3_words(df: DataFrame, english: str = "lyrics_english", out: str = "top_3_words") -> DataFrame:
+    """Add the three most frequent content words of an English preview ('' for the sentinel).
+
+    The word array and its sorted copies are projected as columns first, so
+    the tokeniser runs once per row and the per-word lambda only reads them.
+    """
+    staged = df.withColumn("_words", content_words(F.col(english)))
+    staged = staged.withColumn("_ordered", F.array_sort("_words")).withColumn(
+        "_backwards", F.reverse("_ordered"))
+    words, ordered, backwards = F.col("_words"), F.col("_ordered"), F.col("_backwards")
+    scored = F.transform(
+        F.array_distinct(words),
+        lambda w, i: F.struct(
+            (F.array_position(ordered, w) + F.array_position(backwards, w) - F.size(words) - 2)
+            .alias("neg_count"),
+            i.alias("first_pos"),
+            w.alias("word"),
+        ),
+    )
+    best = F.array_join(F.transform(F.slice(F.sort_array(scored), 1, 3), lambda s: s["word"]), ", ")
+    value = F.when(F.col(english) == NO_ENGLISH, F.lit("")).otherwise(best)
+    return staged.withColumn(out, value).drop("_words", "_ordered", "_backwards")
+
+
 def top_3_words(english: Column) -> Column:
-    """Three most frequent content words of an English preview; '' for the sentinel."""
+    """Column form of :func:`with_top_3_words` for small inputs (tokenises per word)."""
     return F.when(english == NO_ENGLISH, F.lit("")).otherwise(top_words(content_words(english), 3))

@@ -86,19 +86,23 @@ def entries(contests: DataFrame, match: str = FINAL_EXACT_CI) -> DataFrame:
     Columns: contest_id, year, entry_pos (first position of the id), entry_id,
     the contestant struct ``c`` and the final-round performance ``perf``
     (NULL when the entry has none). Contests with NULL or empty contestants
-    give no rows.
+    give no rows. The final's performances are projected once per contest
+    before the per-contestant lambda reads them.
     """
-    final = final_round(F.col("rounds"), match)
+    staged = contests.select(
+        "contest_id", "year", "contestants",
+        final_round(F.col("rounds"), match)["performances"].alias("_final"),
+    )
     kept = F.transform(
         kept_contestants(F.col("contestants")),
         lambda e: F.struct(
             e["first_pos"].alias("entry_pos"),
             e["c"]["id"].alias("entry_id"),
             e["c"].alias("c"),
-            last_performance(final["performances"], e["c"]["id"]).alias("perf"),
+            last_performance(F.col("_final"), e["c"]["id"]).alias("perf"),
         ),
     )
-    return contests.select("contest_id", "year", F.inline(kept))
+    return staged.select("contest_id", "year", F.inline(kept))
 
 
 def with_final_results(df: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.operators.lookup import small_side
 from refrain.operators.ranking import keep_first
 from refrain.plans.audio import DESCRIPTORS, audio_features, finalists_with_audio
 from refrain.plans.roster import roster_rows
@@ -96,7 +95,9 @@ def enrich(reconciled: DataFrame, roster: DataFrame, attribute: str = "category"
                           F.col("year").alias("_year"), F.col(attribute).alias(attribute))
     cond = ((reconciled["artist"] == attrs["_artist"]) & (reconciled["country"] == attrs["_country"])
             & (reconciled["year"] == attrs["_year"]))
-    return reconciled.join(small_side(attrs), cond, "left").drop("_artist", "_country", "_year")
+    # The roster is parsed from pages, so its size is only known at run time:
+    # adaptive execution broadcasts it when the measured side is small.
+    return reconciled.join(attrs, cond, "left").drop("_artist", "_country", "_year")
 
 
 def vote_columns(cells: DataFrame, limit: int = MAX_VOTERS) -> list[str]:
@@ -170,7 +171,12 @@ def voting_table(spark: SparkSession, base: str) -> DataFrame:
 
 def merged_table(spark: SparkSession, base: str) -> DataFrame:
     """The final data set: reconciled songs, per-voter points and the roster category."""
-    return merged_table_of(song_reconciliation(spark, base), voting_table(spark, base),
+    feed = overlaid_feed(spark, base).checkpoint()
+    songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
+    cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants"))
+    features = audio_features(read_input(spark, base, "descriptor_files"))
+    voting = voting_table_of(feed, cells, features)
+    return merged_table_of(song_reconciliation_of(songs, feed), voting,
                            roster_rows(read_input(spark, base, "fetched_pages")))
 
 
@@ -181,8 +187,7 @@ def build_dataset(spark: SparkSession, base: str) -> DataFrame:
     reads the previous stages' written tables, not their plans.
     """
     out = output_dir(spark, "build_dataset", base)
-    voting = voting_table(spark, base)
-    write_table(voting, f"{out}/voting_table", ["year"])
+    write_table(voting_table(spark, base), f"{out}/voting_table", ["year"])
     songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
     write_table(songs, f"{out}/songs", ["year"])
     write_table(roster_rows(read_input(spark, base, "fetched_pages")), f"{out}/roster")
@@ -190,7 +195,6 @@ def build_dataset(spark: SparkSession, base: str) -> DataFrame:
     songs_back = spark.read.schema(songs.schema).parquet(f"{out}/songs")
     roster_back = read_table(spark, f"{out}/roster", ROSTER)
     feed = voting_back.select(*[c.name for c in ENTRANTS.fields])
-    reconciled = song_reconciliation_of(songs_back, feed)
-    final = merged_table_of(reconciled, voting_back, roster_back)
+    final = merged_table_of(song_reconciliation_of(songs_back, feed), voting_back, roster_back)
     write_table(final, f"{out}/merged_table", ["year"])
     return spark.read.parquet(f"{out}/merged_table")

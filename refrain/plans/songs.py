@@ -16,7 +16,7 @@ from refrain.operators.lookup import decode
 from refrain.operators.nested import entries, with_final_results
 from refrain.schemas import SONGS
 from refrain.session import output_dir
-from refrain.sources.tables import read_input, read_table, write_table
+from refrain.sources.tables import read_input, read_table, spread, write_table
 
 SONG_COLUMNS = [f.name for f in SONGS.fields]
 
@@ -32,7 +32,7 @@ def songs_with_position(contests: DataFrame, countries: DataFrame) -> DataFrame:
     ``entry_pos`` orders entries the way the source document lists them and is
     used by the reports that break ties by first appearance.
     """
-    flat = with_final_results(entries(contests))
+    flat = with_final_results(entries(spread(contests)))
     lyr = F.col("c.lyrics")
     english = L.english_preview(lyr)
     songs = flat.select(
@@ -54,7 +54,7 @@ def songs_with_position(contests: DataFrame, countries: DataFrame) -> DataFrame:
         "place",
         "points",
         "running_order",
-    ).withColumn("top_3_words", L.top_3_words(F.col("lyrics_english")))
+    ).transform(L.with_top_3_words)
     decoded = decode(songs, "country_code", countries, out="country")
     return decoded.select(*SONG_COLUMNS[:3], "entry_pos", *SONG_COLUMNS[3:])
 

@@ -29,3 +29,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a hand-off table back with its declared schema and column order."""
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[f.name for f in schema.fields])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
+
+    A few large row groups give a few tasks; per-row heavy work (array
+    functions over nested documents) then runs on a handful of cores. When the
+    input already has enough splits, this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

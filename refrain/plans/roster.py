@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from refrain.schemas import ROSTER
 from refrain.session import output_dir
 from refrain.sources.html import tables_with_class
-from refrain.sources.tables import read_input, read_table, write_table
+from refrain.sources.tables import read_input, read_table, spread, write_table
 
 ROSTER_CLASS = "wikitable"
 ROSTER_TABLE_INDEX = 1
@@ -92,7 +92,7 @@ def roster_rows(pages: DataFrame) -> DataFrame:
     latest = fetches.groupBy("url").agg(
         F.max(F.struct("fetched_at", "page_id")).alias("l")).select(F.col("l.page_id").alias("page_id"))
     chosen = fetches.join(latest, "page_id", "left_semi").select("page_id", "url", "fetched_at", "html")
-    parsed = chosen.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    parsed = spread(chosen).mapInArrow(_parse_batches, PARSED_SCHEMA)
     rows = parsed.select("page_id", F.posexplode("rows").alias("i", "r"))
 
     def cell(k: int) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from refrain.operators.lookup import decode
 from refrain.schemas import SCOREBOARD
 from refrain.sources.html import tables_with_class
-from refrain.sources.tables import read_input
+from refrain.sources.tables import read_input, spread
 
 SCOREBOARD_CLASS = "scoreboard_table"
 NO_TABLE = "no_table"
@@ -92,7 +92,7 @@ def parse_scoreboard_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def parsed_scoreboard_pages(pages: DataFrame) -> DataFrame:
     """Every scoreboard fetch with its parse outcome."""
-    fetches = pages.where(F.col("kind") == "scoreboard").select(*_PASS_THROUGH, "html")
+    fetches = spread(pages.where(F.col("kind") == "scoreboard").select(*_PASS_THROUGH, "html"))
     return fetches.mapInArrow(parse_scoreboard_batches, PARSED_SCHEMA)
 
 

@@ -115,6 +115,14 @@ def language_by_year_of(songs: DataFrame) -> DataFrame:
     return songs.groupBy("year", "main_language").agg(F.count(F.lit(1)).alias("entries"))
 
 
+def decade_language_share_of(songs: DataFrame) -> DataFrame:
+    """Entries per decade and main language, with the language's share of the decade."""
+    decade = (F.col("year") - F.pmod(F.col("year"), F.lit(10))).alias("decade")
+    counts = songs.groupBy(decade, "main_language").agg(F.count(F.lit(1)).alias("entries"))
+    total = F.sum("entries").over(Window.partitionBy("decade"))
+    return counts.withColumn("share", F.col("entries") / total)
+
+
 # Jobs
 
 def winner_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -145,3 +153,8 @@ def participation(spark: SparkSession, base: str) -> DataFrame:
 def language_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Entries per year and main language of the song table."""
     return language_by_year_of(load_songs(spark, base))
+
+
+def decade_language_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each main language among the entries of every decade."""
+    return decade_language_share_of(load_songs(spark, base))

@@ -53,7 +53,7 @@ def parse_scoreboard(html: str | None) -> tuple[str | None, list[str] | None, li
     head = [r for r in table.rows if r.section == "thead"]
     if not head:
         return MALFORMED, None, None
-    voter_cells = head[0].cells[1:-1]
+    voter_cells = [c for c in head[0].cells if c.tag == "td"][1:-1]
     voters = [c.attrs.get("data-from") for c in voter_cells]
     if any(not v for v in voters):
         return MISSING_VOTER_CODE, None, None

@@ -67,6 +67,19 @@ SELECT r.contest_id, min(f.first_received) AS first_received, max(r.received_at)
 FROM recs r JOIN firsts f USING (contest_id) GROUP BY r.contest_id
 """
 
+POINTS_EXCHANGE_SQL = """
+WITH recs AS (SELECT DISTINCT * FROM votes
+              WHERE lower(round) = 'final' AND to_country_id IS NOT NULL AND from_country_id <> to_country_id),
+edges AS (SELECT from_country_id AS src, to_country_id AS dst,
+                 sum(coalesce(jury_points, 0) + coalesce(tele_points, 0)) AS w
+          FROM recs GROUP BY 1, 2)
+SELECT least(src, dst) AS code_a, greatest(src, dst) AS code_b,
+       sum(CASE WHEN src < dst THEN w ELSE 0 END) AS a_to_b,
+       sum(CASE WHEN src > dst THEN w ELSE 0 END) AS b_to_a,
+       sum(CASE WHEN src < dst THEN w ELSE -w END) AS balance
+FROM edges GROUP BY 1, 2
+"""
+
 INGEST_VOTES_SQL = """
 SELECT DISTINCT * FROM votes
 WHERE to_country_id IS NOT NULL AND coalesce(jury_points, 0) >= 0 AND coalesce(tele_points, 0) >= 0
@@ -170,6 +183,23 @@ def vote_edges(votes: DataFrame) -> DataFrame:
         .agg(F.sum(weight).alias("w"))
 
 
+def points_exchange_of(edges: DataFrame) -> DataFrame:
+    """Per unordered country pair: points each way over all finals, and the balance.
+
+    One aggregation over the voter -> recipient edges keyed by the ordered
+    pair; the direction becomes a conditional sum, so no self-join is needed.
+    """
+    a = F.least("src", "dst")
+    b = F.greatest("src", "dst")
+    forward = F.col("src") == a
+    return (
+        edges.groupBy(a.alias("code_a"), b.alias("code_b")).agg(
+            F.sum(F.when(forward, F.col("w")).otherwise(F.lit(0.0))).alias("a_to_b"),
+            F.sum(F.when(~forward, F.col("w")).otherwise(F.lit(0.0))).alias("b_to_a"),
+        ).withColumn("balance", F.col("a_to_b") - F.col("b_to_a"))
+    )
+
+
 # Jobs
 
 def vote_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -207,6 +237,11 @@ def vote_prestige(spark: SparkSession, base: str) -> DataFrame:
     return stationary_scores(vote_edges(read_input(spark, base, "votes")))
 
 
+def points_exchange(spark: SparkSession, base: str) -> DataFrame:
+    """Points exchanged each way between every pair of countries over all finals."""
+    return points_exchange_of(vote_edges(read_input(spark, base, "votes")))
+
+
 def voting_blocs(spark: SparkSession, base: str) -> DataFrame:
     """Blocs of countries linked by mutual top-3 favourite voting."""
     return mutual_top_k_components(vote_edges(read_input(spark, base, "votes")), k=3)

@@ -129,3 +129,17 @@ def test_ingest_contests_report(spark, scale):
         orphans = sum(1 for rd in c["rounds"] or [] for p in rd["performances"] or []
                       if p["contestantId"] not in ids)
         assert r.orphans == orphans
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_decade_language_share(spark, scale):
+    base = data_dir(scale)
+    counts = Counter((s["year"] - s["year"] % 10, s["main_language"]) for s in model.song_rows(base))
+    totals = Counter()
+    for (d, _), n in counts.items():
+        totals[d] += n
+    got = {(r.decade, r.main_language): (r.entries, r.share)
+           for r in languages.decade_language_share(spark, base).collect()}
+    assert set(got) == set(counts)
+    for k, n in counts.items():
+        assert got[k][0] == n and abs(got[k][1] - n / totals[k[0]]) < 1e-12

@@ -12,6 +12,7 @@ CASES = [
     (votes.vote_redeliveries, votes.VOTE_REDELIVERIES_SQL),
     (votes.late_votes, votes.LATE_VOTES_SQL),
     (votes.ingest_votes, votes.INGEST_VOTES_SQL),
+    (votes.points_exchange, votes.POINTS_EXCHANGE_SQL),
     (entrants.ingest_entrants, entrants.INGEST_ENTRANTS_SQL),
     (entrants.entrant_upsert, entrants.CURRENT_ENTRANTS_SQL),
     (entrants.jury_televote_gap, entrants.JURY_TELEVOTE_GAP_SQL),

@@ -92,6 +92,8 @@ def distinct_records(votes: DataFrame) -> DataFrame:
 
 
 def final_records(votes: DataFrame) -> DataFrame:
+    """Distinct final-round records. Row filters go before the deduplication:
+    copies are identical, so filtering first only shrinks the shuffle."""
     return distinct_records(votes.where(F.lower(F.col("round")) == "final"))
 
 
@@ -99,8 +101,7 @@ def vote_cells_of(votes: DataFrame, entrants: DataFrame) -> DataFrame:
     """Mean points per contest final, recipient, named voter and channel (long form)."""
     names = small_side(voter_names_of(entrants).where(F.col("name").isNotNull()))
     named = (
-        final_records(votes)
-        .where(F.col("to_country_id").isNotNull())
+        final_records(votes.where(F.col("to_country_id").isNotNull()))
         .join(names, F.col("from_country_id") == F.col("code"), "inner")
         .select("contest_id", "year", "to_country_id", F.col("name").alias("voter"),
                 "jury_points", "tele_points")
@@ -176,8 +177,8 @@ def approx_voters_of(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def vote_edges(votes: DataFrame) -> DataFrame:
     """Points-weighted voter -> recipient edges over all final records (src, dst, w)."""
-    rows = final_records(votes).where(
-        F.col("to_country_id").isNotNull() & (F.col("from_country_id") != F.col("to_country_id")))
+    rows = final_records(votes.where(
+        F.col("to_country_id").isNotNull() & (F.col("from_country_id") != F.col("to_country_id"))))
     weight = F.coalesce("jury_points", F.lit(0.0)) + F.coalesce("tele_points", F.lit(0.0))
     return rows.groupBy(F.col("from_country_id").alias("src"), F.col("to_country_id").alias("dst")) \
         .agg(F.sum(weight).alias("w"))

@@ -1,11 +1,12 @@
 """The raw vote feed: ingest, per-contest matrices, feed quality and vote graphs.
 
-Redelivered records are whole-row copies of one ``vote_id``, so a copy always
-shares its contest. The feed is therefore deduplicated after hash
-partitioning on ``contest_id``: every later per-contest aggregation reuses
-that partitioning, and the whole report costs one shuffle of the raw rows.
-Voter names come from a lookup bounded by the number of country ids and are
-broadcast behind a row-count check.
+Redelivered records are whole-row copies of one ``vote_id``. Deduplication
+is an aggregation on ``vote_id``: copies collapse inside each task before the
+shuffle, so even a record copied a million times costs one row per task,
+and hashing on the record id spreads a contest that holds a large share of
+the feed over all tasks. Every report after that pre-aggregates by its own
+keys before shuffling. Voter names come from a lookup bounded by the number
+of country ids and are broadcast behind a row-count check.
 """
 
 from __future__ import annotations
@@ -87,8 +88,8 @@ WHERE to_country_id IS NOT NULL AND coalesce(jury_points, 0) >= 0 AND coalesce(t
 
 
 def distinct_records(votes: DataFrame) -> DataFrame:
-    """One row per ``vote_id``, clustered by contest for the aggregations that follow."""
-    return votes.repartition("contest_id").dropDuplicates(["contest_id", "vote_id"])
+    """One row per ``vote_id`` (copies are identical rows)."""
+    return votes.dropDuplicates(["vote_id"])
 
 
 def final_records(votes: DataFrame) -> DataFrame:
@@ -136,13 +137,18 @@ def redeliveries_of(votes: DataFrame) -> DataFrame:
 
 
 def late_votes_of(votes: DataFrame, lateness_hours: int = 24) -> DataFrame:
-    """Per contest: first and last arrival, distinct records, records later than a day."""
+    """Per contest: first and last arrival, distinct records, records later than a day.
+
+    The first arrival per contest is a small aggregate joined back to the
+    records (adaptive execution broadcasts it when it is measured small and
+    splits a hot contest on the large side), then one more aggregation counts.
+    """
     records = distinct_records(votes.select("vote_id", "contest_id", "received_at"))
-    first = F.min("received_at").over(Window.partitionBy("contest_id"))
-    marked = records.withColumn(
-        "_late", F.col("received_at") > first + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    firsts = records.groupBy("contest_id").agg(F.min("received_at").alias("first_received"))
+    limit = F.col("first_received") + F.expr(f"INTERVAL {lateness_hours} HOURS")
+    marked = records.join(firsts, "contest_id").withColumn("_late", F.col("received_at") > limit)
     return marked.groupBy("contest_id").agg(
-        F.min("received_at").alias("first_received"),
+        F.first("first_received").alias("first_received"),
         F.max("received_at").alias("last_received"),
         F.count(F.lit(1)).alias("records"),
         F.count_if("_late").alias("late"),

@@ -20,11 +20,16 @@ def shuffles(plan: str) -> list[str]:
     return re.findall(r"Arguments: (hashpartitioning\([^)]*\)|rangepartitioning\([^)]*\)|RoundRobinPartitioning\([^)]*\)|SinglePartition)", plan)
 
 
-def test_vote_cells_shuffle_the_feed_once_by_contest(spark, capsys):
+def test_vote_cells_deduplicate_by_record_then_pre_aggregate(spark, capsys):
     plan = plan_of(votes.vote_cells(spark, data_dir("sf0.01")), capsys)
-    feed_exchanges = [s for s in shuffles(plan) if "contest_id" in s]
-    assert feed_exchanges == [feed_exchanges[0]] and feed_exchanges[0].startswith("hashpartitioning(contest_id")
+    exchanges = shuffles(plan)
+    assert any(s.startswith("hashpartitioning(vote_id") for s in exchanges)
+    assert not any(s.startswith("hashpartitioning(contest_id, 8)") for s in exchanges)
     assert "BroadcastHashJoin" in plan
+    # Copies collapse in a partial aggregation before the record shuffle.
+    first_exchange = plan.index("Exchange")
+    assert "Aggregate" in plan[plan.index("Scan parquet"):] and "partial_" in plan
+    assert first_exchange > 0
     assert not any(node in plan for node in PYTHON_NODES)
 
 

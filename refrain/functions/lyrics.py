@@ -55,25 +55,23 @@ def english_preview(lyrics: Column) -> Column:
 def with_top_3_words(df: DataFrame, english: str = "lyrics_english", out: str = "top_3_words") -> DataFrame:
     """Add the three most frequent content words of an English preview ('' for the sentinel).
 
-    The word array and its sorted copies are projected as columns first, so
-    the tokeniser runs once per row and the per-word lambda only reads them.
+    The word array is projected as a column first (and read several times
+    below), so the tokeniser runs once per row; each distinct word's count
+    is the length lost by removing it, a native scan of a preview-sized array.
     """
     staged = df.withColumn("_words", content_words(F.col(english)))
-    staged = staged.withColumn("_ordered", F.array_sort("_words")).withColumn(
-        "_backwards", F.reverse("_ordered"))
-    words, ordered, backwards = F.col("_words"), F.col("_ordered"), F.col("_backwards")
+    words = F.col("_words")
     scored = F.transform(
         F.array_distinct(words),
         lambda w, i: F.struct(
-            (F.array_position(ordered, w) + F.array_position(backwards, w) - F.size(words) - 2)
-            .alias("neg_count"),
+            (F.size(F.array_remove(words, w)) - F.size(words)).alias("neg_count"),
             i.alias("first_pos"),
             w.alias("word"),
         ),
     )
     best = F.array_join(F.transform(F.slice(F.sort_array(scored), 1, 3), lambda s: s["word"]), ", ")
     value = F.when(F.col(english) == NO_ENGLISH, F.lit("")).otherwise(best)
-    return staged.withColumn(out, value).drop("_words", "_ordered", "_backwards")
+    return staged.withColumn(out, value).drop("_words")
 
 
 def top_3_words(english: Column) -> Column:

@@ -68,20 +68,15 @@ def content_words(text: Column, stop_words: list[str] | None = None,
 def top_words(words: Column, k: int = 3, sep: str = ", ") -> Column:
     """The ``k`` most frequent words of an array, ties by first position, joined.
 
-    Computed inside the row: distinct words keep first-occurrence order, and
-    each word's count is read off a sorted copy (last minus first position,
-    two native scans), so no shuffle is needed and the lambda runs once per
-    distinct word. Pass a column reference rather than an expression so the
-    array is computed once per row (``refrain.functions.lyrics.with_top_3_words``
+    Distinct words keep first-occurrence order; a word's count is the length
+    lost by removing it. Pass a column reference rather than an expression so
+    the array is computed once per row (``refrain.functions.lyrics.with_top_3_words``
     stages it that way).
     """
-    ordered = F.array_sort(words)
-    backwards = F.reverse(ordered)
     scored = F.transform(
         F.array_distinct(words),
         lambda w, i: F.struct(
-            (F.array_position(ordered, w) + F.array_position(backwards, w) - F.size(words) - 2)
-            .alias("neg_count"),
+            (F.size(F.array_remove(words, w)) - F.size(words)).alias("neg_count"),
             i.alias("first_pos"),
             w.alias("word"),
         ),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from refrain.functions.lyrics import lyric_in
 from refrain.functions.text import content_words
-from refrain.operators.nested import FINAL_CONTAINS, final_round, round_matches
+from refrain.operators.nested import FINAL_CONTAINS, final_round, index_contestants, round_matches
 from refrain.plans.keywords import EXCLUDED_YEAR, count_words, rank_top
 from refrain.session import output_dir
 from refrain.sources.files import write_frequencies
@@ -73,12 +73,12 @@ def losing_slots(contests: DataFrame, k: int = 3) -> DataFrame:
         lambda s: F.struct(
             s["kind"].alias("kind"), s["slot"].alias("slot"), s["entry_id"].alias("entry_id"),
             s["kind_order"].alias("kind_order"), s["order_id"].alias("order_id"),
-            F.try_element_at(F.filter(F.col("contestants"), lambda c: c["id"] == s["entry_id"]),
-                             F.lit(-1)).alias("c"),
+            F.try_element_at(F.col("_by_id"), s["entry_id"]).alias("c"),
         ),
     )
-    rows = contests.where(F.col("year") != EXCLUDED_YEAR).select(
-        "contest_id", "year", F.inline(slots))
+    # The contestant lookup is a map built once per contest and read by the generator.
+    indexed = index_contestants(contests.where(F.col("year") != EXCLUDED_YEAR))
+    rows = indexed.select("contest_id", "year", F.inline(slots))
     # A bottom performance whose id names no contestant is dropped after the cut.
     return rows.where((F.col("kind") == NON_FINALIST) | F.col("c").isNotNull())
 
@@ -104,17 +104,21 @@ def qualification_of(contests: DataFrame) -> DataFrame:
     rounds = F.coalesce(F.col("rounds"), F.array())
     semis = F.filter(rounds, lambda r: F.lower(r["name"]).contains("semi")
                      & ~(F.lower(r["name"]) == "final"))
-    semi_ids = F.array_distinct(_performer_ids(semis))
-    final_ids = F.transform(F.coalesce(final["performances"], F.array()), lambda p: p["contestantId"])
+    semi_ids = F.filter(F.array_distinct(_performer_ids(semis)), lambda x: x.isNotNull())
+    final_ids = F.array_distinct(F.filter(
+        F.transform(F.coalesce(final["performances"], F.array()), lambda p: p["contestantId"]),
+        lambda x: x.isNotNull()))
+    staged = index_contestants(contests.where(final.isNotNull())).withColumn(
+        "_finalists", F.map_from_arrays(final_ids, F.array_repeat(F.lit(True), F.size(final_ids))))
+    # Both lookups are maps built once per contest and read by the generator.
     entries = F.transform(
         semi_ids,
         lambda x: F.struct(
-            F.upper(F.try_element_at(F.filter(F.col("contestants"), lambda c: c["id"] == x),
-                                     F.lit(-1))["country"]).alias("country"),
-            F.array_contains(final_ids, x).alias("qualified"),
+            F.upper(F.try_element_at(F.col("_by_id"), x)["country"]).alias("country"),
+            F.coalesce(F.try_element_at(F.col("_finalists"), x), F.lit(False)).alias("qualified"),
         ),
     )
-    rows = contests.where(final.isNotNull()).select(F.inline(entries)).where(F.col("country").isNotNull())
+    rows = staged.select(F.inline(entries)).where(F.col("country").isNotNull())
     return rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("semi_entries"),
         F.count_if(F.col("qualified")).alias("qualified"),
@@ -131,22 +135,33 @@ def _n_contestants() -> Column:
 
 
 def contest_integrity(contests: DataFrame) -> DataFrame:
-    """One integrity row per contest and its status ('ok' or 'rejected')."""
+    """One integrity row per contest and its status ('ok' or 'rejected').
+
+    Orphan performances are found through a set of the contest's ids (a map
+    built once per row), so the check is linear in the list sizes.
+    """
     ids = _ids(F.col("contestants"))
+    known = F.filter(ids, lambda x: x.isNotNull())
     final = final_round(F.col("rounds"))
-    orphans = F.size(F.filter(
+    staged = contests.select(
+        "contest_id", "year", "contestants", "rounds",
+        F.map_from_arrays(F.array_distinct(F.coalesce(known, F.array())),
+                          F.array_repeat(F.lit(True), F.size(F.array_distinct(F.coalesce(known, F.array())))))
+        .alias("_ids"),
+    )
+    # _ids is referenced twice below, so it stays one value per row.
+    orphans = F.when(F.col("_ids").isNull(), F.lit(0)).otherwise(F.size(F.filter(
         _performer_ids(F.col("rounds")),
-        lambda x: ~F.coalesce(F.array_contains(F.coalesce(ids, F.array()), x), F.lit(False)),
-    )).cast("int")
+        lambda x: F.try_element_at(F.col("_ids"), x).isNull(),
+    ))).cast("int")
     shared = F.coalesce(
         F.size(F.filter(final["performances"], lambda p: p["place"] == 1)) > 1, F.lit(False))
     has_final = F.coalesce(
         F.exists(F.col("rounds"), lambda r: F.lower(r["name"]) == "final"), F.lit(False))
-    return contests.select(
+    return staged.select(
         "contest_id", "year",
         _n_contestants().alias("n_contestants"),
-        F.coalesce(F.size(F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))), F.lit(0))
-        .cast("int").alias("n_ids"),
+        F.size(F.map_keys("_ids")).cast("int").alias("n_ids"),
         has_final.alias("has_final"),
         orphans.alias("orphans"),
         shared.alias("shared_first"),

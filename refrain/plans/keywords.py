@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refrain.functions.text import NO_ENGLISH, NO_LYRICS, content_words, count_occurrences, split_list
-from refrain.operators.nested import kept_contestants
+from refrain.operators.nested import index_contestants
 from refrain.operators.ranking import global_rank, top_ranked
 from refrain.plans.songs import load_songs
 from refrain.session import output_dir
@@ -123,10 +123,9 @@ def top_lyric_words(contests: DataFrame, n: int = 100) -> DataFrame:
 
 def lyric_matches(contests: DataFrame, phrase: str = "tonight") -> DataFrame:
     """Lyric texts of the kept contestants containing ``phrase`` (any case), with counts."""
-    kept = contests.select(
-        "contest_id", F.inline(kept_contestants(F.col("contestants")))
-    ).select("contest_id", F.col("c.id").alias("entry_id"),
-             F.posexplode("c.lyrics").alias("lyric_pos", "lyric"))
+    kept = index_contestants(contests.select("contest_id", "contestants")).select(
+        "contest_id", F.inline("_kept")
+    ).select("contest_id", "entry_id", F.posexplode("c.lyrics").alias("lyric_pos", "lyric"))
     content = F.col("lyric.content")
     return kept.where(F.lower(content).contains(phrase.lower())).select(
         "contest_id", "entry_id",

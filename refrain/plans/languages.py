@@ -32,8 +32,12 @@ def winners_of(contests: DataFrame) -> DataFrame:
     """
     final = final_round(F.col("rounds"), FINAL_EXACT)
     win = F.get(F.filter(final["performances"], lambda p: p["place"] == 1), 0)
-    contestant = F.get(F.filter(F.col("contestants"), lambda c: c["id"] == win["contestantId"]), 0)
-    picked = contests.select("contest_id", "year", contestant.alias("w")).where(F.col("w").isNotNull())
+    # The winning id is projected (and filtered) first, so the contestant
+    # search below compares against a column instead of re-finding the winner.
+    staged = contests.select("contest_id", "year", "contestants", win["contestantId"].alias("_win")) \
+        .where(F.col("_win").isNotNull())
+    contestant = F.get(F.filter(F.col("contestants"), lambda c: c["id"] == F.col("_win")), 0)
+    picked = staged.select("contest_id", "year", contestant.alias("w")).where(F.col("w").isNotNull())
     lyrics = F.col("w.lyrics")
     langs = F.get(lyrics, 0)["languages"]
     language = (

@@ -143,3 +143,56 @@ def test_decade_language_share(spark, scale):
     assert set(got) == set(counts)
     for k, n in counts.items():
         assert got[k][0] == n and abs(got[k][1] - n / totals[k[0]]) < 1e-12
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_qualification_rate(spark, scale):
+    base = data_dir(scale)
+    semi = Counter()
+    qual = Counter()
+    for c in model.load(base, "contests"):
+        rounds = c["rounds"] or []
+        final = next((r for r in rounds if r["name"] is not None and r["name"].lower() == "final"), None)
+        if final is None:
+            continue
+        kept = {x["id"]: x for x in c["contestants"] or []}
+        finals = {p["contestantId"] for p in final["performances"] or []}
+        ids = {p["contestantId"] for r in rounds if r["name"] is not None and "semi" in r["name"].lower()
+               and r["name"].lower() != "final" for p in r["performances"] or []}
+        for i in ids:
+            if i is None or i not in kept or kept[i]["country"] is None:
+                continue
+            country = kept[i]["country"].upper()
+            semi[country] += 1
+            qual[country] += i in finals
+    got = {r.country: (r.semi_entries, r.qualified, r.rate) for r in contests.qualification_rate(spark, base).collect()}
+    assert got == {k: (semi[k], qual[k], qual[k] / semi[k]) for k in semi}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lyric_search(spark, scale):
+    base = data_dir(scale)
+    from refrain.plans import keywords
+    want = set()
+    for c in model.load(base, "contests"):
+        for _, x in model.kept_entries(c):
+            for pos, lyr in enumerate(x["lyrics"] or [], 1):
+                text = (lyr or {}).get("content")
+                if text is not None and "tonight" in text.lower():
+                    want.add((c["contest_id"], x["id"], pos, text.lower().count("tonight")))
+    got = {tuple(r) for r in keywords.lyric_search(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_contests_flags(spark, scale):
+    base = data_dir(scale)
+    report = {r.contest_id: r for r in contests.ingest_contests(spark, base).collect()}
+    for c in model.load(base, "contests"):
+        r = report[c["contest_id"]]
+        ids = {x["id"] for x in c["contestants"] or [] if x["id"] is not None}
+        final = next((rd for rd in c["rounds"] or [] if rd["name"] is not None and rd["name"].lower() == "final"), None)
+        assert r.n_ids == len(ids)
+        assert r.has_final == (final is not None)
+        firsts = sum(1 for p in (final or {}).get("performances") or [] if p["place"] == 1)
+        assert r.shared_first == (firsts > 1)

@@ -25,7 +25,7 @@ from refrain.operators.lookup import decode
 from refrain.plans.audio import FEATURE_COLUMNS, features_of, with_document
 from refrain.plans.scoreboards import PARSED_SCHEMA, parse_scoreboard_batches
 from refrain.schemas import AUDIO_FEATURES, SCOREBOARD
-from refrain.streaming.versioned import SnapshotTable, list_versions
+from refrain.streaming.versioned import SnapshotTable
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -41,7 +41,8 @@ def _batches_before(spark: SparkSession, root: str, schema: StructType, batch_id
     done = [v for v in _committed_batches(spark, root) if v < batch_id]
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/batch={v}" for v in done])
+    return spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/batch={v}" for v in done]) \
+        .select(*schema.fieldNames())
 
 
 def _committed_batches(spark: SparkSession, root: str) -> list[int]:
@@ -143,16 +144,21 @@ def start_vote_tally(votes: DataFrame, state_dir: str, checkpoint_dir: str) -> S
 
     Each vote_id counts once however often and however late it arrives:
     a batch's records are checked against the records accepted by earlier
-    batches (a table, not in-memory state), then added to the totals table.
+    batches (a table partitioned by year, of which only the batch's years
+    are read), then added to the totals table. Nothing is kept in memory
+    between batches.
     """
     spark = votes.sparkSession
     records_dir, totals_dir = f"{state_dir}/records", f"{state_dir}/totals"
+    record_schema = spark.createDataFrame([], RECORD_SCHEMA).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _batches_before(spark, records_dir, spark.createDataFrame([], RECORD_SCHEMA).schema, batch_id)
+        years = [r[0] for r in batch.select("year").distinct().collect()]
+        seen = _batches_before(spark, records_dir, record_schema, batch_id).where(F.col("year").isin(years))
         fresh, delta = tally_batch(batch, seen)
         fresh = fresh.persist()
-        _write_batch(fresh.select("contest_id", "year", "vote_id"), records_dir, batch_id)
+        fresh.select("contest_id", "year", "vote_id").write.mode("overwrite") \
+            .partitionBy("year").parquet(f"{records_dir}/batch={batch_id}")
         table = SnapshotTable(spark, totals_dir, TALLY_SCHEMA)
         table.merge(batch_id + 1, lambda prev: merge_totals(prev, delta))
         fresh.unpersist()
@@ -236,7 +242,3 @@ def scoreboard_table(spark: SparkSession, state_dir: str, countries: DataFrame)
     return named.select(*[f.name for f in SCOREBOARD.fields])
 
 
-__all__ = [
-    "start_feature_ingest", "feature_table", "start_vote_tally", "tally_table",
-    "start_scoreboard_upsert", "scoreboard_table", "read_batches", "list_versions",
-]

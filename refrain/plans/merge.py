@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.operators.ranking import keep_first
+from refrain.operators.relational import order_columns
 from refrain.plans.audio import DESCRIPTORS, audio_features, finalists_with_audio
 from refrain.plans.roster import roster_rows
 from refrain.plans.scoreboards import overlaid_entrants, parsed_scoreboard_pages, scoreboard_rows
@@ -130,8 +131,8 @@ def voting_table_of(feed: DataFrame, cells: DataFrame, features: DataFrame | Non
         base = base.join(attached, "seq", "left")
     joined = base.join(wide, (F.col("contest_id") == F.col("_contest")) & (F.col("to_country_id") == F.col("_to")),
                        "left").drop("_contest", "_to")
-    main = [c for c in base.columns if c not in ("lyrics", "youtube_url")]
-    return joined.select(*[F.col(f"`{c}`") for c in main + columns + ["lyrics", "youtube_url"]])
+    main = [c for c in feed.columns if c not in ("lyrics", "youtube_url")]
+    return order_columns(joined, main, optional=DESCRIPTORS, tail=["lyrics", "youtube_url"])
 
 
 def merged_table_of(reconciled: DataFrame, voting: DataFrame, roster: DataFrame) -> DataFrame:

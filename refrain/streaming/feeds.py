@@ -144,9 +144,10 @@ def start_vote_tally(votes: DataFrame, state_dir: str, checkpoint_dir: str) -> S
 
     Each vote_id counts once however often and however late it arrives:
     a batch's records are checked against the records accepted by earlier
-    batches (a table partitioned by year, of which only the batch's years
-    are read), then added to the totals table. Nothing is kept in memory
-    between batches.
+    batches (a table, not in-memory state), then added to the totals table.
+    Accepted records are written sorted by year, and the check reads only the
+    batch's years (a short list, one value per contest year), which Parquet
+    row-group statistics turn into skipped reads of older history.
     """
     spark = votes.sparkSession
     records_dir, totals_dir = f"{state_dir}/records", f"{state_dir}/totals"
@@ -157,8 +158,8 @@ def start_vote_tally(votes: DataFrame, state_dir: str, checkpoint_dir: str) -> S
         seen = _batches_before(spark, records_dir, record_schema, batch_id).where(F.col("year").isin(years))
         fresh, delta = tally_batch(batch, seen)
         fresh = fresh.persist()
-        fresh.select("contest_id", "year", "vote_id").write.mode("overwrite") \
-            .partitionBy("year").parquet(f"{records_dir}/batch={batch_id}")
+        _write_batch(fresh.select("contest_id", "year", "vote_id").sortWithinPartitions("year", "contest_id"),
+                     records_dir, batch_id)
         table = SnapshotTable(spark, totals_dir, TALLY_SCHEMA)
         table.merge(batch_id + 1, lambda prev: merge_totals(prev, delta))
         fresh.unpersist()

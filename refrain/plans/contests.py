@@ -190,7 +190,7 @@ def losing_entries(spark: SparkSession, base: str) -> DataFrame:
 
 def losing_words(spark: SparkSession, base: str) -> DataFrame:
     """The 100 most frequent content words in the full English lyrics of losing entries."""
-    ranked = losing_words_of(read_input(spark, base, "contests")).cache()
+    ranked = losing_words_of(read_input(spark, base, "contests")).checkpoint()
     write_frequencies(ranked, output_dir(spark, "losing_words", base))
     return ranked
 

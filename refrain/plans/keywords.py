@@ -155,7 +155,7 @@ def low_rank_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 def podium_words(spark: SparkSession, base: str) -> DataFrame:
     """The 100 most frequent content words in English previews of places 1-3."""
-    ranked = podium_words_of(load_songs(spark, base)).cache()
+    ranked = podium_words_of(load_songs(spark, base)).checkpoint()
     return _with_json(spark, base, "podium_words", ranked)
 
 

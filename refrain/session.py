@@ -60,14 +60,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The stable shared folder for written tables.
+
+    ``spark.checkpoint.dir`` when configured; otherwise the folder given to
+    ``setCheckpointDir`` (the parent of the context's own sub-folder). Unlike
+    the context's checkpoint sub-folder it survives a restart of the
+    application, so an interrupted job finds its progress again.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        checkpoint_root(spark)
+        return configured.rstrip("/")
+    return checkpoint_root(spark).rsplit("/", 1)[0]
+
+
 def output_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A stable folder for one job's written tables.
 
     The folder depends on the job and the input folder only, so a rerun
-    overwrites the same table instead of adding a second copy.
+    overwrites the same table instead of adding a second copy, and a restart
+    continues from the progress recorded there.
     """
     suffix = hashlib.sha1((base or "").encode()).hexdigest()[:10]
-    return f"{checkpoint_root(spark)}/refrain/{job}/{suffix}"
+    return f"{work_root(spark)}/refrain/{job}/{suffix}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

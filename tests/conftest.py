@@ -16,6 +16,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="refrain-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="refrain-test-"))
     yield session
     session.stop()

@@ -105,3 +105,16 @@ def test_json_sources_round_trip(spark):
     assert row.contest_id == 1 and row.contestants[0].lyrics[0].content == "la\nla"
     lookup = {r.code: r.name for r in read_lookup(spark, os.path.join(folder, "countries.json")).collect()}
     assert lookup == {"AA": "Aland", "BB": "Bétaland"}
+
+
+def test_global_rank_of_nothing(spark):
+    empty = spark.createDataFrame([], "word string, n int, first int")
+    assert global_rank(empty, [F.col("n").desc(), F.col("first").asc()]).count() == 0
+
+
+def test_work_root_is_stable_across_contexts(spark):
+    from refrain.session import output_dir, work_root
+    root = work_root(spark)
+    assert spark.sparkContext.getCheckpointDir().removeprefix("file:").startswith(root.removeprefix("file:"))
+    assert output_dir(spark, "job", "/in") == output_dir(spark, "job", "/in")
+    assert output_dir(spark, "job", "/in") != output_dir(spark, "job", "/other")

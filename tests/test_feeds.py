@@ -89,3 +89,18 @@ def test_voting_blocs_by_brute_force(spark):
     want = {(x, min(g), len(g)) for g in groups.values() if len(g) >= 2 for x in g}
     got = {tuple(r) for r in votes.voting_blocs(spark, base).collect()}
     assert got == want
+
+
+def test_entrant_upsert_survives_partial_runs(spark):
+    import tempfile
+
+    base = data_dir("odd")
+    feed = entrants.read_input(spark, base, "entrants")
+    target = tempfile.mkdtemp(prefix="upsert-")
+    partial = entrants.upsert_increments(spark, feed, target, stop_after=1)
+    assert partial.count() < entrants.current_entrants(feed).count()
+    resumed = entrants.upsert_increments(spark, feed, target)
+    again = entrants.upsert_increments(spark, feed, target)
+    want = oracle.rows_of_sql(oracle.duck(base), entrants.CURRENT_ENTRANTS_SQL, resumed.columns)
+    assert oracle.rows_of_df(resumed, resumed.columns) == want
+    assert oracle.rows_of_df(again, again.columns) == want

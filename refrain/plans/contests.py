@@ -1,6 +1,6 @@
 """Per-contest reports: losing entries and their words, qualification, integrity.
 
-Each contest is judged from its own row. The cohort of losing entries, the
+Each contest is evaluated from its own row. The cohort of losing entries, the
 contestant behind each one and its English lyric are all found with array
 functions inside the row; only the final word counts shuffle.
 """

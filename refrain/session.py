@@ -27,6 +27,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, **conf:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Stored pages can be large; smaller Arrow batches bound the memory of
+        # the Python workers that parse them.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config("spark.driver.memory", "8g")
     )
     for key, value in conf.items():

@@ -19,6 +19,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     The file committer only publishes the output when the job commits, so a
     failed or restarted run never leaves half a table behind.
     """
+    if partition_by:
+        # Rebalancing on the partition columns gives each partition value few
+        # files; adaptive execution splits a value that holds many rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -16,6 +16,8 @@ DAMPING = 0.85
 # Node sets up to this size square the dense n x n update map; larger ones
 # iterate over the sparse edges.
 DENSE_MAX_NODES = 500
+# The extra coordinate of the affine update (not a valid country code).
+ONE = "\u0000one"
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -41,10 +43,10 @@ def stationary_scores(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     p(b) = (1 - d)/N + d * (sum_a p(a) w(a,b)/W(a) + sum_{W(a)=0} p(a)/N).
     The update is the affine map p -> A p + c. For node sets up to
-    ``DENSE_MAX_NODES`` (countries, say) the map is squared repeatedly as
-    a distributed matrix product: eight squarings apply it 256 times, which
-    leaves an error below d^256 (about 1e-18). Larger graphs use sparse
-    power iteration over the edges instead.
+    ``DENSE_MAX_NODES`` (countries, say) the map, written as one matrix with
+    an extra coordinate, is squared repeatedly as a distributed matrix
+    product: eight squarings apply it 256 times, which leaves an error below
+    d^256 (about 1e-18). Larger graphs use sparse power iteration instead.
     """
     spark = edges.sparkSession
     edges = edges.checkpoint()
@@ -56,7 +58,9 @@ def stationary_scores(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     flags = flags.checkpoint()
     if n > DENSE_MAX_NODES:
         return _power_iteration(moving.checkpoint(), flags, n, damping)
-    # A(i, j): weight of p(j) in the next p(i).
+    # T = [[A, c], [0, 1]] acting on (p, 1): squaring T applies the update
+    # twice, so one distributed matrix product per step carries both A^2 and
+    # the accumulated offset A c + c. ONE is the extra coordinate.
     spread = flags.where(F.col("dangling")).select(F.col("code").alias("j"))
     targets = nodes.select(F.col("code").alias("i"))
     entries = moving.select(F.col("dst").alias("i"), F.col("src").alias("j"),
@@ -65,26 +69,22 @@ def stationary_scores(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
         uniform = targets.join(spread, how="inner", on=F.lit(True)).select(
             "i", "j", F.lit(damping / n).alias("a"))
         entries = entries.unionByName(uniform)
-    matrix = entries.groupBy("i", "j").agg(F.sum("a").alias("a")).checkpoint()
-    offset = targets.select("i", F.lit((1 - damping) / n).alias("c")).checkpoint()
+    offset = targets.select("i", F.lit(ONE).alias("j"), F.lit((1 - damping) / n).alias("a"))
+    fixed = spark.createDataFrame([(ONE, ONE, 1.0)], "i string, j string, a double")
+    matrix = entries.unionByName(offset).unionByName(fixed) \
+        .groupBy("i", "j").agg(F.sum("a").alias("a")).checkpoint()
     steps = max(1, math.ceil(math.log2(math.log(1e-17) / math.log(damping))))
     for _ in range(steps):
         left = matrix.select("i", F.col("j").alias("k"), F.col("a").alias("x"))
-        # At most DENSE_MAX_NODES^2 entries: the right factor is broadcast.
+        # At most (DENSE_MAX_NODES + 1)^2 entries: the right factor is broadcast.
         right = F.broadcast(matrix.select(F.col("i").alias("k"), "j", F.col("a").alias("y")))
-        vec = F.broadcast(offset.select(F.col("i").alias("k"), F.col("c").alias("y")))
-        # T(T(p)) = A(A p + c) + c = A^2 p + (A c + c)
-        offset = (
-            left.join(vec, "k").groupBy("i").agg(F.sum(F.col("x") * F.col("y")).alias("ac"))
-            .join(offset, "i", "right")
-            .select("i", (F.col("c") + F.coalesce("ac", F.lit(0.0))).alias("c"))
-        ).checkpoint()
         matrix = left.join(right, "k").groupBy("i", "j").agg(
             F.sum(F.col("x") * F.col("y")).alias("a")).checkpoint()
-    start = F.broadcast(nodes.select(F.col("code").alias("j"), F.lit(1.0 / n).alias("p")))
-    rest = matrix.join(start, "j").groupBy("i").agg(F.sum(F.col("a") * F.col("p")).alias("ap"))
-    return offset.join(rest, "i", "left").select(
-        F.col("i").alias("code"), (F.col("c") + F.coalesce("ap", F.lit(0.0))).alias("prestige"))
+    start = nodes.select(F.col("code").alias("j"), F.lit(1.0 / n).alias("p")).unionByName(
+        spark.createDataFrame([(ONE, 1.0)], "j string, p double"))
+    scores = matrix.where(F.col("i") != ONE).join(F.broadcast(start), "j") \
+        .groupBy("i").agg(F.sum(F.col("a") * F.col("p")).alias("prestige"))
+    return scores.select(F.col("i").alias("code"), "prestige")
 
 
 def _power_iteration(moving: DataFrame, flags: DataFrame, n: int, damping: float,

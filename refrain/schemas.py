@@ -188,11 +188,3 @@ ROSTER = _struct(
     ("artist_link", StringType()),
     ("placement", StringType()),
 )
-
-__all__ = [
-    "INPUTS",
-    "SONGS",
-    "AUDIO_FEATURES",
-    "SCOREBOARD",
-    "ROSTER",
-]

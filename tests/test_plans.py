@@ -57,3 +57,14 @@ def test_finalist_filter_reaches_the_scan(spark, capsys):
 def test_top_k_limits_before_numbering(spark, capsys, job):
     plan = plan_of(job(songs.load_songs(spark, data_dir("sf0.01"))), capsys)
     assert "TakeOrderedAndProject" in plan
+
+
+def test_per_language_top_words_limit_before_the_shuffle(spark, capsys):
+    plan = plan_of(keywords.words_by_language_of(songs.load_songs(spark, data_dir("sf0.01"))), capsys)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_word_counts_pre_aggregate(spark, capsys):
+    plan = plan_of(keywords.approx_top_words(spark, data_dir("sf0.01")), capsys)
+    assert "partial_count" in plan
+    assert "TakeOrderedAndProject" in plan

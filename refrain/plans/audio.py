@@ -20,6 +20,14 @@ FEATURE_COLUMNS = [f.name for f in AUDIO_FEATURES.fields]
 DESCRIPTORS = ["tempo", "danceability", "energy", "loudness", "spectral_centroid"]
 _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
+# DuckDB statement over the raw tables stating the same result independently.
+PENDING_DESCRIPTORS_SQL = """
+SELECT DISTINCT m.path FROM media_files m
+WHERE m.path LIKE '%.mp3'
+  AND NOT EXISTS (SELECT 1 FROM descriptor_files d
+                  WHERE d.path = substr(m.path, 1, length(m.path) - 4) || '.json')
+"""
+
 
 def _number(doc: Column, path: str) -> Column:
     """The JSON number at ``path`` as a double; NULL when missing or not a number."""

@@ -23,6 +23,31 @@ HEATMAP_ALIASES = ["English version"]
 NO_CONTEST_YEARS = [2020]
 MAX_CATEGORIES = 10_000
 
+# DuckDB statements over the raw tables that state the same results
+# independently; the tests compare each job with its statement.
+
+WINNER_LANGUAGES_SQL = """
+WITH f AS (SELECT contest_id, year, contestants,
+                  list_filter(rounds, lambda r: r.name = 'final')[1] AS fin FROM contests),
+w AS (SELECT contest_id, year, contestants,
+             list_filter(fin.performances, lambda p: p.place = 1)[1].contestantId AS wid
+      FROM f WHERE fin IS NOT NULL),
+c AS (SELECT contest_id, year, list_filter(contestants, lambda x: x.id = wid)[1] AS who
+      FROM w WHERE wid IS NOT NULL)
+SELECT contest_id, year,
+       CASE WHEN who.lyrics IS NULL OR len(who.lyrics) = 0 THEN 'Unknown'
+            WHEN who.lyrics[1].languages IS NULL THEN 'Unknown'
+            ELSE array_to_string(who.lyrics[1].languages, ' & ') END AS language
+FROM c WHERE who IS NOT NULL
+"""
+
+PARTICIPATION_SQL = """
+WITH codes AS (SELECT year, unnest(contestants).country AS code FROM contests)
+SELECT y.year, count(DISTINCT nullif(codes.code, '')) AS countries
+FROM (SELECT DISTINCT year FROM contests) y LEFT JOIN codes USING (year)
+GROUP BY y.year
+"""
+
 
 def winners_of(contests: DataFrame) -> DataFrame:
     """One row per contest with a winner: (contest_id, year, language).

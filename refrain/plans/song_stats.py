@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 
 from refrain.plans.songs import load_songs
 
+# DuckDB statement over the raw tables: the later element wins for a repeated id.
+TEMPO_BY_YEAR_SQL = """
+WITH c AS (SELECT contest_id, year, unnest(contestants) AS c,
+                  unnest(generate_series(1, len(contestants))) AS pos FROM contests),
+k AS (SELECT *, row_number() OVER (PARTITION BY contest_id, c.id ORDER BY pos DESC) AS rn FROM c)
+SELECT year, count(*) AS songs, avg(c.bpm) AS mean_bpm, min(c.bpm) AS min_bpm, max(c.bpm) AS max_bpm
+FROM k WHERE rn = 1 AND c.bpm IS NOT NULL GROUP BY year
+"""
+
 
 def contest_summary_of(songs: DataFrame) -> DataFrame:
     """Entries, finalists and the winner (earliest listed place-1 entry) per contest."""

@@ -2,7 +2,7 @@ import pytest
 
 import oracle
 from conftest import data_dir
-from refrain.plans import entrants, votes
+from refrain.plans import audio, entrants, languages, song_stats, votes
 
 SCALES = ["sf0.01", "odd"]
 
@@ -13,6 +13,10 @@ CASES = [
     (votes.late_votes, votes.LATE_VOTES_SQL),
     (votes.ingest_votes, votes.INGEST_VOTES_SQL),
     (votes.points_exchange, votes.POINTS_EXCHANGE_SQL),
+    (languages.winner_languages, languages.WINNER_LANGUAGES_SQL),
+    (languages.participation, languages.PARTICIPATION_SQL),
+    (song_stats.tempo_by_year, song_stats.TEMPO_BY_YEAR_SQL),
+    (audio.pending_descriptors, audio.PENDING_DESCRIPTORS_SQL),
     (entrants.ingest_entrants, entrants.INGEST_ENTRANTS_SQL),
     (entrants.entrant_upsert, entrants.CURRENT_ENTRANTS_SQL),
     (entrants.jury_televote_gap, entrants.JURY_TELEVOTE_GAP_SQL),

@@ -11,7 +11,46 @@ from pyspark.sql import functions as F
 
 from refrain.plans.songs import load_songs
 
-# DuckDB statement over the raw tables: the later element wins for a repeated id.
+# DuckDB statements over the raw tables that state the same results
+# independently; the tests compare each job with its statement. Entry rows:
+# the later element wins for a repeated id, its position is the first one.
+ENTRY_ROWS_SQL = """
+WITH c AS (SELECT contest_id, year, rounds, unnest(contestants) AS c,
+                  unnest(generate_series(1, len(contestants))) AS pos FROM contests),
+k AS (SELECT *, row_number() OVER (PARTITION BY contest_id, c.id ORDER BY pos DESC) AS rn,
+                min(pos) OVER (PARTITION BY contest_id, c.id) AS first_pos FROM c),
+f AS (SELECT *, list_filter(rounds, lambda r: lower(r.name) = 'final')[1] AS fin FROM k WHERE rn = 1),
+p AS (SELECT *, list_filter(fin.performances, lambda x: x.contestantId = c.id)[-1] AS perf FROM f)
+SELECT p.contest_id, p.year, p.first_pos, c.id AS entry_id, c.artist AS artist, c.song AS song,
+       coalesce(n.name, c.country, '??') AS country, perf.place AS place, perf.running AS running_order,
+       list_filter(perf.scores, lambda s: s.name = 'total')[1].points AS points
+FROM p LEFT JOIN (SELECT upper(code) AS code, min(name) AS name FROM countries GROUP BY 1) n
+  ON upper(p.c.country) = n.code
+"""
+
+COUNTRY_RECORD_SQL = f"""
+SELECT country, count(*) AS entries, count(*) FILTER (WHERE place > 0) AS finals,
+       count(*) FILTER (WHERE place = 1) AS wins, min(place) FILTER (WHERE place > 0) AS best_place,
+       avg(place) FILTER (WHERE place > 0) AS mean_place
+FROM ({ENTRY_ROWS_SQL}) GROUP BY country
+"""
+
+RUNNING_ORDER_PLACES_SQL = f"""
+SELECT running_order, count(*) AS entries, count(*) FILTER (WHERE place = 1) AS wins, avg(place) AS mean_place
+FROM ({ENTRY_ROWS_SQL}) WHERE running_order IS NOT NULL AND place > 0 GROUP BY running_order
+"""
+
+CONTEST_SUMMARY_SQL = f"""
+WITH e AS ({ENTRY_ROWS_SQL}),
+w AS (SELECT contest_id, arg_min({{'country': country, 'artist': artist, 'song': song, 'points': points}},
+                                 first_pos) AS win
+      FROM e WHERE place = 1 GROUP BY contest_id)
+SELECT e.contest_id, min(e.year) AS year, count(*) AS entries, count(*) FILTER (WHERE e.place > 0) AS finalists,
+       min(w.win.country) AS winner_country, min(w.win.artist) AS winner_artist,
+       min(w.win.song) AS winner_song, min(w.win.points) AS winner_points
+FROM e LEFT JOIN w USING (contest_id) GROUP BY e.contest_id
+"""
+
 TEMPO_BY_YEAR_SQL = """
 WITH c AS (SELECT contest_id, year, unnest(contestants) AS c,
                   unnest(generate_series(1, len(contestants))) AS pos FROM contests),

@@ -16,6 +16,9 @@ CASES = [
     (languages.winner_languages, languages.WINNER_LANGUAGES_SQL),
     (languages.participation, languages.PARTICIPATION_SQL),
     (song_stats.tempo_by_year, song_stats.TEMPO_BY_YEAR_SQL),
+    (song_stats.country_record, song_stats.COUNTRY_RECORD_SQL),
+    (song_stats.running_order_places, song_stats.RUNNING_ORDER_PLACES_SQL),
+    (song_stats.contest_summary, song_stats.CONTEST_SUMMARY_SQL),
     (audio.pending_descriptors, audio.PENDING_DESCRIPTORS_SQL),
     (entrants.ingest_entrants, entrants.INGEST_ENTRANTS_SQL),
     (entrants.entrant_upsert, entrants.CURRENT_ENTRANTS_SQL),

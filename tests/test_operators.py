@@ -118,3 +118,9 @@ def test_work_root_is_stable_across_contexts(spark):
     assert spark.sparkContext.getCheckpointDir().removeprefix("file:").startswith(root.removeprefix("file:"))
     assert output_dir(spark, "job", "/in") == output_dir(spark, "job", "/in")
     assert output_dir(spark, "job", "/in") != output_dir(spark, "job", "/other")
+
+
+def test_job_registry_lists_batch_jobs():
+    from refrain.jobs import JOBS
+    assert {"song_table", "vote_cells", "build_dataset", "voting_blocs"} <= set(JOBS)
+    assert not any(name.endswith("_of") for name in JOBS)

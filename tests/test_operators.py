@@ -124,3 +124,14 @@ def test_job_registry_lists_batch_jobs():
     from refrain.jobs import JOBS
     assert {"song_table", "vote_cells", "build_dataset", "voting_blocs"} <= set(JOBS)
     assert not any(name.endswith("_of") for name in JOBS)
+
+
+def test_write_frequencies_in_ordered_parts(spark):
+    out = tempfile.mkdtemp(prefix="freq-parts-") + "/f"
+    rows = [(i + 1, f"w{i:04d}", 5000 - i) for i in range(2500)]
+    df = spark.createDataFrame(rows, "rank int, word string, n long").repartition(5)
+    write_frequencies(df, out, lines_per_file=1000)
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    assert len([p for p in parts if os.path.getsize(os.path.join(out, p)) > 0]) == 3
+    text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in parts)
+    assert list(json.loads(text).items()) == [(w, c) for _, w, c in rows]

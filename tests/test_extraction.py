@@ -262,3 +262,52 @@ def test_roster_and_scoreboards_on_stored_pages(spark, scale):
     assert all(n > 0 for n in per_contest.values())
     keys = rows.select("contest_id", "row_no", "voter").distinct().count()
     assert keys == rows.count()
+
+
+def regex_scoreboard(page):
+    """An independent reading of a stored scoreboard page with regular expressions."""
+    import html as htmllib
+    tables = [t for t in re.finditer(r'<table class="([^"]*)">(.*?)</table>', page or "", re.S)
+              if "scoreboard_table" in t.group(1).split()]
+    if not tables:
+        return "no_table", None
+    body = tables[0].group(2)
+    head = re.search(r"<thead>(.*?)</thead>", body, re.S)
+    first_row = re.search(r"<tr[^>]*>(.*?)</tr>", head.group(1), re.S).group(1)
+    cells = re.findall(r"<td([^>]*)>(.*?)</td>", first_row, re.S)[1:-1]
+    codes = [re.search(r'data-from="([^"]*)"', a) for a, _ in cells]
+    if any(c is None or not c.group(1) for c in codes):
+        return "missing_voter_code", None
+    codes = [c.group(1) for c in codes]
+    tbody = re.search(r"<tbody>(.*?)</tbody>", body, re.S).group(1)
+    out = []
+    for row in re.findall(r"<tr[^>]*>(.*?)</tr>", tbody, re.S):
+        texts = [htmllib.unescape(re.sub(r"<[^>]+>", "", t)).strip() for _, t in re.findall(r"<td([^>]*)>(.*?)</td>", row, re.S)]
+        if not re.fullmatch(r"[+-]?[0-9]+", texts[3]):
+            return "malformed", None
+        pts = [0 if t == "" else int(t) for t in texts[4:4 + len(codes)]]
+        out.append((texts[2], int(texts[3]), list(zip(codes, pts))))
+    return None, out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_scoreboards_match_a_regex_reading(spark, scale):
+    base = data_dir(scale)
+    names = {r["code"].upper(): r["name"] for r in model.load(base, "countries")}
+    best = {}
+    for p in model.load(base, "fetched_pages"):
+        if p["kind"] != "scoreboard":
+            continue
+        reason, rows = regex_scoreboard(p["html"])
+        if reason is None:
+            k = (p["fetched_at"], p["page_id"])
+            if p["url"] not in best or k > best[p["url"]][0]:
+                best[p["url"]] = (k, p, rows)
+    want = set()
+    for _, p, rows in best.values():
+        for i, (country, total, pts) in enumerate(rows, 1):
+            for code, v in pts:
+                want.add((p["page_id"], p["contest_id"], p["year"], i, country, total,
+                          names.get(code.upper(), code), v))
+    got = {tuple(r) for r in scoreboards.scoreboards(spark, base).collect()}
+    assert got == want

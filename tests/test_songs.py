@@ -85,3 +85,36 @@ def test_song_top_words_edge_cases(spark):
          ("Don't stop, it's the well-known oh… oh… oh…",), ("a an the",)], "t string")
     got = [r[0] for r in df.select(top_3_words(F.col("t"))).collect()]
     assert got == ["sun, moon, star", "", "oh…, dont, stop", ""]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_words_by_language(spark, scale):
+    from collections import Counter, defaultdict
+
+    base = data_dir(scale)
+    counts = defaultdict(Counter)
+    for s in model.song_rows(base):
+        if s["lyrics_original"] != "Not available":
+            counts[s["main_language"]].update(model.words(s["lyrics_original"]))
+    want = set()
+    for lang, c in counts.items():
+        for i, w in enumerate(sorted(c, key=lambda w: (-c[w], w))[:20]):
+            want.add((lang, i + 1, w, c[w]))
+    got = {tuple(r) for r in keywords.words_by_language(spark, base).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_top_lyric_words_exact(spark, scale):
+    from collections import Counter
+
+    base = data_dir(scale)
+    c = Counter()
+    for contest in model.load(base, "contests"):
+        for x in contest["contestants"] or []:
+            for lyr in x["lyrics"] or []:
+                if lyr and lyr["content"] is not None:
+                    c.update(model.words(lyr["content"]))
+    want = [(i + 1, w, c[w]) for i, w in enumerate(sorted(c, key=lambda w: (-c[w], w))[:100])]
+    got = [tuple(r) for r in keywords.approx_top_words(spark, base).orderBy("rank").collect()]
+    assert got == want

@@ -34,17 +34,19 @@ def _performer_ids(rounds: Column) -> Column:
     ))
 
 
-def losing_slots(contests: DataFrame, k: int = 3) -> DataFrame:
+def losing_slots(contests: DataFrame, k: int = 3, match: str = FINAL_CONTAINS) -> DataFrame:
     """The losing entries of each contest (except 1956) as rows.
 
-    Bottom: the ``k`` worst places (not NULL, not 0) of the last round whose
-    name contains 'final', ties in list order, cut before dropping ids with no
-    contestant. Non-finalists: distinct ids seen in no final-like round.
+    Bottom: the ``k`` worst places (not NULL, not 0) of the last final-like
+    round, ties in list order, cut before dropping ids with no contestant.
+    Non-finalists: distinct ids seen in no final-like round. A round is
+    final-like by ``match``: ``contains`` (the default, so semi-finals count),
+    ``ci`` or ``exact``.
     Columns: contest_id, year, entry_id, kind, slot, plus ``kind_order`` and
     ``order_id`` for first-appearance ordering and ``c`` (the contestant).
     """
     rounds = F.coalesce(F.col("rounds"), F.array())
-    final_like = F.filter(rounds, lambda r: round_matches(r["name"], FINAL_CONTAINS))
+    final_like = F.filter(rounds, lambda r: round_matches(r["name"], match))
     last = F.try_element_at(final_like, F.lit(-1))
     scored = F.filter(
         F.transform(
@@ -83,8 +85,8 @@ def losing_slots(contests: DataFrame, k: int = 3) -> DataFrame:
     return rows.where((F.col("kind") == NON_FINALIST) | F.col("c").isNotNull())
 
 
-def losing_entries_of(contests: DataFrame) -> DataFrame:
-    return losing_slots(contests).select("contest_id", "year", "entry_id", "kind", "slot")
+def losing_entries_of(contests: DataFrame, match: str = FINAL_CONTAINS) -> DataFrame:
+    return losing_slots(contests, match=match).select("contest_id", "year", "entry_id", "kind", "slot")
 
 
 def losing_words_of(contests: DataFrame, n: int = 100) -> DataFrame:

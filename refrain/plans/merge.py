@@ -165,7 +165,9 @@ def artist_enrichment(spark: SparkSession, base: str) -> DataFrame:
 
 def voting_table(spark: SparkSession, base: str) -> DataFrame:
     """Finalists with per-voter jury and televote columns, audio descriptors and overlaid totals."""
-    cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants"))
+    # The cells feed both the voter list and the pivot: checkpoint them once
+    # instead of deduplicating the vote feed twice.
+    cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants")).checkpoint()
     features = audio_features(read_input(spark, base, "descriptor_files"))
     return voting_table_of(overlaid_feed(spark, base), cells, features)
 
@@ -174,7 +176,7 @@ def merged_table(spark: SparkSession, base: str) -> DataFrame:
     """The final data set: reconciled songs, per-voter points and the roster category."""
     feed = overlaid_feed(spark, base).checkpoint()
     songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
-    cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants"))
+    cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants")).checkpoint()
     features = audio_features(read_input(spark, base, "descriptor_files"))
     voting = voting_table_of(feed, cells, features)
     return merged_table_of(song_reconciliation_of(songs, feed), voting,

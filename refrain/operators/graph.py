@@ -88,30 +88,22 @@ def stationary_scores(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
 
 
 def _power_iteration(moving: DataFrame, flags: DataFrame, n: int, damping: float,
-                     tolerance: float = 1e-12, max_steps: int = 1000) -> DataFrame:
-    """Sparse power iteration, ten steps per checkpoint, until the largest relative change is small."""
-    scores = flags.select("code", "dangling", F.lit(1.0 / n).alias("p"))
-    everything = Window.partitionBy()
-    steps = 0
-    while steps < max_steps:
-        current = scores
-        for _ in range(10):
-            flow = moving.join(current.select(F.col("code").alias("src"), "p"), "src") \
-                .groupBy(F.col("dst").alias("code")).agg(F.sum(F.col("p") * F.col("share")).alias("inflow"))
-            idle = F.sum(F.when(F.col("dangling"), F.col("p")).otherwise(F.lit(0.0))).over(everything)
-            current = (
-                current.withColumn("_idle", idle)
-                .join(flow, "code", "left")
-                .select("code", "dangling",
-                        (F.lit((1 - damping) / n)
-                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("_idle") / F.lit(n)))
-                        .alias("p"))
-            )
-            steps += 1
-        current = current.checkpoint()
-        change = current.join(scores.select("code", F.col("p").alias("_old")), "code") \
-            .agg(F.max(F.abs(F.col("p") - F.col("_old")) / F.col("p"))).first()[0]
-        scores = current
+                     tolerance: float = 1e-10, max_steps: int = 300) -> DataFrame:
+    """Sparse power iteration, checkpointed every step, until the largest relative change is small."""
+    scores = flags.select("code", "dangling", F.lit(1.0 / n).alias("p")).checkpoint()
+    for _ in range(max_steps):
+        idle = scores.where(F.col("dangling")).agg(F.sum("p")).first()[0] or 0.0
+        flow = moving.join(scores.select(F.col("code").alias("src"), "p"), "src") \
+            .groupBy(F.col("dst").alias("code")).agg(F.sum(F.col("p") * F.col("share")).alias("inflow"))
+        current = (
+            scores.join(flow, "code", "left")
+            .select("code", "dangling", F.col("p").alias("_old"),
+                    (F.lit((1 - damping) / n)
+                     + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(idle / n))).alias("p"))
+            .checkpoint()
+        )
+        change = current.agg(F.max(F.abs(F.col("p") - F.col("_old")) / F.col("p"))).first()[0]
+        scores = current.drop("_old")
         if change is not None and change < tolerance:
             break
     return scores.select("code", F.col("p").alias("prestige"))

@@ -107,3 +107,17 @@ def test_orphan_performances_and_rejects(spark):
     got = {r.contest_id: r for r in contests.contest_integrity(df).collect()}
     assert (got[1].n_contestants, got[1].n_ids, got[1].orphans, got[1].shared_first, got[1].status) == (2, 1, 1, True, "ok")
     assert (got[2].n_contestants, got[2].has_final, got[2].status) == (0, False, "rejected")
+
+
+def test_prestige_power_iteration_matches_squaring(spark, monkeypatch):
+    from refrain.operators import graph
+    edges = spark.createDataFrame(
+        [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("d", "a", 0.0)],
+        "src string, dst string, w double")
+    dense = {r.code: r.prestige for r in graph.stationary_scores(edges).collect()}
+    monkeypatch.setattr(graph, "DENSE_MAX_NODES", 2)
+    sparse = {r.code: r.prestige for r in graph.stationary_scores(edges).collect()}
+    assert set(dense) == set(sparse) == {"a", "b", "c", "d"}
+    assert abs(sum(dense.values()) - 1) < 1e-12
+    for k in dense:
+        assert abs(dense[k] - sparse[k]) <= 1e-8 * dense[k]

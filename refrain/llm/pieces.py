@@ -34,6 +34,7 @@ BLOCK = 1 << 19
 SPACE = 0x2581  # the mark that stands for a space in pieces
 # A mark that was in the text itself; no code point has this value, so it is spelled in bytes.
 OWN_MARK = 0x110000
+BEGIN_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -44,6 +45,8 @@ class Vocabulary:
     hashes: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
+    # Whether any piece's hash begins with given bits: most substrings are no pieces.
+    begins: np.ndarray
     longest: int
     byte_ids: np.ndarray
     byte_weight: float
@@ -81,12 +84,14 @@ def load_vocabulary(path: str) -> Vocabulary:
     content = [b""] * len(every)
     for i, text in zip(normal, texts):
         content[i] = text.replace(chr(SPACE), " ").encode()
+    begins = np.zeros(1 << BEGIN_BITS, bool)
+    begins[hashes >> np.uint64(64 - BEGIN_BITS)] = True
     byte_ids = np.zeros(256, np.int32)
     for i in every:
         if model.is_byte(i):
             value = int(model.id_to_piece(i)[1:-1], 16)
             byte_ids[value], content[i] = i, bytes([value])
-    return Vocabulary(hashes[order], np.array(normal, np.int32)[order], weights[order],
+    return Vocabulary(hashes[order], np.array(normal, np.int32)[order], weights[order], begins,
                       max(map(len, texts)), byte_ids, float(weights.min()), content)
 
 
@@ -114,12 +119,15 @@ def _lattice(points: np.ndarray, total: np.ndarray, inverse: np.ndarray, starts:
     at, node, left = starts[word] + place, begin[word] + place, lengths[word] - place
     sources, targets, pieces, weights = [], [], [], []
     for size in range(1, min(vocabulary.longest, int(lengths.max())) + 1):
-        some = np.flatnonzero(left >= size)
-        h = (total[at[some] + size] - total[at[some]]) * inverse[at[some]]
-        found = np.minimum(np.searchsorted(vocabulary.hashes, h), len(vocabulary.hashes) - 1)
-        known = vocabulary.hashes[found] == h
-        if size == 1 and not known.all():  # an unknown character is spelled in bytes
-            strange = some[~known]
+        if size > 1:
+            longer = left >= size
+            at, node, left = at[longer], node[longer], left[longer]
+        h = (total[at + size] - total[at]) * inverse[at]
+        some = np.flatnonzero(vocabulary.begins[h >> np.uint64(64 - BEGIN_BITS)])
+        found = np.minimum(np.searchsorted(vocabulary.hashes, h[some]), len(vocabulary.hashes) - 1)
+        known = vocabulary.hashes[found] == h[some]
+        if size == 1 and known.sum() < len(at):  # an unknown character is spelled in bytes
+            strange = np.setdiff1d(np.arange(len(at)), some[known], assume_unique=True)
             value = points[at[strange]]
             spelled = 1 + (value > 0x7F) + (value > 0x7FF) + ((value > 0xFFFF) & (value != OWN_MARK))
             sources.append(node[strange])
@@ -135,10 +143,9 @@ def _lattice(points: np.ndarray, total: np.ndarray, inverse: np.ndarray, starts:
     order = np.argsort(source, kind="stable")
     source, to, piece, weight = source[order], to[order], piece[order], weight[order]
     nodes = int(begin[-1] + lengths[-1] + 1)
+    remaining = np.repeat(begin + lengths, lengths + 1) - np.arange(nodes)
     first = np.searchsorted(source, np.arange(nodes + 1))
     # Backward pass: nodes that are equally far from their word's end at the same time.
-    remaining = np.zeros(nodes, np.int64)
-    remaining[node] = left
     mass = np.zeros(nodes)
     far = remaining[source]
     by_distance = np.argsort(far, kind="stable")
@@ -159,7 +166,7 @@ def _lattice(points: np.ndarray, total: np.ndarray, inverse: np.ndarray, starts:
 
 def _uniform(keys: np.ndarray, place: np.ndarray | int, stage: int) -> np.ndarray:
     """Numbers between 0 and 1, fixed by row key, place and stage."""
-    h = mix(keys + mix(np.asarray(place, np.uint64) * np.uint64(64) + np.uint64(stage)))
+    h = mix(keys + mix(np.atleast_1d(place).astype(np.uint64) * np.uint64(64) + np.uint64(stage)))
     return ((h >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
@@ -254,7 +261,10 @@ def sample_block(block: Block, keys: np.ndarray, vocabulary: Vocabulary, samples
     doc = np.searchsorted(origin, starts, side="right") - 1
     _, example, word = np.unique((total[stops] - total[starts]) * inverse[starts],
                                  return_index=True, return_inverse=True)
-    lattice, begin = _lattice(points, total, inverse, starts[example], (stops - starts)[example], vocabulary)
+    first = starts[example]
+    by_word = np.argsort(word)  # equal words together: their lattice stays in the processor's cache
+    starts, doc, word = starts[by_word], doc[by_word], word[by_word]
+    lattice, begin = _lattice(points, total, inverse, first, (stops[example] - first), vocabulary)
     node, keys = begin[word], mix(keys[full].astype(np.uint64))
     single = np.diff(lattice.first) == 1
     source = np.repeat(np.arange(len(lattice.first) - 1), np.diff(lattice.first))

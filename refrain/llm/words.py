@@ -28,7 +28,7 @@ _LOWER[65:91] += 32
 
 
 def mix(h: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit values (the finaliser of the SplitMix generator)."""
+    """Spread the bits of an array of 64-bit values (the finaliser of the SplitMix generator)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return h ^ (h >> np.uint64(31))

@@ -200,3 +200,10 @@ def unrepeated_text(spark: SparkSession, base: str) -> DataFrame:
     kept = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
     return remove_repeats(docs).select("document.doc_id", "n_words", "n_removed",
                                        F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def drop_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents with repeated passages cut from their texts; all rows and columns stay."""
+    kept = F.when(F.col(f"document.`{text}`").isNotNull(), F.col("kept_text"))
+    return remove_repeats(docs, id, text).select(
+        *[kept.alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns])

@@ -23,6 +23,8 @@ _SPAN = 1 << 17
 
 _IS_WHITE = np.zeros(256, bool)
 _IS_WHITE[list(WHITE_SPACE)] = True
+# Everything in ASCII but letters: between these lie words without their punctuation.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -84,13 +86,13 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
-def words(block: Block, lower: bool = False) -> Words:
-    """Find and hash the words of a block; ``lower`` reads A-Z as a-z."""
+def words(block: Block, lower: bool = False, gaps: np.ndarray = _IS_WHITE) -> Words:
+    """Find and hash the words of a block; ``lower`` reads A-Z as a-z, ``gaps`` flags bytes between words."""
     data, size = block.data, len(block.data)
     if not size:
         none = np.zeros(0, np.int64)
         return Words(none.astype(np.uint64), none, none, none)
-    solid = ~_IS_WHITE[data]
+    solid = ~gaps[data]
     edge = np.zeros(size + 1, bool)  # a text begins or ends here
     edge[block.offsets] = True
     opens, closes = solid.copy(), solid.copy()

@@ -26,13 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from refrain.llm.filters import passing, shared_filter
 from refrain.llm.tables import saved
 from refrain.llm.words import Block, Words, blocks, grams, words
 
 WINDOW = 13
 RUN = 5
-# Size of the filter: 2^27 bits are 16 MB, whatever the size of the corpus.
-FILTER_BITS = 27
 # Windows in one super-k-mer; a longer stretch (one word repeated) is sent in parts.
 LONGEST = 256
 
@@ -49,27 +48,9 @@ def _windows(block: Block) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     return found, hashes, first, least[found.doc[at[:len(least)]] == found.doc[at[width - 1:]]]
 
 
-def _slot(minimiser: np.ndarray) -> np.ndarray:
-    return (minimiser >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
-def _shared_minimisers(texts: DataFrame) -> np.ndarray:
-    """A bit per slot: may more than one document hold a minimiser that falls there?"""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                found, _, first, least = _windows(block)
-                once = np.unique(_slot(least) * len(block) + found.doc[first])  # a slot counts once per text
-                slots, n = np.unique(once // len(block), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(slots.astype(np.int32)), pa.array(np.minimum(n, 2).astype(np.int32))], ["slot", "n"])
-
-    shared = (texts.mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-              .groupBy(F.expr("slot div 64").alias("word"))
-              .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits")).toPandas())
-    flags = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    flags[shared["word"].to_numpy(np.int64)] = shared["bits"].to_numpy(np.int64)
-    return flags.view(np.uint64)
+def _minimisers(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    found, _, first, least = _windows(block)
+    return least, found.doc[first]
 
 
 def _super_kmers(texts: DataFrame, shared: np.ndarray) -> DataFrame:
@@ -96,8 +77,7 @@ def _super_kmers(texts: DataFrame, shared: np.ndarray) -> DataFrame:
 def _pack(block: Block, ids: np.ndarray, digests: np.ndarray, flags: np.ndarray) -> pa.RecordBatch:
     found, hashes, first, least = _windows(block)
     base = np.searchsorted(found.doc, np.arange(len(block)))  # each text's first word
-    slot = _slot(least)
-    some = np.flatnonzero((flags[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1))
+    some = passing(flags, least)
     hashes, first, least, doc = hashes[some], first[some], least[some], found.doc[first[some]]
     rows: list[tuple] = []
     if len(some):
@@ -183,7 +163,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     named = docs.select(F.struct("*").alias("document"), F.col(id).cast("long").alias("id"),
                         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     texts = named.where("id IS NOT NULL").select("id", F.xxhash64("text").alias("digest"), "text")
-    packed = _super_kmers(texts, _shared_minimisers(texts))
+    packed = _super_kmers(texts, shared_filter(texts, _minimisers))
     repeats = (packed.repartition("minimiser").sortWithinPartitions("minimiser", "id")
                .mapInArrow(_judge, "id long, digest long, repeats array<int>")
                .groupBy("id", "digest").agg(F.flatten(F.collect_list("repeats")).alias("repeats")))

@@ -9,11 +9,12 @@ Documents with equal shingle sets form one class, and only classes are compared.
    that share enough of these first shingles with others stay in play, and those
    connected through them become one neighbourhood. Unrelated texts that quote the
    same passage seldom get that far.
-2. A neighbourhood is cut into blocks of bounded size, and every pair of blocks is one
-   task. There similar classes are put into groups, each with the union of its
-   members' shingles. The union bounds a query's overlap with every member, and only
-   groups that the bound lets through are opened and compared exactly.
-3. Links found by all tasks give the final components.
+2. Similar classes of a neighbourhood form groups of bounded size. The token-group matrix
+   holds the union of each group's first shingles. It bounds what a class of another group
+   can share with any member, and the class visits only groups that the bound lets through.
+3. One task compares a group's members with each other and with a bounded number of
+   visitors. It applies the same bound again, with whole sets and smaller groups.
+4. Links found by all tasks give the final components.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refrain.llm.components import components
@@ -42,9 +43,10 @@ COMMON_IN_BLOCK = 3
 SHARED_PERCENT = 15
 # How often classes out of play are taken away before neighbourhoods are drawn.
 PRUNINGS = 2
-# Shingles of the classes in one block of a neighbourhood.
-BLOCK_SHINGLES = 100_000
-GROUP_SIZE = 16
+# Shingles of the members of a group, and of the visitors in one task.
+GROUP_SHINGLES = 200_000
+# Classes in the smaller groups within a task.
+CLOSE_CLASSES = 16
 
 
 def shingle_sets(block: Block) -> list[np.ndarray]:
@@ -115,7 +117,7 @@ def _prefixes(docs: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
 
 
 def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Exact links between the classes of two blocks (or within one).
+    """Exact links among a group's members and between them and visitors.
 
     Returns per class the first class it is connected with and how many
     documents of other classes it links to.
@@ -128,15 +130,17 @@ def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
             seen.add(pair["class"].iloc[i])
             sets.append((int(shingles[0]), i, shingles))
     sets.sort(key=lambda s: s[:2])  # similar sets often share their least shingle
-    names, copies, part = (pair[c].to_numpy()[[i for _, i, _ in sets]] for c in ("class", "copies", "block"))
+    names, copies, guest = (pair[c].to_numpy()[[i for _, i, _ in sets]] for c in ("class", "copies", "guest"))
+    alone = pair["part"].iloc[0] > 0  # only the first part of a group's visitors meets members that meet each other
     sets = [shingles for _, _, shingles in sets]
+    if not sets:
+        return pd.DataFrame({"a": [], "b": [], "n_links": []})
     sizes = np.array([len(s) for s in sets])
     universe, flat = np.unique(np.concatenate(sets), return_inverse=True)
     edges = np.concatenate([[0], np.cumsum(sizes)])
-    begins = range(0, len(sets), GROUP_SIZE)
-    unions = [np.unique(flat[edges[g]:edges[min(g + GROUP_SIZE, len(sets))]]) for g in begins]
+    begins = range(0, len(sets), CLOSE_CLASSES)
+    unions = [np.unique(flat[edges[g]:edges[min(g + CLOSE_CLASSES, len(sets))]]) for g in begins]
     matrix, rows = np.concatenate(unions), np.concatenate([[0], np.cumsum([len(u) for u in unions])[:-1]])
-    two = len(set(part)) > 1
     top, linked = np.arange(len(sets)), np.zeros(len(sets), np.int64)
 
     def find(i: int) -> int:
@@ -151,15 +155,15 @@ def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
         query[own] = 1
         bound = np.add.reduceat(query[matrix], rows)
         for group in np.flatnonzero(100 * bound >= percent * sizes[q]):
-            low = max(q + 1, group * GROUP_SIZE)
-            high = min((group + 1) * GROUP_SIZE, len(sets))
+            low = max(q + 1, group * CLOSE_CLASSES)
+            high = min((group + 1) * CLOSE_CLASSES, len(sets))
             if low >= high:
                 continue
             both = np.add.reduceat(query[flat[edges[low]:edges[high]]], edges[low:high] - edges[low])
             hits = low + np.flatnonzero(100 * both >= percent * (sizes[q] + sizes[low:high] - both))
             for m in hits:
-                if two and part[m] == part[q]:
-                    continue  # pairs within a block belong to that block's own task
+                if guest[m] and guest[q] or alone and not (guest[m] or guest[q]):
+                    continue  # this pair meets in another task
                 linked[q] += copies[m]
                 linked[m] += copies[q]
                 top[max(find(q), find(m))] = min(find(q), find(m))
@@ -169,6 +173,43 @@ def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
                          "n_links": linked[found]})
 
 
+def _neighbourhoods(classes: DataFrame, held: DataFrame, near: DataFrame) -> DataFrame:
+    """The classes in play with their neighbourhood and group.
+
+    Similar classes mostly share their least shingle, so it chooses the group; where too
+    many share one, they spread over several groups.
+    """
+    room = lambda: F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int")
+    close = saved(classes.join(near.withColumnRenamed("node", "class"), "class")
+                  .join(held.groupBy("class").agg(F.min("shingle").alias("lead")), "class"), "neighbourhoods")
+    extent = saved(close.groupBy("component").agg(room().alias("n_groups")), "extents")
+    leads = saved(close.groupBy("component", "lead").agg(room().alias("spread")), "leads")
+    place = F.hash("lead", F.pmod(F.hash("class"), "spread"))
+    return saved(close.join(extent, "component").join(leads, ["component", "lead"])
+                 .withColumn("group", F.pmod(place, "n_groups")).drop("lead", "spread"), "groups")
+
+
+def _tasks(texts: DataFrame, groups: DataFrame, held: DataFrame, enough: Column) -> DataFrame:
+    """Texts dealt to the comparisons: members to their group, visitors where the matrix lets them in."""
+    large = groups.where("n_groups > 1").select("class", "component", "group", "n_shingles")
+    tokens = saved(held.select("shingle", "class").join(large, "class"), "tokens")
+    matrix = tokens.select("component", "shingle", F.col("group").alias("host")).distinct()
+    # Of two groups, the later one's classes visit the earlier one.
+    visits = saved(tokens.join(matrix, ["component", "shingle"]).where("host < `group`")
+                   .groupBy("class", "component", "host", "n_shingles").count()
+                   .where(F.col("count") >= enough).drop("count"), "visits")
+    parts = saved(visits.groupBy("component", F.col("host").alias("group"))
+                  .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts")), "parts")
+    known = groups.select("class", "id", "copies")
+    members = groups.join(parts, ["component", "group"], "left").select(
+        "class", "id", "copies", "component", "group", F.lit(False).alias("guest"),
+        F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
+    guests = (visits.withColumnRenamed("host", "group").join(parts, ["component", "group"]).join(known, "class")
+              .select("class", "id", "copies", "component", "group", F.lit(True).alias("guest"),
+                      F.pmod(F.hash("class"), "parts").alias("part")))
+    return texts.join(members.unionByName(guests), "id")
+
+
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per document: ``id, n_shingles, component_id, n_links``.
 
@@ -198,16 +239,9 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", percen
                      .withColumn("greatest", F.max("class").over(same))
                      .where("least != greatest").select("shingle", "class", "least"), "shared-shingles")
     near = held.select(F.col("class").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-    close = saved(classes.join(components(near).withColumnRenamed("node", "class"), "class"), "neighbourhoods")
-    extent = saved(close.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks")), "extents")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1),
-                        lambda other: F.struct(F.least("block", other).alias("x"), F.greatest("block", other).alias("y")))
-    tasks = (texts.join(close, "id").join(extent, "component")
-             .withColumn("block", F.pmod(F.hash("class"), "n_blocks"))
-             .select("component", "class", "copies", "block", "text", F.explode(pairs).alias("pair")))
-    links = saved(tasks.groupBy("component", "pair").applyInPandas(
-        lambda pair: _compare(pair, percent), "a long, b long, n_links long"), "similar")
+    links = saved(_tasks(texts, _neighbourhoods(classes, held, components(near)), held, enough)
+                  .groupBy("component", "group", "part")
+                  .applyInPandas(lambda task: _compare(task, percent), "a long, b long, n_links long"), "similar")
 
     joined = (classes.join(components(links).withColumnRenamed("node", "class"), "class", "left")
               .join(links.groupBy(F.col("a").alias("class")).agg(F.sum("n_links").alias("n_links")), "class", "left")

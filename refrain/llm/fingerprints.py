@@ -71,7 +71,7 @@ def with_next(docs: DataFrame, id: str, text: str) -> DataFrame:
     rows = rows.withColumn("tie", F.xxhash64("text")).withColumn("number", F.col("place").cast("double"))
     n = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(rows.approxQuantile("number", [i / n for i in range(1, n)], 1 / (4 * n))))
-    rows = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="number", outputCol="range").transform(rows)
+    rows = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="number", outputCol="range").transform(rows)
     first = (rows.groupBy("range").agg(F.max(F.struct("place", "tie")).alias("first"))
              .orderBy(F.desc("range")).collect())  # a row per range
     guests = [(f["first"]["place"], f["first"]["tie"], first[i - 1]["range"]) for i, f in enumerate(first)]

@@ -20,6 +20,11 @@ def conform(df: DataFrame, renames: Mapping[str, str] | None = None,
     return out.drop(*drop)
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots, ready for ``col``."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def order_columns(df: DataFrame, main: Sequence[str], optional: Sequence[str] = (),
                   tail: Sequence[str] = (), channels: Sequence[str] = ("Jury", "Televote")) -> DataFrame:
     """Main columns, present optional ones, the rest sorted, then ``tail``.

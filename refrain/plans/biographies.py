@@ -15,10 +15,10 @@ CAREER_START_AGE = 20
 GROUP_WORDS = ["band", "group", "duo"]
 
 # 'born', one whitespace, a month name, one whitespace, day, ',', one whitespace, year.
-BORN = r"(?U)born\s([A-Za-z]+\s\d{1,2},\s\d{4})"
-DIED = r"(?U)died\s([A-Za-z]+\s\d{1,2},\s\d{4})"
+BORN = r"(?U)born\s([A-Za-z]+\s[0-9]{1,2},\s[0-9]{4})"
+DIED = r"(?U)died\s([A-Za-z]+\s[0-9]{1,2},\s[0-9]{4})"
 # 'Years active', optional whitespace, optional ':', one space, A, dash or hyphen, B.
-YEARS_ACTIVE = r"(?iU)Years active\s*:? (\d{4})\s*[–-]\s*(\d{4})"
+YEARS_ACTIVE = r"(?iU)Years active\s*:? ([0-9]{4})\s*[–-]\s*([0-9]{4})"
 DATE_FORMAT = "MMMM d, yyyy"
 
 

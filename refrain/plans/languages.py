@@ -21,7 +21,6 @@ from refrain.sources.tables import read_input
 ENGLISH_ALIASES = ["English version", "english", "eng"]
 HEATMAP_ALIASES = ["English version"]
 NO_CONTEST_YEARS = [2020]
-MAX_CATEGORIES = 10_000
 
 # DuckDB statements over the raw tables that state the same results
 # independently; the tests compare each job with its statement.
@@ -87,17 +86,14 @@ def top_languages_of(winners: DataFrame, n: int = 5) -> DataFrame:
         "rank", "language", "wins")
 
 
-def _bounded_values(df: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> list:
-    """Distinct values of a small dimension, refusing more than ``limit`` (as pivot does)."""
-    values = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return sorted(values)
+def _values(df: DataFrame, column: str) -> list:
+    """The sorted distinct values of a dimension (languages)."""
+    return sorted(r[0] for r in df.select(column).distinct().collect())
 
 
 def cumulative_wins_of(winners: DataFrame, n: int = 5) -> DataFrame:
     top = top_languages_of(winners, n)
-    languages = _bounded_values(top, "language", n)
+    languages = _values(top, "language")
     won = fold_aliases(winners, ENGLISH_ALIASES).where(F.col("language").isin(languages))
     yearly = won.groupBy("year", "language").agg(F.count(F.lit(1)).alias("wins"))
     years = won.select("year").distinct()
@@ -118,7 +114,7 @@ def win_matrix_of(winners: DataFrame, min_wins: int = 2) -> DataFrame:
     """
     won = fold_aliases(winners, HEATMAP_ALIASES)
     totals = won.groupBy("language").agg(F.count(F.lit(1)).alias("total"))
-    kept = _bounded_values(totals.where(F.col("total") >= min_wins), "language")
+    kept = _values(totals.where(F.col("total") >= min_wins), "language")
     if not kept:
         return won.sparkSession.createDataFrame([], "year int, language string, wins bigint")
     cells = won.groupBy("year", "language").agg(F.count(F.lit(1)).alias("wins"))

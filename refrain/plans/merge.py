@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.operators.ranking import keep_first
-from refrain.operators.relational import order_columns
+from refrain.operators.relational import order_columns, quoted
 from refrain.plans.audio import DESCRIPTORS, audio_features, finalists_with_audio
 from refrain.plans.roster import roster_rows
 from refrain.plans.scoreboards import overlaid_entrants, parsed_scoreboard_pages, scoreboard_rows
@@ -27,7 +27,6 @@ RECONCILED_COLUMNS = [
     "seq", "artist_drop", "running_order_drop", "place_drop", "points_drop", "points_jury_final",
     "points_tele_final", "place_sf", "points_sf",
 ]
-MAX_VOTERS = 5_000
 
 
 def overlaid_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -101,19 +100,32 @@ def enrich(reconciled: DataFrame, roster: DataFrame, attribute: str = "category"
     return reconciled.join(attrs, cond, "left").drop("_artist", "_country", "_year")
 
 
-def vote_columns(cells: DataFrame, limit: int = MAX_VOTERS) -> list[str]:
-    """Sorted wide column names: ``<voter> Jury`` before ``<voter> Televote`` per voter."""
-    voters = [r[0] for r in cells.select("voter").distinct().limit(limit + 1).collect()]
-    if len(voters) > limit:
-        raise ValueError(f"more than {limit} voters; keep the long form")
-    return [f"{v} {c}" for v in sorted(voters) for c in (JURY, TELEVOTE)]
+def vote_columns(cells: DataFrame) -> list[str]:
+    """Sorted values of the pivot: ``<voter> Jury`` before ``<voter> Televote`` per voter."""
+    voters = sorted(r[0] for r in cells.select("voter").distinct().collect())
+    return [f"{v} {c}" for v in voters for c in (JURY, TELEVOTE)]
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names that stay apart where case is ignored: a later ``x`` after ``X`` becomes ``x (2)``."""
+    seen: dict[str, int] = {}
+    out = []
+    for name in names:
+        seen[name.lower()] = n = seen.get(name.lower(), 0) + 1
+        voter, channel = name.rsplit(" ", 1)
+        out.append(name if n == 1 else f"{voter} ({n}) {channel}")
+    return out
 
 
 def wide_votes(cells: DataFrame, columns: list[str]) -> DataFrame:
     """One row per (contest, recipient) with one column per voter and channel; gaps are 0."""
     keyed = cells.withColumn("_cell", F.concat_ws(" ", "voter", "channel"))
     wide = keyed.groupBy("contest_id", "to_country_id").pivot("_cell", columns).agg(F.first("points"))
-    return wide.na.fill(0.0, columns) if columns else wide
+    # Voter names may hold dots or differ only in case: work on plain names, then rename.
+    plain = [f"_v{i}" for i in range(len(columns))]
+    wide = wide.toDF("contest_id", "to_country_id", *plain)
+    filled = wide.na.fill(0.0, plain) if plain else wide
+    return filled.toDF("contest_id", "to_country_id", *distinct_names(columns))
 
 
 def voting_table_of(feed: DataFrame, cells: DataFrame, features: DataFrame | None = None) -> DataFrame:
@@ -136,10 +148,14 @@ def voting_table_of(feed: DataFrame, cells: DataFrame, features: DataFrame | Non
 
 
 def merged_table_of(reconciled: DataFrame, voting: DataFrame, roster: DataFrame) -> DataFrame:
-    """Reconciled songs with the voting-table columns of their feed row and the roster category."""
+    """Reconciled songs with all voting-table columns of their feed row and the roster category.
+
+    A feed row that several descriptor documents match counts once, so no song repeats.
+    """
     enriched = enrich(reconciled, roster)
-    vote_cols = [c for c in voting.columns if c.endswith(f" {JURY}") or c.endswith(f" {TELEVOTE}")]
-    extra = voting.select(F.col("seq").alias("_seq"), *[F.col(f"`{c}`") for c in vote_cols])
+    held = {c.lower() for c in enriched.columns}
+    extra = voting.dropDuplicates(["seq"]).select(
+        F.col("seq").alias("_seq"), *[F.col(quoted(c)) for c in voting.columns if c.lower() not in held])
     return enriched.join(extra, F.col("seq") == F.col("_seq"), "left").drop("_seq")
 
 

@@ -41,7 +41,9 @@ PARSED_SCHEMA = (
 
 
 def _integer(text: str) -> int | None:
-    return int(text) if _INTEGER.fullmatch(text) else None
+    """The number in a cell; None for anything that is no 32-bit integer."""
+    value = int(text) if len(text) < 20 and _INTEGER.fullmatch(text) else None
+    return value if value is not None and -(1 << 31) <= value < 1 << 31 else None
 
 
 def parse_scoreboard(html: str | None) -> tuple[str | None, list[str] | None, list[dict] | None]:

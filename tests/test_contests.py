@@ -3,25 +3,28 @@ from collections import Counter, defaultdict
 import pytest
 
 import model
-from conftest import data_dir
+from inputs import data_dir
+from oracle import assert_same, duck
 from refrain.plans import contests, languages, song_stats
 
 SCALES = ["sf0.01", "odd"]
 
 
+def winners(spark, base):
+    return [r.asDict() for r in languages.winner_languages(spark, base).collect()]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_winner_languages(spark, scale):
     base = data_dir(scale)
-    got = [r.asDict() for r in languages.winner_languages(spark, base).collect()]
-    cols = ["contest_id", "year", "language"]
-    assert model.as_set(got, cols) == model.as_set(model.winners(base), cols)
+    assert_same(languages.winner_languages(spark, base), duck(base), languages.WINNER_LANGUAGES_SQL)
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_top_languages_and_cumulative(spark, scale):
     base = data_dir(scale)
     folded = [dict(w, language="English" if w["language"] in ("English version", "english", "eng")
-                   else w["language"]) for w in model.winners(base)]
+                   else w["language"]) for w in winners(spark, base)]
     counts = Counter(w["language"] for w in folded)
     top = sorted(counts, key=lambda x: (-counts[x], x))[:5]
     got = [tuple(r) for r in languages.top_languages(spark, base).orderBy("rank").collect()]
@@ -40,7 +43,7 @@ def test_top_languages_and_cumulative(spark, scale):
 def test_language_win_matrix(spark, scale):
     base = data_dir(scale)
     won = [dict(w, language="English" if w["language"] == "English version" else w["language"])
-           for w in model.winners(base)]
+           for w in winners(spark, base)]
     totals = Counter(w["language"] for w in won)
     kept = [x for x in totals if totals[x] >= 2]
     years = {w["year"] for w in won}

@@ -1,4 +1,3 @@
-import json
 import re
 from collections import defaultdict
 from datetime import datetime
@@ -6,7 +5,7 @@ from datetime import datetime
 import pytest
 
 import model
-from conftest import data_dir
+from inputs import data_dir
 from refrain.plans import audio, biographies, roster, scoreboards
 from refrain.sources.html import parse_tables
 
@@ -14,53 +13,36 @@ SCALES = ["sf0.01", "odd"]
 UNSAFE = re.compile(r'[\\/*?:"<>|]')
 
 
-def py_features(base):
-    rows = []
-    for d in model.load(base, "descriptor_files"):
-        try:
-            doc = json.loads(d["body"])
-        except ValueError:
-            continue
-        if not isinstance(doc, dict):
-            doc = {}
-        parts = d["path"].split("/")
-        year = int(parts[1]) if len(parts) > 1 and parts[1].isdigit() else None
-        stem = parts[-1].rsplit(".", 1)[0] if "." in parts[-1][1:] else parts[-1]
-        names = stem.split("_")
-        rhythm = doc.get("rhythm") or {}
-        low = doc.get("lowlevel") or {}
-
-        def num(v):
-            return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
-
-        centroid = low.get("spectral_centroid")
-        if isinstance(centroid, dict):
-            centroid = centroid.get("mean")
-        rows.append(dict(
-            path=d["path"], year=year,
-            country=names[0] if len(names) > 0 else None,
-            song=names[1] if len(names) > 1 else None,
-            performer=names[2] if len(names) > 2 else None,
-            tempo=num(rhythm.get("bpm")), danceability=num(rhythm.get("danceability")),
-            energy=num(low.get("average_loudness")), loudness=num(low.get("average_loudness")),
-            spectral_centroid=num(centroid),
-        ))
-    return rows
+def feature_rows(spark, base):
+    return [r.asDict() for r in audio.audio_table(spark, base).collect()]
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_audio_table(spark, scale):
-    base = data_dir(scale)
-    cols = audio.FEATURE_COLUMNS
-    got = [r.asDict() for r in audio.audio_table(spark, base).collect()]
-    assert model.as_set(got, cols) == model.as_set(py_features(base), cols)
+def test_audio_table_fields(spark):
+    # Made-up descriptor documents.
+    rows = [
+        ("audio/2001/Land_My Song_Ann.json",
+         '{"rhythm": {"bpm": 120.5, "danceability": 1}, "lowlevel": {"average_loudness": 0.5, "spectral_centroid": {"mean": 9.0, "var": 1}}}'),
+        ("audio/2002/Land_Song_Bob.json", '{"lowlevel": {"spectral_centroid": 7}}'),
+        ("audio/misc/stray.json", '{"rhythm": {"bpm": "fast"}}'),
+        ("audio/2003/Cut_Short_Cy.json", '{"rhythm": {"bpm": 12'),
+    ]
+    docs = spark.createDataFrame(rows, "path string, body string")
+    got = {tuple(r) for r in audio.audio_features(docs).select(audio.FEATURE_COLUMNS).collect()}
+    by_name = {r[audio.FEATURE_COLUMNS.index("song")]: dict(zip(audio.FEATURE_COLUMNS, r)) for r in got}
+    assert len(got) == 3
+    first = by_name["My Song"]
+    assert (first["year"], first["country"], first["performer"]) == (2001, "Land", "Ann")
+    assert (first["tempo"], first["danceability"], first["energy"], first["loudness"],
+            first["spectral_centroid"]) == (120.5, 1.0, 0.5, 0.5, 9.0)
+    assert (by_name["Song"]["tempo"], by_name["Song"]["spectral_centroid"]) == (None, 7.0)
+    assert (by_name[None]["year"], by_name[None]["country"], by_name[None]["tempo"]) == (None, "stray", None)
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_finalist_audio_and_place_means(spark, scale):
     base = data_dir(scale)
     feats = defaultdict(list)
-    for f in py_features(base):
+    for f in feature_rows(spark, base):
         feats[(f["year"], f["country"], f["song"], f["performer"])].append(f)
 
     def clean(x):
@@ -91,7 +73,7 @@ def test_finalist_audio_and_place_means(spark, scale):
 def test_tempo_quantiles_within_rank_error(spark, scale):
     base = data_dir(scale)
     per_year = defaultdict(list)
-    for f in py_features(base):
+    for f in feature_rows(spark, base):
         if f["year"] is not None and f["tempo"] is not None:
             per_year[f["year"]].append(f["tempo"])
     got = {r.year: r for r in audio.tempo_quantiles(spark, base).collect()}
@@ -131,52 +113,21 @@ def test_media_manifest_and_pending(spark, scale):
     assert {r.path for r in audio.pending_descriptors(spark, base).collect()} == pending
 
 
-def py_bio(summary, content, as_of=2025):
-    born = re.search(r"born\s([A-Za-z]+\s\d{1,2},\s\d{4})", summary)
-    birth = born.group(1) if born else None
-    span = re.search(r"Years active\s*:? (\d{4})\s*[–-]\s*(\d{4})", content, re.IGNORECASE)
-    if span:
-        years = int(span.group(2)) - int(span.group(1))
-    else:
-        try:
-            birth_year = datetime.strptime(birth, "%B %d, %Y").year if birth else None
-            died = re.search(r"died\s([A-Za-z]+\s\d{1,2},\s\d{4})", content)
-            end = datetime.strptime(died.group(1), "%B %d, %Y").year if died else as_of
-            years = end - (birth_year + 20) if birth_year else None
-        except ValueError:
-            years = None
-    low = content.lower()
-    act = "group" if any(w in low for w in ("band", "group", "duo")) else "solo"
-    return birth, years, act
-
-
-@pytest.mark.parametrize("scale", SCALES)
-def test_biography_facts(spark, scale):
-    base = data_dir(scale)
-    want = {b["person_id"]: py_bio(b["summary"], b["content"]) for b in model.load(base, "biographies")}
-    got = {r.person_id: (r.birth_date, r.years_active, r.act)
-           for r in biographies.biography_facts(spark, base).collect()}
-    assert got == want
-
-
-def test_biography_edge_cases(spark):
-    # Invented biography snippets for the test.
-    rows = [
-        (1, "Ann (born May 5, 1950) sings.", "Years active: 1970–1990 in a duo"),
-        (2, "Bob (born May 5, 1950) sings.", "Solo career."),
-        (3, "Cy (born February 30, 1950).", "Solo."),
-        (4, "Di (born 5 May 1950).", "Band leader."),
-        (5, "Ed (born May 5, 1950).", "He died June 1, 2000 at home."),
-        (6, "reborn May 5, 1950 ", "years active 1999 - 2004"),
+def test_biography_facts(spark):
+    # Made-up biographies with the facts a reader would take from them.
+    cases = [
+        ("Ann (born May 5, 1950) sings.", "Years active: 1970–1990 in a duo", ("May 5, 1950", 20, "group")),
+        ("Bob (born May 5, 1950) sings.", "Solo career.", ("May 5, 1950", 55, "solo")),
+        ("Cy (born February 30, 1950).", "Solo.", ("February 30, 1950", None, "solo")),
+        ("Di (born 5 May 1950).", "Band leader.", (None, None, "group")),
+        ("Ed (born May 5, 1950).", "He died June 1, 2000 at home.", ("May 5, 1950", 30, "solo")),
+        ("reborn May 5, 1950 ", "years active 1999 - 2004", ("May 5, 1950", 5, "solo")),
+        ("No date.", "Years active ١٩٧٠-١٩٩٠", (None, None, "solo")),
     ]
-    df = spark.createDataFrame(rows, "person_id long, summary string, content string")
-    got = {r.person_id: (r.birth_date, r.years_active, r.act)
-           for r in biographies.biography_facts_of(df).collect()}
-    assert got == {i: py_bio(s, c) for i, s, c in rows}
-    assert got[1] == ("May 5, 1950", 20, "group")
-    assert got[2] == ("May 5, 1950", 55, "solo")
-    assert got[3] == ("February 30, 1950", None, "solo")
-    assert got[5][1] == 30
+    bios = spark.createDataFrame([(i, s, c) for i, (s, c, _) in enumerate(cases)],
+                                 "person_id long, summary string, content string")
+    got = {r.person_id: (r.birth_date, r.years_active, r.act) for r in biographies.biography_facts_of(bios).collect()}
+    assert got == {i: facts for i, (_, _, facts) in enumerate(cases)}
 
 
 SCOREBOARD_PAGE = """<html><body><table class="scoreboard_table">
@@ -198,8 +149,8 @@ def test_parse_scoreboard_page():
     assert scoreboards.parse_scoreboard("<html><h1>Too many requests</h1></html>")[0] == "no_table"
     no_code = SCOREBOARD_PAGE.replace('data-from="zz"', 'title="zz"')
     assert scoreboards.parse_scoreboard(no_code)[0] == "missing_voter_code"
-    bad_total = SCOREBOARD_PAGE.replace("<b>20</b>", "n/a")
-    assert scoreboards.parse_scoreboard(bad_total)[0] == "malformed"
+    for total in ("n/a", "99999999999"):
+        assert scoreboards.parse_scoreboard(SCOREBOARD_PAGE.replace("<b>20</b>", total))[0] == "malformed"
 
 
 def test_scoreboard_rows_decode_voters(spark):

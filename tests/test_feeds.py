@@ -1,8 +1,9 @@
 import pytest
 
 import oracle
-from conftest import data_dir
+from inputs import data_dir
 from refrain.plans import audio, entrants, languages, song_stats, votes
+from refrain.sources.tables import read_input
 
 SCALES = ["sf0.01", "odd"]
 
@@ -111,3 +112,13 @@ def test_entrant_upsert_survives_partial_runs(spark):
     want = oracle.rows_of_sql(oracle.duck(base), entrants.CURRENT_ENTRANTS_SQL, resumed.columns)
     assert oracle.rows_of_df(resumed, resumed.columns) == want
     assert oracle.rows_of_df(again, again.columns) == want
+
+
+def test_upsert_takes_in_lines_that_arrive_after_a_finished_run(spark, tmp_path):
+    feed = read_input(spark, data_dir("sf0.01"), "entrants")
+    middle = feed.approxQuantile("seq", [0.5], 0.01)[0]
+    target = str(tmp_path / "entrants")
+    entrants.upsert_increments(spark, feed.where(feed.seq <= middle), target)
+    grown = entrants.upsert_increments(spark, feed, target)
+    wanted = entrants.current_entrants(feed)
+    assert grown.count() == wanted.count() and grown.exceptAll(wanted.select(grown.columns)).isEmpty()

@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 import model
-from conftest import data_dir
+from inputs import data_dir
 from refrain.plans import export, merge, scoreboards
 from refrain.plans.roster import roster_rows
 from refrain.sources.tables import read_input
@@ -105,3 +105,22 @@ def test_songs_csv_round_trip_is_exact(spark, scale):
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0
     assert original.exceptAll(back).count() == 0
+
+
+def test_voter_names_with_dots_or_other_case(spark):
+    # Made-up voter names.
+    cells = spark.createDataFrame(
+        [(1, "x", "St. Bland", "Jury", 5.0), (1, "x", "bland", "Jury", 3.0), (1, "x", "Bland", "Televote", 2.0)],
+        "contest_id long, to_country_id string, voter string, channel string, points double")
+    wide = merge.wide_votes(cells, merge.vote_columns(cells))
+    assert wide.columns[2:] == ["Bland Jury", "Bland Televote", "St. Bland Jury", "St. Bland Televote",
+                                "bland (2) Jury", "bland (2) Televote"]
+    assert tuple(wide.first())[2:] == (0.0, 2.0, 5.0, 0.0, 3.0, 0.0)
+
+
+def test_merged_table_has_voting_columns_and_no_repeats(spark):
+    base = data_dir("odd")
+    merged = merge.merged_table(spark, base)
+    voting = merge.voting_table(spark, base)
+    assert {c.lower() for c in voting.columns} <= {c.lower() for c in merged.columns}
+    assert merged.count() == merge.artist_enrichment(spark, base).count()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from inputs import data_dir
 from refrain.plans import audio, keywords, songs, votes
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "MapInArrow")

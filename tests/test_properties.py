@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from inputs import data_dir
 from refrain.operators.ranking import global_rank
 from refrain.plans import keywords, languages, scoreboards, songs, votes
 from refrain.sources.tables import read_input

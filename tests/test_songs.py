@@ -4,7 +4,7 @@ import os
 import pytest
 
 import model
-from conftest import data_dir
+from inputs import data_dir
 from refrain.plans import keywords, songs
 from refrain.schemas import SONGS
 from refrain.session import output_dir

@@ -39,7 +39,7 @@ def shared_filter(texts: DataFrame, hashed: Callable[[Block], tuple[np.ndarray,
 
     shared = (texts.mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
               .groupBy(F.expr("slot div 64").alias("word"))
-              .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits")).toPandas())
+              .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits")).toArrow())
     flags = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    flags[shared["word"].to_numpy(np.int64)] = shared["bits"].to_numpy(np.int64)
+    flags[shared["word"].to_numpy()] = shared["bits"].to_numpy()
     return flags.view(np.uint64)

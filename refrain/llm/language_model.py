@@ -46,9 +46,9 @@ def word_counts(texts: DataFrame) -> np.ndarray:
             for block in blocks(batch.column("text")):
                 slot, n = np.unique(_word_slots(words(block, lower=True).hashes), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n)], ["slot", "n"])
-    found = texts.mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").cast("float").alias("n")).toArrow()
     counts = np.zeros(1 << WORD_BITS, np.float32)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"]
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 

@@ -37,8 +37,12 @@ def shared_filter(texts: DataFrame, hashed: Callable[[Block], tuple[np.ndarray,
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(slot.astype(np.int32)), pa.array(np.minimum(n, 2).astype(np.int32))], ["slot", "n"])
 
-    shared = (texts.mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-              .groupBy(F.expr("slot div 64").alias("word"))
+    return flagged(texts.mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1"))
+
+
+def flagged(rows: DataFrame) -> np.ndarray:
+    """The filter that passes the slots in column ``slot``."""
+    shared = (rows.groupBy(F.expr("slot div 64").alias("word"))
               .agg(F.expr("bit_or(shiftleft(1L, slot % 64))").alias("bits")).toArrow())
     flags = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     flags[shared["word"].to_numpy()] = shared["bits"].to_numpy()

@@ -5,8 +5,9 @@ a pair that no other document has falls back to ``BACKOFF`` times the word's own
 A document's own counts are taken off, so its text cannot vouch for itself.
 
 Pair counts are a table partitioned by hash. The documents' pairs are exploded, joined to
-it and summed per document. Pairs of one document alone need no row: every document
-starts from the score it has if no pair is known, and a known pair adds its difference.
+it and summed per document. Every document starts from the score it has if no pair is
+known, and a known pair adds its difference. So pairs of one document alone need no row,
+and the most frequent pairs, whose counts every task has, are added before the join.
 Word counts lie in a table of fixed size by hash, so rare words may share a count.
 """
 
@@ -20,19 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.llm.filters import passing, shared_filter
+from refrain.llm.filters import FILTER_BITS, flagged, passing
 from refrain.llm.tables import saved
 from refrain.llm.words import Block, blocks, grams, mix, words
 
 BACKOFF = 0.4
 # 2^22 word counts are 16 MB.
 WORD_BITS = 22
-
-
-def _pairs(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    found = words(block, lower=True)
-    hashes, first = grams(found, 2)
-    return hashes, found.doc[first]
+# Most pairs whose counts go to every task: 32 MB. Rarer pairs meet theirs in the join.
+FREQUENT_PAIRS = 1 << 21
 
 
 def _word_slots(hashes: np.ndarray) -> np.ndarray:
@@ -52,15 +49,39 @@ def word_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def pair_counts(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """``pair, total``: occurrences of every pair that more than one document may hold."""
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``pair, total``: occurrences of every pair that more than one document holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                hashes, _ = _pairs(block)
-                pair, n = np.unique(hashes[passing(shared.value, hashes)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "total"])
-    return texts.mapInArrow(run, "pair long, total long").groupBy("pair").agg(F.sum("total").alias("total"))
+                found = words(block, lower=True)
+                hashes, first = grams(found, 2)
+                order = np.argsort(hashes, kind="stable")  # texts stay in order within a pair
+                hashes, doc = hashes[order], found.doc[first[order]]
+                new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+                other = np.diff(doc, prepend=-1) != 0
+                other[new] = True
+                docs = np.add.reduceat(other, new, dtype=np.int64) if len(new) else new
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[new].view(np.int64)), pa.array(np.diff(new, append=len(hashes))), pa.array(docs)],
+                    ["pair", "total", "docs"])
+    return (texts.mapInArrow(run, "pair long, total long, docs long").groupBy("pair")
+            .agg(F.sum("total").alias("total"), F.sum("docs").alias("docs")).where("docs > 1").drop("docs"))
+
+
+def frequent_pairs(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the most frequent pairs, at most ``FREQUENT_PAIRS``."""
+    level = F.floor(8 * F.log2("total"))
+    least, room = None, FREQUENT_PAIRS
+    for row in sorted(totals.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    found = totals.where(level >= F.lit(least)).toArrow()
+    pairs = found["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(pairs)
+    return pairs[order], found["total"].to_numpy()[order]
 
 
 def _explode(block: Block, counts: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -88,27 +109,39 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
     context = docs.sparkSession.sparkContext
-    shared, counts = context.broadcast(shared_filter(texts, _pairs)), context.broadcast(word_counts(texts))
-    totals = saved(pair_counts(texts, shared), "pair-counts")
+    totals = saved(pair_counts(texts), "pair-counts")
+    slot = F.shiftrightunsigned("pair", 64 - FILTER_BITS).cast("int").alias("slot")
+    shared, counts = context.broadcast(flagged(totals.select(slot))), context.broadcast(word_counts(texts))
+    frequent = context.broadcast(frequent_pairs(totals))
     kind = texts.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, total = frequent.value
         for batch in batches:
             for block in blocks(batch.column("text")):
                 ids = batch.column("id").slice(block.first, len(block))
                 n_words, base, doc, pair, n, gain = _explode(block, counts.value, shared.value)
+                at = np.searchsorted(often, pair)
+                known = np.flatnonzero(np.append(often, 0)[at] == pair) if len(often) else at[:0]
+                others = total[at[known]] - n[known]
+                added = np.where(others > 0, n[known] * (np.log(np.maximum(others, 1)) + gain[known]), 0.0)
+                base += np.bincount(doc[known], added, minlength=len(block))
+                doc, pair, n, gain = (np.delete(values, known) for values in (doc, pair, n, gain))
+                # A document's own row needs no count; any key spreads such rows over the join's tasks.
+                keys = mix(np.arange(len(block), dtype=np.uint64) + base.view(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([ids, ids.take(pa.array(doc))]),
-                     pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(pair.view(np.int64))]),
-                     pa.array(np.concatenate([n_words, n]).astype(np.int32)),
-                     pa.array(np.concatenate([base, gain]).astype(np.float32))], ["id", "pair", "n", "value"])
+                     pa.array(np.concatenate([keys, pair]).view(np.int64)),
+                     pa.concat_arrays([pa.array(n_words.astype(np.int32)), pa.nulls(len(n), pa.int32())]),
+                     pa.concat_arrays([pa.nulls(len(ids), pa.int32()), pa.array(n.astype(np.int32))]),
+                     pa.array(np.concatenate([base, gain]).astype(np.float32))], ["id", "pair", "words", "n", "value"])
 
-    rows = texts.mapInArrow(run, f"id {kind}, pair long, n int, value float")
+    rows = texts.mapInArrow(run, f"id {kind}, pair long, words int, n int, value float")
     others = F.col("total") - F.col("n")
     known = F.when(others > 0, F.col("n") * (F.log(others) + F.col("value"))).otherwise(0.0)
     return (rows.join(totals, "pair", "left").groupBy("id").agg(
-        F.sum(F.when(F.col("pair").isNull(), F.col("n")).otherwise(0)).alias("n_words"),
-        F.sum(F.when(F.col("pair").isNull(), F.col("value")).otherwise(F.coalesce(known, F.lit(0.0)))).alias("log_score"))
+        F.coalesce(F.sum("words"), F.lit(0)).alias("n_words"),
+        F.sum(F.when(F.col("words").isNotNull(), F.col("value")).otherwise(known)).alias("log_score"))
         .withColumnRenamed("id", id))
 
 

@@ -213,7 +213,9 @@ def test_toxicity_on_held_out_texts(spark):
             assert {rows[row.doc_id][1][s.start:s.end] for s in row.spans} <= set(insults)
 
 
-def test_language_model_scores(spark):
+@pytest.mark.parametrize("frequent", [1 << 21, 100, 0])
+def test_language_model_scores(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", frequent)
     rows = documents(n=80)
     texts = {r[0]: lowered(r[1]) for r in rows}
     single = collections.Counter(w for t in texts.values() for w in t)

@@ -184,19 +184,22 @@ STORED_ROWS = StructType.fromJson({"type": "struct", "fields": [
 
 
 def _batch_rows(parsed: DataFrame) -> DataFrame:
-    """Long rows of the latest parsable fetch per url within one batch."""
+    """Long rows of the latest parsable fetch per url within one batch.
+
+    A fetch without points has one row without a code, so that it still replaces older ones.
+    """
     ok = parsed.where(F.col("reason").isNull())
     best = ok.groupBy("url").agg(F.max(F.struct(F.struct("fetched_at", "page_id").alias("o"), F.struct(
         "page_id", "fetched_at", "contest_id", "year", "voters", "body").alias("r"))).alias("b")) \
         .select("url", "b.r.*")
     return best.select(
         "url", "fetched_at", "page_id", "contest_id", "year", "voters",
-        F.posexplode("body").alias("i", "b"),
+        F.posexplode_outer("body").alias("i", "b"),
     ).select(
         "url", "fetched_at", "page_id", "contest_id", "year",
         (F.col("i") + 1).cast("int").alias("row_no"),
         F.col("b.country").alias("country"), F.col("b.total_points").alias("total_points"),
-        F.inline(F.arrays_zip(F.col("voters").alias("code"), F.col("b.points").alias("points"))),
+        F.inline_outer(F.arrays_zip(F.col("voters").alias("code"), F.col("b.points").alias("points"))),
     )
 
 
@@ -238,7 +241,7 @@ def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir:
 
 
 def scoreboard_table(spark: SparkSession, state_dir: str, countries: DataFrame) -> DataFrame:
-    stored = SnapshotTable(spark, f"{state_dir}/table", STORED_ROWS).read()
+    stored = SnapshotTable(spark, f"{state_dir}/table", STORED_ROWS).read().where(F.col("code").isNotNull())
     named = decode(stored, "code", countries, out="voter", missing=None)
     return named.select(*[f.name for f in SCOREBOARD.fields])
 

@@ -1,9 +1,12 @@
+from datetime import datetime
+
 import pytest
 
 import oracle
 from inputs import data_dir
 from refrain.plans import audio, entrants, languages, song_stats, votes
 from refrain.sources.tables import read_input
+from refrain.streaming import feeds
 
 SCALES = ["sf0.01", "odd"]
 
@@ -122,3 +125,19 @@ def test_upsert_takes_in_lines_that_arrive_after_a_finished_run(spark, tmp_path)
     grown = entrants.upsert_increments(spark, feed, target)
     wanted = entrants.current_entrants(feed)
     assert grown.count() == wanted.count() and grown.exceptAll(wanted.select(grown.columns)).isEmpty()
+
+
+def test_later_scoreboard_without_rows_clears_its_url(spark, tmp_path):
+    # Made-up pages: the second fetch of the same url has an empty table body.
+    head = '<table class="scoreboard_table"><thead><tr><td></td><td data-from="aa"></td><td></td></tr></thead><tbody>'
+    row = "<tr><td>1</td><td></td><td>Bland</td><td>5</td><td>5</td><td></td></tr>"
+    countries = spark.createDataFrame([("aa", "Aland")], "code string, name string")
+    schema = "page_id long, url string, kind string, contest_id long, year int, fetched_at timestamp_ntz, html string"
+    state, counts = str(tmp_path / "state"), []
+    for page, body in ((1, row), (2, "")):
+        spark.createDataFrame([(page, "u", "scoreboard", 1, 2000, datetime(2024, page, 1), f"{head}{body}</tbody></table>")],
+                              schema).write.mode("append").parquet(str(tmp_path / "pages"))
+        fetches = spark.readStream.schema(schema).parquet(str(tmp_path / "pages"))
+        feeds.start_scoreboard_upsert(fetches, state, str(tmp_path / "progress")).awaitTermination()
+        counts.append(feeds.scoreboard_table(spark, state, countries).count())
+    assert counts == [1, 0]

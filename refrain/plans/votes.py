@@ -169,9 +169,10 @@ def ingest_votes_into(votes: DataFrame, target: str) -> DataFrame:
     Both writes replace what an earlier run wrote, so reruns and restarts
     leave exactly one copy of each record. Returns the written table.
     """
-    records = distinct_records(votes).withColumn("reason", invalid_reason())
-    write_table(records.where(F.col("reason").isNotNull()), f"{target}/quarantine", ["year"])
-    write_table(records.where(F.col("reason").isNull()).drop("reason"), f"{target}/votes", ["year"])
+    records = votes.withColumn("reason", invalid_reason())
+    # Copies of a record are equal, so only the rows that a table takes are compared.
+    write_table(distinct_records(records.where(F.col("reason").isNotNull())), f"{target}/quarantine", ["year"])
+    write_table(distinct_records(records.where(F.col("reason").isNull()).drop("reason")), f"{target}/votes", ["year"])
     return read_table(votes.sparkSession, f"{target}/votes", VOTES)
 
 

@@ -5,6 +5,7 @@ import pytest
 import oracle
 from inputs import data_dir
 from refrain.plans import audio, entrants, languages, song_stats, votes
+from refrain.schemas import VOTES
 from refrain.sources.tables import read_input
 from refrain.streaming import feeds
 
@@ -141,3 +142,15 @@ def test_later_scoreboard_without_rows_clears_its_url(spark, tmp_path):
         feeds.start_scoreboard_upsert(fetches, state, str(tmp_path / "progress")).awaitTermination()
         counts.append(feeds.scoreboard_table(spark, state, countries).count())
     assert counts == [1, 0]
+
+
+def test_quarantine_holds_each_invalid_vote_once(spark, tmp_path):
+    # Made-up votes: the second and third are invalid, and the second arrives twice.
+    rows = [(1, 10, 2000, "final", "aa", "bb", 2.0, None, datetime(2000, 5, 1)),
+            (2, 10, 2000, "final", "aa", None, 4.0, None, datetime(2000, 5, 1)),
+            (2, 10, 2000, "final", "aa", None, 4.0, None, datetime(2000, 5, 1)),
+            (3, 10, 2000, "final", "aa", "bb", -1.0, None, datetime(2000, 5, 1))]
+    accepted = votes.ingest_votes_into(spark.createDataFrame(rows, VOTES), str(tmp_path))
+    assert [r.vote_id for r in accepted.collect()] == [1]
+    refused = spark.read.parquet(str(tmp_path / "quarantine")).select("vote_id", "reason").collect()
+    assert sorted(map(tuple, refused)) == [(2, "missing_recipient"), (3, "negative_jury_points")]

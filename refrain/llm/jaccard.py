@@ -45,6 +45,8 @@ SHARED_PERCENT = 15
 PRUNINGS = 2
 # Shingles of the members of a group, and of the visitors in one task.
 GROUP_SHINGLES = 200_000
+# Groups in one row of the token-group matrix, a bit each.
+MASK_GROUPS = 32
 # Classes in the smaller groups within a task.
 CLOSE_CLASSES = 16
 
@@ -189,15 +191,29 @@ def _neighbourhoods(classes: DataFrame, held: DataFrame, near: DataFrame) -> Dat
                  .withColumn("group", F.pmod(place, "n_groups")).drop("lead", "spread"), "groups")
 
 
+def _visits(tokens: DataFrame, enough: Column) -> DataFrame:
+    """``class, component, host, n_shingles``: each class with the earlier groups it has enough in common with.
+
+    A row of the matrix tells by bits which of ``MASK_GROUPS`` groups hold a shingle, so a
+    shingle meets all of them in one row.
+    """
+    matrix = (tokens.groupBy("component", "shingle", F.expr(f"`group` div {MASK_GROUPS}").alias("slice"))
+              .agg(F.bit_or(F.expr(f"shiftleft(1L, `group` % {MASK_GROUPS})")).alias("holders")))
+    common = F.array(*[F.sum(F.getbit("holders", F.lit(i)).cast("int")) for i in range(MASK_GROUPS)])
+    host = lambda n, i: F.when(n >= enough, F.col("slice") * MASK_GROUPS + i)
+    # Of two groups, the later one's classes visit the earlier one.
+    return (tokens.join(matrix, ["component", "shingle"]).where(f"slice * {MASK_GROUPS} < `group`")
+            .groupBy("class", "component", "group", "n_shingles", "slice").agg(common.alias("common"))
+            .select("class", "component", "group", "n_shingles",
+                    F.explode(F.filter(F.transform("common", host), lambda h: h < F.col("group"))).alias("host"))
+            .select("class", "component", F.col("host").cast("int").alias("host"), "n_shingles"))
+
+
 def _tasks(texts: DataFrame, groups: DataFrame, held: DataFrame, enough: Column) -> DataFrame:
     """Texts dealt to the comparisons: members to their group, visitors where the matrix lets them in."""
     large = groups.where("n_groups > 1").select("class", "component", "group", "n_shingles")
     tokens = saved(held.select("shingle", "class").join(large, "class"), "tokens")
-    matrix = tokens.select("component", "shingle", F.col("group").alias("host")).distinct()
-    # Of two groups, the later one's classes visit the earlier one.
-    visits = saved(tokens.join(matrix, ["component", "shingle"]).where("host < `group`")
-                   .groupBy("class", "component", "host", "n_shingles").count()
-                   .where(F.col("count") >= enough).drop("count"), "visits")
+    visits = saved(_visits(tokens, enough), "visits")
     parts = saved(visits.groupBy("component", F.col("host").alias("group"))
                   .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts")), "parts")
     known = groups.select("class", "id", "copies")

@@ -6,12 +6,10 @@ Documents with equal shingle sets form one class, and only classes are compared.
 1. In any common order of shingles, linked sets share at least ``m`` of the first
    ``n - ceil(n * percent / 100) + m`` shingles of the smaller set, ``m`` being a part of
    its size. Shingles that many documents share come last in that order. Only classes
-   that share enough of these first shingles with others stay in play, and those
-   connected through them become one neighbourhood. Unrelated texts that quote the
-   same passage seldom get that far.
-2. Similar classes of a neighbourhood form groups of bounded size. The token-group matrix
-   holds the union of each group's first shingles. It bounds what a class of another group
-   can share with any member, and the class visits only groups that the bound lets through.
+   that share enough of these first shingles with others stay in play.
+2. Similar classes form groups of bounded size. The token-group matrix holds the union
+   of each group's first shingles. It bounds what a class of another group can share with
+   any member, and the class visits only groups that the bound lets through.
 3. One task compares a group's members with each other and with a bounded number of
    visitors. It applies the same bound again, with whole sets and smaller groups.
 4. Links found by all tasks give the final components.
@@ -41,12 +39,12 @@ COMMON_SHINGLES = 1 << 20
 COMMON_IN_BLOCK = 3
 # Of every hundred shingles of a set, how many of the first ones a linked set must share.
 SHARED_PERCENT = 15
-# How often classes out of play are taken away before neighbourhoods are drawn.
+# How often classes out of play are taken away before groups are formed.
 PRUNINGS = 2
 # Shingles of the members of a group, and of the visitors in one task.
 GROUP_SHINGLES = 200_000
-# Groups in one row of the token-group matrix, a bit each.
-MASK_GROUPS = 32
+# At most this many groups stand in one row of the token-group matrix.
+ROW_GROUPS = 1024
 # Classes in the smaller groups within a task.
 CLOSE_CLASSES = 16
 
@@ -142,7 +140,9 @@ def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
     edges = np.concatenate([[0], np.cumsum(sizes)])
     begins = range(0, len(sets), CLOSE_CLASSES)
     unions = [np.unique(flat[edges[g]:edges[min(g + CLOSE_CLASSES, len(sets))]]) for g in begins]
-    matrix, rows = np.concatenate(unions), np.concatenate([[0], np.cumsum([len(u) for u in unions])[:-1]])
+    matrix = np.concatenate(unions)
+    holders = np.repeat(np.arange(len(unions)), [len(u) for u in unions])[np.argsort(matrix, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(matrix, minlength=len(universe)))])
     top, linked = np.arange(len(sets)), np.zeros(len(sets), np.int64)
 
     def find(i: int) -> int:
@@ -155,7 +155,9 @@ def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
     for q in range(len(sets)):
         own = flat[edges[q]:edges[q + 1]]
         query[own] = 1
-        bound = np.add.reduceat(query[matrix], rows)
+        held = first[own + 1] - first[own]
+        places = np.repeat(first[own + 1] - np.cumsum(held), held) + np.arange(held.sum())
+        bound = np.bincount(holders[places], minlength=len(unions))
         for group in np.flatnonzero(100 * bound >= percent * sizes[q]):
             low = max(q + 1, group * CLOSE_CLASSES)
             high = min((group + 1) * CLOSE_CLASSES, len(sets))
@@ -175,53 +177,47 @@ def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
                          "n_links": linked[found]})
 
 
-def _neighbourhoods(classes: DataFrame, held: DataFrame, near: DataFrame) -> DataFrame:
-    """The classes in play with their neighbourhood and group.
+def _groups(classes: DataFrame, held: DataFrame) -> DataFrame:
+    """The classes in play with their group.
 
     Similar classes mostly share their least shingle, so it chooses the group; where too
     many share one, they spread over several groups.
     """
-    room = lambda: F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int")
-    close = saved(classes.join(near.withColumnRenamed("node", "class"), "class")
-                  .join(held.groupBy("class").agg(F.min("shingle").alias("lead")), "class"), "neighbourhoods")
-    extent = saved(close.groupBy("component").agg(room().alias("n_groups")), "extents")
-    leads = saved(close.groupBy("component", "lead").agg(room().alias("spread")), "leads")
+    room = F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int")
+    led = saved(classes.join(held.groupBy("class").agg(F.min("shingle").alias("lead")), "class"), "led")
+    n_groups = led.agg(room).first()[0] or 1
+    leads = saved(led.groupBy("lead").agg(room.alias("spread")), "leads")
     place = F.hash("lead", F.pmod(F.hash("class"), "spread"))
-    return saved(close.join(extent, "component").join(leads, ["component", "lead"])
-                 .withColumn("group", F.pmod(place, "n_groups")).drop("lead", "spread"), "groups")
+    return saved(led.join(leads, "lead").withColumn("group", F.pmod(place, F.lit(n_groups))).drop("lead", "spread"),
+                 "groups")
 
 
 def _visits(tokens: DataFrame, enough: Column) -> DataFrame:
-    """``class, component, host, n_shingles``: each class with the earlier groups it has enough in common with.
+    """``class, group, n_shingles``: each class with the groups before its own that it has enough in common with.
 
-    A row of the matrix tells by bits which of ``MASK_GROUPS`` groups hold a shingle, so a
-    shingle meets all of them in one row.
+    A row of the matrix lists groups that hold a shingle. Most shingles of a class are held
+    by the same groups, so they are counted per list before the lists are taken apart.
     """
-    matrix = (tokens.groupBy("component", "shingle", F.expr(f"`group` div {MASK_GROUPS}").alias("slice"))
-              .agg(F.bit_or(F.expr(f"shiftleft(1L, `group` % {MASK_GROUPS})")).alias("holders")))
-    common = F.array(*[F.sum(F.getbit("holders", F.lit(i)).cast("int")) for i in range(MASK_GROUPS)])
-    host = lambda n, i: F.when(n >= enough, F.col("slice") * MASK_GROUPS + i)
-    # Of two groups, the later one's classes visit the earlier one.
-    return (tokens.join(matrix, ["component", "shingle"]).where(f"slice * {MASK_GROUPS} < `group`")
-            .groupBy("class", "component", "group", "n_shingles", "slice").agg(common.alias("common"))
-            .select("class", "component", "group", "n_shingles",
-                    F.explode(F.filter(F.transform("common", host), lambda h: h < F.col("group"))).alias("host"))
-            .select("class", "component", F.col("host").cast("int").alias("host"), "n_shingles"))
+    matrix = (tokens.groupBy("shingle", F.expr(f"`group` div {ROW_GROUPS}").alias("row"))
+              .agg(F.sort_array(F.collect_set("group")).alias("hosts")).drop("row"))
+    return (tokens.join(matrix, "shingle").where("hosts[0] < `group`")
+            .groupBy("class", "group", "n_shingles", "hosts").count()
+            .select("class", "n_shingles", "count", F.expr("explode(filter(hosts, h -> h < `group`))").alias("group"))
+            .groupBy("class", "group", "n_shingles").agg(F.sum("count").alias("common"))
+            .where(F.col("common") >= enough).drop("common"))
 
 
 def _tasks(texts: DataFrame, groups: DataFrame, held: DataFrame, enough: Column) -> DataFrame:
     """Texts dealt to the comparisons: members to their group, visitors where the matrix lets them in."""
-    large = groups.where("n_groups > 1").select("class", "component", "group", "n_shingles")
-    tokens = saved(held.select("shingle", "class").join(large, "class"), "tokens")
+    tokens = saved(held.join(groups.select("class", "group", "n_shingles"), "class"), "tokens")
     visits = saved(_visits(tokens, enough), "visits")
-    parts = saved(visits.groupBy("component", F.col("host").alias("group"))
-                  .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts")), "parts")
-    known = groups.select("class", "id", "copies")
-    members = groups.join(parts, ["component", "group"], "left").select(
-        "class", "id", "copies", "component", "group", F.lit(False).alias("guest"),
+    parts = saved(visits.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts")),
+                  "parts")
+    members = groups.join(parts, "group", "left").select(
+        "class", "id", "copies", "group", F.lit(False).alias("guest"),
         F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"))
-    guests = (visits.withColumnRenamed("host", "group").join(parts, ["component", "group"]).join(known, "class")
-              .select("class", "id", "copies", "component", "group", F.lit(True).alias("guest"),
+    guests = (visits.join(parts, "group").join(groups.select("class", "id", "copies"), "class")
+              .select("class", "id", "copies", "group", F.lit(True).alias("guest"),
                       F.pmod(F.hash("class"), "parts").alias("part")))
     return texts.join(members.unionByName(guests), "id")
 
@@ -253,10 +249,8 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", percen
         active = (held.groupBy("class").count().join(classes, "class").where(F.col("count") >= enough).select("class"))
         held = saved(held.join(active, "class").withColumn("least", F.min("class").over(same))
                      .withColumn("greatest", F.max("class").over(same))
-                     .where("least != greatest").select("shingle", "class", "least"), "shared-shingles")
-    near = held.select(F.col("class").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-    links = saved(_tasks(texts, _neighbourhoods(classes, held, components(near)), held, enough)
-                  .groupBy("component", "group", "part")
+                     .where("least != greatest").select("shingle", "class"), "shared-shingles")
+    links = saved(_tasks(texts, _groups(classes, held), held, enough).groupBy("group", "part")
                   .applyInPandas(lambda task: _compare(task, percent), "a long, b long, n_links long"), "similar")
 
     joined = (classes.join(components(links).withColumnRenamed("node", "class"), "class", "left")

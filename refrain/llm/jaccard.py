@@ -180,11 +180,14 @@ def _compare(pair: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _groups(classes: DataFrame, held: DataFrame) -> DataFrame:
     """The classes in play with their group.
 
-    Similar classes mostly share their least shingle, so it chooses the group; where too
-    many share one, they spread over several groups.
+    The least shingle of all classes that a class shares a shingle with chooses its group,
+    so similar classes mostly meet in one; where too many do, they spread over several.
     """
     room = F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int")
-    led = saved(classes.join(held.groupBy("class").agg(F.min("shingle").alias("lead")), "class"), "led")
+    own = held.groupBy("class").agg(F.min("shingle").alias("lead"))
+    shared = held.join(own, "class").groupBy("shingle").agg(F.min("lead").alias("lead"))
+    led = saved(classes.join(held.join(shared, "shingle").groupBy("class").agg(F.min("lead").alias("lead")), "class"),
+                "led")
     n_groups = led.agg(room).first()[0] or 1
     leads = saved(led.groupBy("lead").agg(room.alias("spread")), "leads")
     place = F.hash("lead", F.pmod(F.hash("class"), "spread"))

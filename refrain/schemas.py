@@ -121,8 +121,11 @@ BIOGRAPHIES = _struct(
     ("fetched_at", TimestampNTZType()),
 )
 
+CONTEST_HOSTS = _struct(("contest_id", LongType()), ("host_country", StringType()))
+
 INPUTS: dict[str, StructType] = {
     "contests": CONTESTS,
+    "contest_hosts": CONTEST_HOSTS,
     "countries": COUNTRIES,
     "entrants": ENTRANTS,
     "votes": VOTES,

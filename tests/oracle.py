@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["contests", "countries", "entrants", "votes", "fetched_pages", "media_files",
+TABLES = ["contests", "contest_hosts", "countries", "entrants", "votes", "fetched_pages", "media_files",
           "descriptor_files", "biographies"]
 
 

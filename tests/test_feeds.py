@@ -4,7 +4,7 @@ import pytest
 
 import oracle
 from inputs import data_dir
-from refrain.plans import audio, entrants, languages, song_stats, votes
+from refrain.plans import audio, entrants, hosts, languages, song_stats, votes
 from refrain.schemas import VOTES
 from refrain.sources.tables import read_input
 from refrain.streaming import feeds
@@ -21,6 +21,7 @@ CASES = [
     (languages.winner_languages, languages.WINNER_LANGUAGES_SQL),
     (languages.participation, languages.PARTICIPATION_SQL),
     (song_stats.tempo_by_year, song_stats.TEMPO_BY_YEAR_SQL),
+    (hosts.host_advantage, hosts.HOST_ADVANTAGE_SQL),
     (song_stats.country_record, song_stats.COUNTRY_RECORD_SQL),
     (song_stats.running_order_places, song_stats.RUNNING_ORDER_PLACES_SQL),
     (song_stats.contest_summary, song_stats.CONTEST_SUMMARY_SQL),

@@ -1,104 +1,197 @@
 """Stupid-backoff scores of documents against the rest of the corpus.
 
-A word after another scores the share of that pair among the first word's occurrences;
-a pair that no other document has falls back to ``BACKOFF`` times the word's own share.
+A word after others scores the share of that run of ``ORDER`` words among the occurrences
+of the run without its last word. If no other document has the run, a run shorter by its
+first word takes its place, at ``BACKOFF`` times the score, down to the word's own share.
 A document's own counts are taken off, so its text cannot vouch for itself.
 
-Pair counts are a table partitioned by hash. The documents' pairs are exploded, joined to
-it and summed per document. Every document starts from the score it has if no pair is
-known, and a known pair adds its difference. So pairs of one document alone need no row,
-and the most frequent pairs, whose counts every task has, are added before the join.
-Word counts lie in a table of fixed size by hash, so rare words may share a count.
+Counts of runs are a table partitioned by hash. Every document starts from the score it
+has if none of its runs is known, and each known run adds its difference to the next
+shorter one. The difference needs the counts of the runs inside too, so they stand in the
+same row. So runs of one document alone need no row, and a document's runs are joined to
+the table once and summed. The most frequent runs, whose counts every task has, are added
+before the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.llm.filters import FILTER_BITS, flagged, passing
 from refrain.llm.tables import saved
-from refrain.llm.words import Block, blocks, grams, mix, words
+from refrain.llm.words import Block, Words, blocks, grams, mix, words
 
+ORDER = 2
 BACKOFF = 0.4
-# 2^22 word counts are 16 MB.
-WORD_BITS = 22
-# Most pairs whose counts go to every task: 32 MB. Rarer pairs meet theirs in the join.
-FREQUENT_PAIRS = 1 << 21
+# Most runs of each length whose counts go to every task: 32 MB. Rarer runs meet theirs in the join.
+FREQUENT = 1 << 21
+# What a run holds: itself without its last word, without its first, and without both.
+INNER = ["head", "tail", "middle"]
 
 
-def _word_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+@dataclass
+class Counts:
+    """What every task knows: words in all, a filter of shared runs, and by length the frequent runs' hashes and counts."""
 
+    size: int = 0
+    shared: np.ndarray = field(default_factory=lambda: np.zeros(1 << (FILTER_BITS - 6), np.uint64))
+    frequent: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+
+    def of(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """Counts of frequent runs, 0 for all others; fast if ``hashes`` are in order."""
+        often, total = self.frequent[length - 1]
+        if not len(often):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(often, hashes), len(often) - 1)
+        return np.where(often[at] == hashes, total[at], 0)
+
+
+def _runs(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs, and the index of their first word."""
+    return grams(found, length) if length > 1 else (found.hashes, np.arange(len(found.hashes)))
+
+
+def _at_words(found: Words, length: int) -> np.ndarray:
+    """Hash of the run that begins at each word; 0 where the text ends before."""
+    out = np.zeros(len(found.hashes), np.uint64)
+    hashes, first = _runs(found, length)
+    out[first] = hashes
+    return out
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """Occurrences of words by hash slot over all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                slot, n = np.unique(_word_slots(words(block, lower=True).hashes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(n)], ["slot", "n"])
-    found = texts.mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").cast("float").alias("n")).toArrow()
-    counts = np.zeros(1 << WORD_BITS, np.float32)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
 
+def _inner(length: int) -> list[tuple[str, int, int]]:
+    """Name, length and offset of the runs inside a run that have counts."""
+    return [part for part in zip(INNER, [length - 1, length - 1, length - 2], [0, 1, 1]) if part[1] > 0]
+
+
+def run_counts(texts: DataFrame, length: int, known: Counts) -> DataFrame:
+    """``run, total, docs`` of every run that may be shared, and hashes of the runs inside that are not frequent."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """``pair, total``: occurrences of every pair that more than one document holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
             for block in blocks(batch.column("text")):
                 found = words(block, lower=True)
-                hashes, first = grams(found, 2)
-                order = np.argsort(hashes, kind="stable")  # texts stay in order within a pair
-                hashes, doc = hashes[order], found.doc[first[order]]
+                hashes, first = _runs(found, length)
+                inside = {name: (n, _at_words(found, n), skip) for name, n, skip in _inner(length)}
+                for name in INNER[:2] if length > 1 else []:  # a shared run has shared parts
+                    _, parts, skip = inside[name]
+                    some = passing(known.shared, parts[first + skip])
+                    hashes, first = hashes[some], first[some]
+                order = np.argsort(hashes, kind="stable")  # texts stay in order within a run
+                hashes, first = hashes[order], first[order]
                 new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-                other = np.diff(doc, prepend=-1) != 0
+                other = np.diff(found.doc[first], prepend=-1) != 0
                 other[new] = True
                 docs = np.add.reduceat(other, new, dtype=np.int64) if len(new) else new
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[new].view(np.int64)), pa.array(np.diff(new, append=len(hashes))), pa.array(docs)],
-                    ["pair", "total", "docs"])
-    return (texts.mapInArrow(run, "pair long, total long, docs long").groupBy("pair")
-            .agg(F.sum("total").alias("total"), F.sum("docs").alias("docs")).where("docs > 1").drop("docs"))
-
-
-def frequent_pairs(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of the most frequent pairs, at most ``FREQUENT_PAIRS``."""
+                columns = [pa.array(hashes[new].view(np.int64)), pa.array(np.diff(new, append=len(hashes))), pa.array(docs)]
+                for name in INNER:
+                    if name not in inside:
+                        columns.append(pa.nulls(len(new), pa.int64()))
+                        continue
+                    n, parts, skip = inside[name]
+                    part, number = np.unique(parts[first[new] + skip], return_inverse=True)
+                    columns.append(pa.array(part[number].view(np.int64), mask=(known.of(n, part) > 0)[number]))
+                yield pa.RecordBatch.from_arrays(columns, ["run", "total", "docs", *INNER])
+    return (texts.mapInArrow(run, "run long, total long, docs long, head long, tail long, middle long").groupBy("run")
+            .agg(F.sum("total").alias("total"), F.sum("docs").alias("docs"), *(F.max(c).alias(c) for c in INNER)))
+
+
+def frequent_runs(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the most frequent runs, at most ``FREQUENT``."""
     level = F.floor(8 * F.log2("total"))
-    least, room = None, FREQUENT_PAIRS
+    least, room = None, FREQUENT
     for row in sorted(totals.groupBy(level.alias("level")).count().collect(), reverse=True):
         room -= row["count"]
         if room < 0:
             break
         least = row["level"]
-    found = totals.where(level >= F.lit(least)).toArrow()
-    pairs = found["pair"].to_numpy().view(np.uint64)
-    order = np.argsort(pairs)
-    return pairs[order], found["total"].to_numpy()[order]
-
-
-def _explode(block: Block, counts: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per text: words and score without known pairs. Per text and shared pair: text, pair, times, difference."""
+    found = totals.where(level >= F.lit(least)).select("run", "total").toArrow()
+    runs = found["run"].to_numpy().view(np.uint64)
+    order = np.argsort(runs)
+    return runs[order], found["total"].to_numpy()[order]
+
+
+def _with_inner_counts(totals: DataFrame, shorter: list[DataFrame], length: int) -> DataFrame:
+    """Counts in place of the hashes of the runs inside; NULL for frequent ones."""
+    some = F.coalesce(*INNER).isNotNull()
+    found = totals.where(some)
+    for name, n, _ in _inner(length):
+        counts = shorter[n - 1].select(F.col("run").alias("part"), F.col("total").alias("count"))
+        # A run without a rare part matches nothing; its own hash spreads such rows over the tasks.
+        found = (found.join(counts, F.coalesce(name, "run") == F.col("part"), "left")
+                 .drop("part", name).withColumnRenamed("count", name))
+    return totals.where(~some).unionByName(found)
+
+
+def count(texts: DataFrame) -> tuple[Counts, DataFrame]:
+    """The frequent runs' counts, and ``run, total, head, tail, middle``: counts of all shared runs and the runs inside."""
+    known, tables, rows = Counts(), [], []
+    for length in range(1, ORDER + 1):
+        totals = run_counts(texts, length, known)
+        if length == 1:
+            totals = saved(totals, "word-counts")
+            known.size = totals.agg(F.sum("total")).first()[0] or 0
+        totals = totals.where("docs > 1").drop("docs")
+        totals = totals if length == 1 else saved(totals, "run-counts")
+        slot = F.shiftrightunsigned("run", 64 - FILTER_BITS).cast("int").alias("slot")
+        known = Counts(known.size, known.shared | flagged(totals.select(slot)), [*known.frequent, frequent_runs(totals)])
+        rows.append(_with_inner_counts(totals, tables, length))
+        tables.append(totals)
+    table = rows[0]
+    for more in rows[1:]:
+        table = table.unionByName(more)
+    return known, table
+
+
+def _explode(block: Block, known: Counts) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Per text: words, and score from frequent runs alone.
+
+    Per text and other run that may be shared: text, run, times, difference without the
+    counts that are not known here, and the text's own counts of the runs inside.
+    """
     found = words(block, lower=True)
-    slot = _word_slots(found.hashes)
-    _, own, times = np.unique(slot * len(block) + found.doc, return_inverse=True, return_counts=True)
-    others = np.maximum(counts[slot] - times[own], 0.5)
-    alone = np.log(BACKOFF * others / counts.sum(dtype=np.float64))
+    size = len(found.hashes)
     n_words = np.bincount(found.doc, minlength=len(block))
-    base = np.bincount(found.doc, alone, minlength=len(block))
-    hashes, first = grams(found, 2)
-    some = passing(flags, hashes)
-    hashes, first = hashes[some], first[some]
-    _, one, n = np.unique(mix(hashes + found.doc[first].astype(np.uint64)), return_index=True, return_counts=True)
-    first = first[one]
-    return n_words, base, found.doc[first], hashes[one], n, -np.log(others[first]) - alone[first + 1]
+    least = np.log(0.5)  # a word that no other document has counts as half a word
+    base = n_words * (np.log(BACKOFF) * (ORDER - 1) + least - np.log(max(known.size, 1)))
+    # By length, for the run at each word: log of its count elsewhere (0 if not frequent), own count, whether frequent.
+    logs, own, often, out = [], [], [], []
+    for length in range(1, ORDER + 1):
+        hashes, first = _runs(found, length)
+        some = passing(known.shared, hashes)
+        hashes, first = hashes[some], first[some]
+        order = np.argsort(hashes, kind="stable")  # texts stay in order within a run
+        hashes, first = hashes[order], first[order]
+        doc = found.doc[first]
+        one = np.flatnonzero((np.diff(hashes, prepend=~hashes[:1]) != 0) | (np.diff(doc, prepend=-1) != 0))
+        n = np.diff(one, append=len(hashes))
+        hashes, doc, at = hashes[one], doc[one], first[one]
+        total = known.of(length, hashes)
+        log = np.where(total > 0, np.log(np.maximum(total - n, 0.5)), 0.0)
+        gain = np.full(len(one), -least if length == 1 else -np.log(BACKOFF))
+        if length == 2:
+            gain += np.log(max(known.size, 1))
+        local, inner = total > 0, {}
+        for name, part, skip in _inner(length):
+            gain += logs[part - 1][at + skip] * (1 if name == "middle" else -1)
+            local = local & often[part - 1][at + skip]
+            inner[name] = own[part - 1][at + skip]
+        base += np.bincount(doc[local], np.where(total > n, n * (log + gain), 0.0)[local], minlength=len(block))
+        out.append([values[~local] for values in (
+            doc, hashes, n, gain, *(inner.get(name, np.zeros(len(one), np.int64)) for name in INNER))])
+        for kept, values in ((logs, log), (own, n), (often, total > 0)):
+            spread = np.zeros(size, values.dtype)
+            spread[first] = np.repeat(values, n)
+            kept.append(spread)
+    return n_words, base, [np.concatenate(values) for values in zip(*out)]
 
 
 def score(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -108,40 +201,34 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     rows without an id share one row.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    context = docs.sparkSession.sparkContext
-    totals = saved(pair_counts(texts), "pair-counts")
-    slot = F.shiftrightunsigned("pair", 64 - FILTER_BITS).cast("int").alias("slot")
-    shared, counts = context.broadcast(flagged(totals.select(slot))), context.broadcast(word_counts(texts))
-    frequent = context.broadcast(frequent_pairs(totals))
+    known, table = count(texts)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
     kind = texts.schema["id"].dataType.simpleString()
+    own = [f"own_{name}" for name in INNER]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, total = frequent.value
         for batch in batches:
             for block in blocks(batch.column("text")):
                 ids = batch.column("id").slice(block.first, len(block))
-                n_words, base, doc, pair, n, gain = _explode(block, counts.value, shared.value)
-                at = np.searchsorted(often, pair)
-                known = np.flatnonzero(np.append(often, 0)[at] == pair) if len(often) else at[:0]
-                others = total[at[known]] - n[known]
-                added = np.where(others > 0, n[known] * (np.log(np.maximum(others, 1)) + gain[known]), 0.0)
-                base += np.bincount(doc[known], added, minlength=len(block))
-                doc, pair, n, gain = (np.delete(values, known) for values in (doc, pair, n, gain))
+                n_words, base, (doc, runs, n, gain, *inner) = _explode(block, shared.value)
                 # A document's own row needs no count; any key spreads such rows over the join's tasks.
                 keys = mix(np.arange(len(block), dtype=np.uint64) + base.view(np.uint64))
+                none = pa.nulls(len(ids), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([ids, ids.take(pa.array(doc))]),
-                     pa.array(np.concatenate([keys, pair]).view(np.int64)),
+                     pa.array(np.concatenate([keys, runs]).view(np.int64)),
                      pa.concat_arrays([pa.array(n_words.astype(np.int32)), pa.nulls(len(n), pa.int32())]),
-                     pa.concat_arrays([pa.nulls(len(ids), pa.int32()), pa.array(n.astype(np.int32))]),
-                     pa.array(np.concatenate([base, gain]).astype(np.float32))], ["id", "pair", "words", "n", "value"])
+                     pa.array(np.concatenate([base, gain]).astype(np.float32)),
+                     *(pa.concat_arrays([none, pa.array(values.astype(np.int32))]) for values in (n, *inner))],
+                    ["id", "run", "words", "value", "n", *own])
 
-    rows = texts.mapInArrow(run, f"id {kind}, pair long, words int, n int, value float")
+    rows = texts.mapInArrow(run, f"id {kind}, run long, words int, value float, n int, {', '.join(f'{c} int' for c in own)}")
+    head, tail, middle = (F.coalesce(F.log(F.col(name) - F.col(f"own_{name}")), F.lit(0.0)) for name in INNER)
     others = F.col("total") - F.col("n")
-    known = F.when(others > 0, F.col("n") * (F.log(others) + F.col("value"))).otherwise(0.0)
-    return (rows.join(totals, "pair", "left").groupBy("id").agg(
+    gained = F.when(others > 0, F.col("n") * (F.log(others) + F.col("value") - head - tail + middle)).otherwise(0.0)
+    return (rows.join(table, "run", "left").groupBy("id").agg(
         F.coalesce(F.sum("words"), F.lit(0)).alias("n_words"),
-        F.sum(F.when(F.col("words").isNotNull(), F.col("value")).otherwise(known)).alias("log_score"))
+        F.sum(F.when(F.col("words").isNotNull(), F.col("value")).otherwise(gained)).alias("log_score"))
         .withColumnRenamed("id", id))
 
 

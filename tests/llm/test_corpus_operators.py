@@ -213,22 +213,55 @@ def test_toxicity_on_held_out_texts(spark):
             assert {rows[row.doc_id][1][s.start:s.end] for s in row.spans} <= set(insults)
 
 
+def backoff_scores(texts):
+    """Words and log score of every text by plain counting."""
+    runs = lambda own, n: collections.Counter(tuple(own[k:k + n]) for k in range(len(own) - n + 1))
+    everywhere = [sum((runs(t, n) for t in texts.values()), collections.Counter()) for n in range(1, language_model.ORDER + 1)]
+    scores = {}
+    for i, own in texts.items():
+        mine, score = [runs(own, n) for n in range(1, language_model.ORDER + 1)], 0.0
+        others = lambda run: everywhere[len(run) - 1][run] - mine[len(run) - 1][run]
+        for k in range(len(own)):
+            for n in range(language_model.ORDER, 0, -1):
+                run = tuple(own[k + 1 - n:k + 1]) if k + 1 >= n else None
+                if n == 1:
+                    score += math.log(max(others(run), 0.5) / everywhere[0].total())
+                elif run and others(run):
+                    score += math.log(others(run) / others(run[:-1]))
+                    break
+                else:
+                    score += math.log(0.4)
+        scores[i] = len(own), score
+    return scores
+
+
 @pytest.mark.parametrize("frequent", [1 << 21, 100, 0])
 def test_language_model_scores(spark, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", frequent)
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
     rows = documents(n=80)
-    texts = {r[0]: lowered(r[1]) for r in rows}
-    single = collections.Counter(w for t in texts.values() for w in t)
-    double = collections.Counter(p for t in texts.values() for p in zip(t, t[1:]))
+    expected = backoff_scores({r[0]: lowered(r[1]) for r in rows})
     for row in language_model.score(frame(spark, rows)).collect():
-        own = texts[row.doc_id]
-        others = lambda w, mine=collections.Counter(own): max(single[w] - mine[w], 0.5)
-        mine, expected = collections.Counter(zip(own, own[1:])), 0.0
-        for k, word in enumerate(own):
-            pair = (own[k - 1], word)
-            seen = double[pair] - mine[pair] if k else 0
-            expected += math.log(seen / others(own[k - 1]) if seen else 0.4 * others(word) / single.total())
-        assert row.n_words == len(own) and math.isclose(row.log_score, expected, rel_tol=1e-3, abs_tol=1e-3)
+        n_words, score = expected[row.doc_id]
+        assert row.n_words == n_words and math.isclose(row.log_score, score, rel_tol=1e-3, abs_tol=1e-3)
+
+
+@pytest.mark.parametrize("frequent", [1 << 21, 0])
+def test_words_with_like_hashes_keep_their_own_counts(spark, monkeypatch, frequent):
+    import pyarrow as pa
+
+    from refrain.llm.words import blocks
+    from refrain.llm.words import words as hashed
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    names, seen = [f"w{i}" for i in range(20_000)], {}
+    for name, slot in zip(names, hashed(next(blocks(pa.array([" ".join(names)])))).hashes >> np.uint64(42)):
+        if slot in seen:
+            common, rare = seen[slot], name
+        seen[slot] = name
+    texts = [f"{common} a " * 500, f"{common} b " * 500, f"{rare} c", f"{rare} c d", "d"]
+    expected = backoff_scores({i: text.split() for i, text in enumerate(texts)})
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in language_model.score(table).collect():
+        assert math.isclose(row.log_score, expected[row.doc_id][1], rel_tol=1e-5)
 
 
 def test_licences_are_found_and_inherited(spark):

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import math
+import pathlib
 
 import numpy as np
 import pytest
@@ -276,6 +277,25 @@ def test_licences_are_found_and_inherited(spark):
     assert len(found) == len(rows)
 
 
+def test_usual_licence_notices(spark):
+    # Made-up files with the notices that real source trees carry.
+    texts = {p.stem: p.read_text() for p in pathlib.Path(licences.__file__).with_name("licence_texts").glob("*.txt")}
+    gpl = texts["GPL-3.0"].split("    This program is free software")[1].split("Also add")[0]
+    gpl = "This program is free software" + gpl
+    affero = texts["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007",
+                                      "GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007")
+    files = [(f"{name}/LICENSE", text, name) for name, text in texts.items()]
+    files += [(f"{name}/src/a.c", "int a;", name) for name in texts]
+    files += [("x/a.py", "#!/usr/bin/python\n# Copyright 2020 A. Nobody\n#\n" + "".join(f"# {l}\n" for l in gpl.splitlines()) + "\nx = 1\n", "GPL-3.0"),
+              ("x/b.c", "/* b.c\n\n" + gpl.replace("version 3", "version 2") + "*/\nint b;\n", "GPL-2.0"),
+              ("x/c.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn c() {}", "MIT OR Apache-2.0"),
+              ("x/d.c", "/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0"), ("x/e.py", "# SPDX-License-Identifier: MIT", "MIT"),
+              ("x/f.md", "# f\n\nMIT License\n", "MIT"), ("y/COPYING", affero, "AGPL-3.0"), ("x/g.py", "print('no licence here')", None)]
+    table = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(files)], "id long, path string, text string")
+    found = {r.path: r.licence for r in licences.scan(table).collect()}
+    assert found == {path: licence for path, _, licence in files}
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     assert quality.keep_good(empty).isEmpty() and jaccard.keep_first(empty).isEmpty()

@@ -32,6 +32,8 @@ EVIDENCE = 30
 TELLING = 2_000
 # Clean tokens kept on both sides of a telling word in a training window.
 CONTEXT = 4
+# Windows fitted at once; this bounds memory, not their number.
+CHAINS = 20_000
 SPAN = "array<struct<start:int,end:int,chance:double>>"
 
 
@@ -54,8 +56,8 @@ class Tagger:
         return out
 
 
-def _marginals(emit: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """State and transition marginals of many chains of one length; ``emit`` is (chains, length, 2)."""
+def _marginals(emit: np.ndarray, follow: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State marginals of many chains of one length, and transitions weighted by ``share``; ``emit`` is (chains, length, 2)."""
     length, step = emit.shape[1], np.exp(follow)
     local = np.exp(emit - emit.max(axis=2, keepdims=True))
     ahead, back = np.empty_like(emit), np.ones_like(emit)
@@ -70,26 +72,31 @@ def _marginals(emit: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.nda
     states /= states.sum(axis=2, keepdims=True)
     pairs = ahead[:, :-1, :, None] * step * (local[:, 1:] * back[:, 1:])[:, :, None, :]
     pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-    return states, pairs.sum(axis=(0, 1))
+    return states, np.tensordot(share, pairs.sum(axis=1), 1)
 
 
-def fit_chain(chains: np.ndarray, toxic: np.ndarray, telling: np.ndarray, steps: int = 150) -> Tagger:
-    """Fit the CRF to token windows: ``chains`` holds telling-word numbers or -1, ``toxic`` token labels."""
+def fit_chain(chains: np.ndarray, toxic: np.ndarray, times: np.ndarray, telling: np.ndarray, steps: int = 150) -> Tagger:
+    """Fit the CRF to token windows: ``chains`` holds telling-word numbers or -1, ``toxic`` token labels.
+
+    ``times`` tells how often each window occurs.
+    """
     tagger = Tagger(telling, np.zeros(len(telling)))
     if not len(chains):
         return tagger
     theta = np.concatenate([np.zeros(len(telling)), [tagger.plain], np.zeros(4)])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    labels = toxic.astype(int)
-    seen = np.bincount(labels[:, :-1].ravel() * 2 + labels[:, 1:].ravel(), minlength=4)
+    labels, share = toxic.astype(int), times / times.sum()
+    seen = np.bincount((labels[:, :-1] * 2 + labels[:, 1:]).ravel(), np.repeat(share, chains.shape[1] - 1), minlength=4)
+    word = np.where(chains < 0, len(telling), chains)  # plain words share the entry after the telling ones
     for k in range(1, steps + 1):
-        emit = np.zeros((*chains.shape, 2))
-        emit[..., 1] = theta[chains]  # -1 reads the entry before the transitions below
-        emit[..., 1][chains < 0] = theta[len(telling)]
-        states, pairs = _marginals(emit, theta[-4:].reshape(2, 2))
-        word = np.where(chains < 0, len(telling), chains)
-        gap = np.bincount(word.ravel(), (toxic - states[..., 1]).ravel(), minlength=len(telling) + 1)
-        slope = np.concatenate([gap, seen - pairs.ravel()]) / len(chains) - 1e-4 * theta
+        slope = np.concatenate([np.zeros(len(telling) + 1), seen]) - 1e-4 * theta
+        for first in range(0, len(chains), CHAINS):
+            part = slice(first, first + CHAINS)
+            emit = np.stack([np.zeros(word[part].shape), theta[word[part]]], axis=2)
+            states, pairs = _marginals(emit, theta[-4:].reshape(2, 2), share[part])
+            gap = (toxic[part] - states[..., 1]) * share[part, None]
+            slope[:-4] += np.bincount(word[part].ravel(), gap.ravel(), minlength=len(telling) + 1)
+            slope[-4:] -= pairs.ravel()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         theta += 0.2 * (mean / (1 - 0.9 ** k)) / (np.sqrt(square / (1 - 0.99 ** k)) + 1e-9)
     return Tagger(telling, theta[:len(telling)], float(theta[len(telling)]), theta[-4:].reshape(2, 2))
@@ -204,11 +211,13 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
                 chains, marks = _windows(block, values[block.first:block.first + len(block)], telling)
                 yield pa.RecordBatch.from_arrays([pa.array(chains.tolist(), pa.list_(pa.int32())),
                                                   pa.array(marks.tolist(), pa.list_(pa.bool_()))], ["chain", "marks"])
+    # Equal windows are one row with their number, so all windows of the sample take part.
     windows = (texts.mapInArrow(gather, "chain array<int>, marks array<boolean>")
-               .orderBy(F.xxhash64("chain"), "chain", "marks").limit(LABELLED).toPandas())
+               .groupBy("chain", "marks").agg(F.count("*").alias("times")).orderBy("chain", "marks").toPandas())
     width = (0, 2 * CONTEXT + 1)
     tagger = fit_chain(np.array(windows["chain"].tolist(), int).reshape(-1, width[1]),
-                       np.array(windows["marks"].tolist(), bool).reshape(-1, width[1]), telling)
+                       np.array(windows["marks"].tolist(), bool).reshape(-1, width[1]),
+                       windows["times"].to_numpy(float), telling)
     inputs = _measured(texts, tagger, "toxic", "int").select("toxic", "inputs").toPandas()
     if len(inputs):
         order = np.lexsort(np.array(inputs["inputs"].tolist()).T)

@@ -214,6 +214,19 @@ def test_toxicity_on_held_out_texts(spark):
             assert {rows[row.doc_id][1][s.start:s.end] for s in row.spans} <= set(insults)
 
 
+def test_every_telling_word_is_learned(spark, monkeypatch):
+    # Made-up insults stand for toxic words; they occur far more often than there are documents.
+    import pyarrow as pa
+    monkeypatch.setattr(toxicity, "LABELLED", 400)
+    insults = ["fopdoodle", "gobermouch", "smellfungus", "muckspout"]
+    rows = [(i, "plain words " * 5 + f"{insults[i // 2 % 4]} one two three four five " * (20 * (i % 2)), i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tagger = toxicity.train(table, table.select("doc_id", "toxic"))
+    found = toxicity.words(next(toxicity.blocks(pa.array([" ".join(insults)]))), lower=True, gaps=toxicity.NO_LETTER)
+    weights = dict(zip(tagger.telling.tolist(), tagger.weights))
+    assert all(weights[h] != 0 for h in found.hashes.tolist())
+
+
 def backoff_scores(texts):
     """Words and log score of every text by plain counting."""
     runs = lambda own, n: collections.Counter(tuple(own[k:k + n]) for k in range(len(own) - n + 1))

@@ -27,7 +27,7 @@ from refrain.llm.filters import FILTER_BITS, flagged, passing
 from refrain.llm.tables import saved
 from refrain.llm.words import Block, Words, blocks, grams, mix, words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 # Most runs of each length whose counts go to every task: 32 MB. Rarer runs meet theirs in the join.
 FREQUENT = 1 << 21

@@ -278,6 +278,13 @@ def test_words_with_like_hashes_keep_their_own_counts(spark, monkeypatch, freque
         assert math.isclose(row.log_score, expected[row.doc_id][1], rel_tol=1e-5)
 
 
+def test_known_pairs_in_a_new_order_score_lower(spark):
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.log_score for r in language_model.score(table).collect()}
+    assert scores[0] > scores[4]
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "print(1)"), (3, "d/e.py", "x"),
             (4, "a/b/f.py", "x\nLicensed under the Apache License, Version 2.0.\ny"), (5, None, None),

@@ -381,5 +381,6 @@ def decode_pieces(pieces: Column, model: str | None = None) -> Column:
 
 
 def text_pieces(spark: SparkSession, base: str) -> DataFrame:
-    """Sampled segmentations of every document."""
-    return sample_pieces(spark.read.parquet(f"{base.rstrip('/')}/documents.parquet").select("doc_id", "text"))
+    """Sampled segmentations of every document, each with the SHA-256 digest of the text it decodes to."""
+    found = sample_pieces(spark.read.parquet(f"{base.rstrip('/')}/documents.parquet").select("doc_id", "text"))
+    return found.withColumn("decoded_sha256", F.sha2(decode_pieces(F.col("pieces")), 256))

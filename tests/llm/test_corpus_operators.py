@@ -132,6 +132,14 @@ def test_pieces_round_trip_and_differ(spark):
     assert set(seen) == set(texts) and sum(map(len, seen.values())) == len(found)
 
 
+def test_every_segmentation_is_decoded(spark, tmp_path):
+    rows = documents()
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = {r[0]: hashlib.sha256((r[1] or "").encode()).hexdigest() for r in rows}
+    found = pieces.text_pieces(spark, str(tmp_path)).collect()
+    assert found and all(row.decoded_sha256 == digests[row.doc_id] for row in found)
+
+
 def test_sampled_pieces_follow_their_probabilities():
     import pyarrow as pa
 

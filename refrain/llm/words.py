@@ -100,10 +100,10 @@ def words(block: Block, lower: bool = False, gaps: np.ndarray = _IS_WHITE) -> Wo
     closes[:-1] &= edge[1:-1] | ~solid[1:]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     doc = np.searchsorted(block.offsets, starts, side="right") - 1
-    return Words(_hash(_LOWER[data] if lower else data, starts, ends), starts, ends, doc)
+    return Words(hash_ranges(_LOWER[data] if lower else data, starts, ends), starts, ends, doc)
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of each byte range, from prefix sums over stretches of the data."""
     out = np.empty(len(starts), np.uint64)
     i = 0

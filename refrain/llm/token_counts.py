@@ -24,10 +24,11 @@ from refrain.sources.tables import spread
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how the vocabulary writes a space; in a text it counts as one
-# Most parts whose counts go to every task (24 MB). Rarer ones meet theirs in the join.
-FREQUENT = 1 << 21
+# A part is frequent if at least one in so many of all parts equals it. So no more than so many
+# are, at 12 bytes each, and rare ones have the same share of the work in a corpus of any size.
+FREQUENT = 1 << 23
 # Larger blocks than usual: a part that returns within a block leaves it once.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 
 
 def load_model(path: str) -> sentencepiece.SentencePieceProcessor:
@@ -92,15 +93,9 @@ def part_counts(texts: DataFrame, model: str) -> DataFrame:
 
 
 def frequent_parts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and pieces of the most frequent parts, at most ``FREQUENT``."""
-    level = F.floor(8 * F.log2("total"))
-    least, room = None, FREQUENT
-    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["level"]
-    found = counts.where(level >= F.lit(least)).select("part", F.col("pieces").cast("int")).toArrow()
+    """Sorted hashes of the frequent parts, and their pieces."""
+    size = counts.agg(F.sum("total")).first()[0] or 0
+    found = counts.where(F.col("total") * FREQUENT >= size).select("part", F.col("pieces").cast("int")).toArrow()
     hashes = found["part"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return hashes[order], found["pieces"].to_numpy()[order]

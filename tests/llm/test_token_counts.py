@@ -11,9 +11,9 @@ from refrain.llm import token_counts
 ODD = ["a    b", " a ", "  ", "a▁b ▁", "<s>x</s>", "a\x00b\n\n c", "ab" * 100_000, " " * 5000, "x " * 30_000, "日本語 テキスト"]
 
 
-@pytest.mark.parametrize("frequent", [0, 40, 1 << 21])
+@pytest.mark.parametrize("frequent", [0, 40, 1 << 23])
 def test_counts_equal_the_library(spark, monkeypatch, frequent):
-    monkeypatch.setattr(token_counts, "FREQUENT", frequent)  # fewer known parts send more through the join
+    monkeypatch.setattr(token_counts, "FREQUENT", frequent)  # fewer frequent parts send more through the join
     rows = [*documents(), *((1000 + i, text, None, None, "x", 7, "y") for i, text in enumerate(ODD))]
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL))
     found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(frame(spark, rows)).collect()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,11 @@ def name_fields(path: Column) -> list[Column]:
     stem = F.regexp_replace(F.element_at(F.split(path, "/"), -1), r"(?<=.)[.][^.]*$", "")
     parts = F.split(stem, "_")
     return [F.get(parts, i) for i in range(3)]
+
+
+def path_below(root: str, uri: Column) -> Column:
+    """The path relative to ``root`` of a file's encoded URI; a plus sign stays one."""
+    store = "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?"
+    folder = re.sub("/+", "/", re.sub(store, "", root)).rstrip("/")
+    path = F.url_decode(F.regexp_replace(F.regexp_replace(uri, store, ""), "[+]", "%2B"))
+    return F.substring(path, len(folder) + 2, 1 << 30)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from refrain.functions.paths import clean_name, media_path, name_fields, swap_extension, year_segment
 from refrain.schemas import AUDIO_FEATURES
 from refrain.session import output_dir
+from refrain.sources.files import read_documents
 from refrain.sources.tables import read_input, write_table
 
 FEATURE_COLUMNS = [f.name for f in AUDIO_FEATURES.fields]
@@ -39,8 +40,22 @@ def _number(doc: Column, path: str) -> Column:
     return F.when(numeric, F.try_variant_get(doc, path, "double"))
 
 
+def _without_repeated_keys(body: Column) -> Column:
+    """The fields in use of a document that VARIANT refuses, as for a repeated key: the last value stands."""
+    top = F.from_json(body, "rhythm string, lowlevel string, _bad string", {"columnNameOfCorruptRecord": "_bad"})
+    rhythm = F.from_json(top["rhythm"], "bpm variant, danceability variant")
+    loudness = F.from_json(top["lowlevel"], "average_loudness variant")["average_loudness"]
+    text = F.from_json(top["lowlevel"], "spectral_centroid string")["spectral_centroid"]
+    centroid = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.to_json(F.from_json(text, "mean variant"))))
+    lowlevel = F.struct(loudness.alias("average_loudness"), centroid.alias("spectral_centroid"))
+    parsed = F.to_json(F.struct(rhythm.alias("rhythm"), lowlevel.alias("lowlevel")))
+    return F.when(top.isNotNull() & top["_bad"].isNull(), parsed)
+
+
 def with_document(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_doc", F.try_parse_json(F.col("body")))
+    body = F.col("body")
+    return docs.withColumn("_doc", F.coalesce(
+        F.try_parse_json(body), F.try_parse_json(_without_repeated_keys(body))))
 
 
 def features_of(parsed: DataFrame) -> DataFrame:
@@ -159,6 +174,13 @@ def audio_table(spark: SparkSession, base: str) -> DataFrame:
     return audio_features(docs).select(*FEATURE_COLUMNS)
 
 
+def descriptor_folder_features(spark: SparkSession, root: str, rejects: str) -> DataFrame:
+    """The feature table of all ``.json`` files below ``root``; the new table ``rejects`` lists those that don't parse."""
+    docs = read_documents(spark, root)
+    with_document(docs).where(F.col("_doc").isNull()).select("path").write.parquet(rejects)
+    return audio_features(docs).select(*FEATURE_COLUMNS)
+
+
 def finalist_audio(spark: SparkSession, base: str) -> DataFrame:
     """Audio features attached to every finalist by year, country, song and performer."""
     joined = finalists_with_audio(read_input(spark, base, "entrants"),

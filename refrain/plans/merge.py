@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from refrain.operators.ranking import keep_first
 from refrain.operators.relational import order_columns, quoted
 from refrain.plans.audio import DESCRIPTORS, audio_features, finalists_with_audio
+from refrain.plans.overlay import overlaid_points
 from refrain.plans.roster import roster_rows
-from refrain.plans.scoreboards import overlaid_entrants, parsed_scoreboard_pages, scoreboard_rows
+from refrain.plans.scoreboards import overlaid_entrants, published_rows
 from refrain.plans.songs import songs_with_position
 from refrain.plans.votes import JURY, TELEVOTE, vote_cells_of
 from refrain.schemas import ENTRANTS, ROSTER
@@ -31,9 +32,7 @@ RECONCILED_COLUMNS = [
 
 def overlaid_feed(spark: SparkSession, base: str) -> DataFrame:
     """Finalist feed rows with the published scoreboard totals overlaid."""
-    rows = scoreboard_rows(parsed_scoreboard_pages(read_input(spark, base, "fetched_pages")),
-                           read_input(spark, base, "countries"))
-    return overlaid_entrants(read_input(spark, base, "entrants"), rows)
+    return overlaid_entrants(read_input(spark, base, "entrants"), published_rows(spark, base))
 
 
 FEED_COLUMNS = ["seq", "performer", "running_final", "place_final", "points_final",
@@ -117,32 +116,38 @@ def distinct_names(names: list[str]) -> list[str]:
     return out
 
 
-def wide_votes(cells: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per (contest, recipient) with one column per voter and channel; gaps are 0."""
+def wide_votes(cells: DataFrame, columns: list[str],
+               keys: tuple[str, ...] = ("contest_id", "to_country_id")) -> DataFrame:
+    """One row per recipient with one column per voter and channel; gaps are 0."""
     keyed = cells.withColumn("_cell", F.concat_ws(" ", "voter", "channel"))
-    wide = keyed.groupBy("contest_id", "to_country_id").pivot("_cell", columns).agg(F.first("points"))
+    wide = keyed.groupBy(*keys).pivot("_cell", columns).agg(F.first("points"))
     # Voter names may hold dots or differ only in case: work on plain names, then rename.
     plain = [f"_v{i}" for i in range(len(columns))]
-    wide = wide.toDF("contest_id", "to_country_id", *plain)
+    wide = wide.toDF(*keys, *plain)
     filled = wide.na.fill(0.0, plain) if plain else wide
-    return filled.toDF("contest_id", "to_country_id", *distinct_names(columns))
+    return filled.toDF(*keys, *distinct_names(columns))
 
 
-def voting_table_of(feed: DataFrame, cells: DataFrame, features: DataFrame | None = None) -> DataFrame:
+def voting_table_of(feed: DataFrame, cells: DataFrame, features: DataFrame | None = None,
+                    boards: DataFrame | None = None) -> DataFrame:
     """Finalists with jury and televote columns per voter, optional audio, overlaid totals.
 
+    ``boards`` are published scoreboard rows, whose points replace the feed's jury points.
     Finalists without any vote keep NULL vote columns; audio rows fan out when
     several descriptor documents match one finalist.
     """
     columns = vote_columns(cells)
-    wide = wide_votes(cells, columns).withColumnRenamed("contest_id", "_contest") \
-        .withColumnRenamed("to_country_id", "_to")
+    keys = ["contest_id", "to_country_id"]
+    given = feed.select("seq", *keys).join(cells.select(*keys, "voter", "channel", "points"), keys)
+    if boards is not None:
+        jury = overlaid_points(feed, cells, boards).withColumn("channel", F.lit(JURY))
+        given = given.where(F.col("channel") == TELEVOTE).unionByName(jury.drop("published"))
+    wide = wide_votes(given, columns, ("seq",)).withColumnRenamed("seq", "_seq")
     base = feed
     if features is not None:
         attached = finalists_with_audio(feed, features).select("seq", *DESCRIPTORS)
         base = base.join(attached, "seq", "left")
-    joined = base.join(wide, (F.col("contest_id") == F.col("_contest")) & (F.col("to_country_id") == F.col("_to")),
-                       "left").drop("_contest", "_to")
+    joined = base.join(wide, F.col("seq") == F.col("_seq"), "left").drop("_seq")
     main = [c for c in feed.columns if c not in ("lyrics", "youtube_url")]
     return order_columns(joined, main, optional=DESCRIPTORS, tail=["lyrics", "youtube_url"])
 
@@ -184,17 +189,19 @@ def voting_table(spark: SparkSession, base: str) -> DataFrame:
     # The cells feed both the voter list and the pivot: checkpoint them once
     # instead of deduplicating the vote feed twice.
     cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants")).checkpoint()
+    boards = published_rows(spark, base).checkpoint()
     features = audio_features(read_input(spark, base, "descriptor_files"))
-    return voting_table_of(overlaid_feed(spark, base), cells, features)
+    return voting_table_of(overlaid_entrants(read_input(spark, base, "entrants"), boards), cells, features, boards)
 
 
 def merged_table(spark: SparkSession, base: str) -> DataFrame:
     """The final data set: reconciled songs, per-voter points and the roster category."""
-    feed = overlaid_feed(spark, base).checkpoint()
+    boards = published_rows(spark, base).checkpoint()
+    feed = overlaid_entrants(read_input(spark, base, "entrants"), boards).checkpoint()
     songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
     cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants")).checkpoint()
     features = audio_features(read_input(spark, base, "descriptor_files"))
-    voting = voting_table_of(feed, cells, features)
+    voting = voting_table_of(feed, cells, features, boards)
     return merged_table_of(song_reconciliation_of(songs, feed), voting,
                            roster_rows(read_input(spark, base, "fetched_pages")))
 

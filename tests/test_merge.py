@@ -1,10 +1,11 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import model
 from inputs import data_dir
-from refrain.plans import export, merge, scoreboards
+from refrain.plans import export, merge, overlay, scoreboards, votes
 from refrain.plans.roster import roster_rows
 from refrain.sources.tables import read_input
 
@@ -124,3 +125,50 @@ def test_merged_table_has_voting_columns_and_no_repeats(spark):
     voting = merge.voting_table(spark, base)
     assert {c.lower() for c in voting.columns} <= {c.lower() for c in merged.columns}
     assert merged.count() == merge.artist_enrichment(spark, base).count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_published_points_replace_the_feeds(spark, scale):
+    base = data_dir(scale)
+    jury = {}
+    for c in votes.vote_cells(spark, base).where("channel = 'Jury'").collect():
+        jury.setdefault((c.contest_id, c.to_country_id), {})[c.voter] = c.points
+    voters = {voter for cells in jury.values() for voter in cells}
+    board = defaultdict(dict)
+    for r in sorted(scoreboards.scoreboards(spark, base).collect(), key=lambda r: r.row_no):
+        if r.voter in board[r.contest_id, r.country].get(r.row_no, {}):
+            continue
+        board[r.contest_id, r.country].setdefault(r.row_no, {})[r.voter] = r.points
+    want = {}
+    for e in overlaid_feed_rows(spark, base):
+        for voter, points in jury.get((e["contest_id"], e["to_country_id"]), {}).items():
+            want[e["seq"], voter] = (points, False)
+        if e["overlaid"]:
+            rows = board[e["contest_id"], e["to_country"]]
+            want |= {(e["seq"], voter): (points, True) for voter, points in rows[max(rows)].items() if voter in voters}
+    found = overlay.voter_points_overlay(spark, base).collect()
+    assert {(r.seq, r.voter): (r.points, r.published) for r in found} == want
+    assert len(found) == len(want) and any(r.published for r in found)
+    table = {r.seq: r for r in merge.voting_table(spark, base).collect()}
+    columns = {c.lower() for c in merge.voting_table(spark, base).columns}
+    assert all(table[seq][f"{voter} Jury"] == points for (seq, voter), (points, _) in want.items()
+               if f"{voter} (2) jury".lower() not in columns)
+
+
+def test_overlay_replaces_adds_and_keeps(spark):
+    # Made-up points: A's figure is replaced, B's is added, C is not on the scoreboard, D never votes as a jury.
+    finalists = spark.createDataFrame([(1, 7, 1990, "x", "Xland"), (2, 7, 2020, "x", "Xland"), (3, 7, 1990, "y", "Yland")],
+                                      "seq long, contest_id long, year int, to_country_id string, to_country string")
+    cells = spark.createDataFrame([(7, "x", "A", "Jury", 5.0), (7, "x", "C", "Jury", 2.5), (8, "x", "B", "Jury", 1.0),
+                                   (7, "x", "D", "Televote", 3.0)],
+                                  "contest_id long, to_country_id string, voter string, channel string, points double")
+    rows = spark.createDataFrame([(9, 7, "Xland", n, 20, voter, points) for n, voter, points in
+                                  [(1, "A", 12), (1, "B", 11), (2, "A", 8), (2, "B", 0), (2, "D", 7)]],
+                                 "page_id long, contest_id long, country string, row_no int, total_points int, voter string, points int")
+    once = overlay.overlaid_points(finalists, cells, rows)
+    assert {(r.seq, r.voter, r.points, r.published) for r in once.collect()} == {
+        (1, "A", 8.0, True), (1, "B", 0.0, True), (1, "C", 2.5, False), (2, "A", 5.0, False), (2, "C", 2.5, False)}
+    first = once.where("seq = 1").withColumn("channel", F.lit("Jury"))
+    others = cells.where("contest_id = 8").unionByName(first.select(cells.columns))
+    again = overlay.overlaid_points(finalists.where("seq = 1"), others, rows)
+    assert {(r.voter, r.points) for r in again.collect()} == {("A", 8.0), ("B", 0.0), ("C", 2.5)}

@@ -7,14 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from refrain.plans import (
+    artists,
     audio,
     biographies,
     contests,
     entrants,
     export,
+    forecast,
+    hosts,
     keywords,
     languages,
     merge,
+    overlay,
+    results,
     roster,
     scoreboards,
     song_stats,
@@ -25,7 +30,7 @@ from refrain.plans import (
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [songs, keywords, song_stats, languages, contests, entrants, votes, scoreboards,
-            roster, audio, biographies, export, merge]
+            roster, audio, biographies, export, merge, hosts, overlay, results, artists, forecast]
 
 _HELPERS = {"load_songs", "published_rows", "overlaid_feed"}
 

@@ -5,6 +5,8 @@ All extraction is JVM regular expressions and date parsing on each row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,11 @@ def act_label(content: Column, words: list[str] = GROUP_WORDS) -> Column:
     return F.when(hit, F.lit("group")).otherwise(F.lit("solo"))
 
 
-def biography_facts_of(bios: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def biography_facts_of(bios: DataFrame, as_of_year: int = AS_OF_YEAR, keep: Sequence[str] = ()) -> DataFrame:
+    """Facts of every biography, after its own columns named in ``keep``."""
     summary, content = F.col("summary"), F.col("content")
     return bios.select(
+        *keep,
         "person_id",
         first_match(summary, BORN).alias("birth_date"),
         years_active(summary, content, as_of_year).alias("years_active"),

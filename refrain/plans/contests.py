@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from refrain.functions.lyrics import lyric_in
 from refrain.functions.text import content_words
-from refrain.operators.nested import FINAL_CONTAINS, final_round, index_contestants, round_matches
-from refrain.plans.keywords import EXCLUDED_YEAR, count_words, rank_top
+from refrain.operators.nested import (
+    FINAL_CONTAINS,
+    entries,
+    final_round,
+    index_contestants,
+    round_matches,
+    with_final_results,
+)
+from refrain.plans.keywords import EXCLUDED_YEAR, count_words, podium_places, rank_top
 from refrain.session import output_dir
 from refrain.sources.files import write_frequencies
-from refrain.sources.tables import read_input, write_table
+from refrain.sources.tables import read_input, spread, write_table
 
 BOTTOM = "bottom"
 NON_FINALIST = "non_finalist"
@@ -100,6 +107,26 @@ def losing_words_of(contests: DataFrame, n: int = 100) -> DataFrame:
     return rank_top(count_words(items), n)
 
 
+def word_shares_of(contests: DataFrame) -> DataFrame:
+    """How many podium and how many losing songs use each word of their full English lyrics.
+
+    An entry counts once in each group that it belongs to, and a word once per entry, so
+    repeated choruses don't matter. Both groups are counted in one pass over the words.
+    """
+    text = lyric_in(F.col("c.lyrics"), "English")["content"]
+    podium = with_final_results(entries(contests)).where(
+        podium_places() & (F.col("year") != EXCLUDED_YEAR)).select(text.alias("text"), F.lit(1).alias("podium"))
+    losing = losing_slots(contests).dropDuplicates(["contest_id", "entry_id"]).select(text.alias("text"), F.lit(0).alias("podium"))
+    used = podium.unionByName(losing).where("text IS NOT NULL").select(
+        "podium", F.array_distinct(content_words(F.col("text"))).alias("words"))
+    size = used.agg(F.sum("podium").alias("podium"), F.sum(1 - F.col("podium")).alias("losing")).first()
+    counts = used.select("podium", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("podium").alias("podium_songs"), F.sum(1 - F.col("podium")).alias("losing_songs"))
+    shares = counts.withColumns({f"{group}_share": F.col(f"{group}_songs") / F.lit(float(size[group] or 1))
+                                 for group in ("podium", "losing")})
+    return shares.withColumn("difference", F.col("podium_share") - F.col("losing_share"))
+
+
 def qualification_of(contests: DataFrame) -> DataFrame:
     """Per upper-cased country: semi-final entries, how many reached the final, the rate."""
     final = final_round(F.col("rounds"))
@@ -113,14 +140,14 @@ def qualification_of(contests: DataFrame) -> DataFrame:
     staged = index_contestants(contests.where(final.isNotNull())).withColumn(
         "_finalists", F.map_from_arrays(final_ids, F.array_repeat(F.lit(True), F.size(final_ids))))
     # Both lookups are maps built once per contest and read by the generator.
-    entries = F.transform(
+    qualified = F.transform(
         semi_ids,
         lambda x: F.struct(
             F.upper(F.try_element_at(F.col("_by_id"), x)["country"]).alias("country"),
             F.coalesce(F.try_element_at(F.col("_finalists"), x), F.lit(False)).alias("qualified"),
         ),
     )
-    rows = staged.select(F.inline(entries)).where(F.col("country").isNotNull())
+    rows = staged.select(F.inline(qualified)).where(F.col("country").isNotNull())
     return rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("semi_entries"),
         F.count_if(F.col("qualified")).alias("qualified"),
@@ -197,6 +224,11 @@ def losing_words(spark: SparkSession, base: str) -> DataFrame:
     return ranked
 
 
+def podium_vs_losing_words(spark: SparkSession, base: str) -> DataFrame:
+    """Which words set podium songs apart from losing ones."""
+    return word_shares_of(spread(read_input(spark, base, "contests")))
+
+
 def qualification_rate(spark: SparkSession, base: str) -> DataFrame:
     """How often each country's semi-final entries reached the final."""
     return qualification_of(read_input(spark, base, "contests"))

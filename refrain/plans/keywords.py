@@ -60,10 +60,14 @@ def low_rank_cohort(min_place: int = 22) -> Column:
     return F.col("place").isNull() | (F.col("place") >= min_place)
 
 
-def podium_cohort(best: int = 1, worst: int = 3) -> Column:
+def podium_places(best: int = 1, worst: int = 3) -> Column:
+    return F.col("place").between(best, worst)
+
+
+def podium_cohort() -> Column:
     english = F.col("lyrics_english")
     return (
-        F.col("place").between(best, worst)
+        podium_places()
         & english.isNotNull() & (english != "") & (english != NO_ENGLISH)
     )
 

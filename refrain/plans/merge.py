@@ -8,6 +8,8 @@ an explicit, bounded list of voter names; everything before it is long form.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,11 @@ def _match(left: DataFrame, right: DataFrame):
             & left["song"].eqNullSafe(right["r_song"]))
 
 
-def song_reconciliation_of(songs: DataFrame, finalists: DataFrame) -> DataFrame:
-    """Every kept song row with its matched feed finalist's columns (NULL when none)."""
+def song_reconciliation_of(songs: DataFrame, finalists: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Every kept song row with its matched feed finalist's columns (NULL when none).
+
+    ``extra`` names further song columns to keep.
+    """
     left, right = reconcile(songs, finalists)
     joined = left.join(right, _match(left, right), "left")
     return joined.select(
@@ -69,7 +74,7 @@ def song_reconciliation_of(songs: DataFrame, finalists: DataFrame) -> DataFrame:
         F.col("running_final").alias("running_order_drop"),
         F.col("place_final").alias("place_drop"),
         F.col("points_final").alias("points_drop"),
-        "points_jury_final", "points_tele_final", "place_sf", "points_sf",
+        "points_jury_final", "points_tele_final", "place_sf", "points_sf", *extra,
     )
 
 

@@ -25,7 +25,7 @@ from refrain.operators.lookup import decode
 from refrain.plans.audio import FEATURE_COLUMNS, features_of, with_document
 from refrain.plans.scoreboards import PARSED_SCHEMA, parse_scoreboard_batches
 from refrain.schemas import AUDIO_FEATURES, SCOREBOARD
-from refrain.streaming.versioned import SnapshotTable
+from refrain.streaming.versioned import KeyedTable
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -139,6 +139,10 @@ def merge_totals(previous: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def _totals(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/totals", TALLY_SCHEMA, ["contest_id"])
+
+
 def start_vote_tally(votes: DataFrame, state_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Keep running totals per (contest, lower-cased round, recipient) as votes arrive.
 
@@ -150,8 +154,9 @@ def start_vote_tally(votes: DataFrame, state_dir: str, checkpoint_dir: str) -> S
     row-group statistics turn into skipped reads of older history.
     """
     spark = votes.sparkSession
-    records_dir, totals_dir = f"{state_dir}/records", f"{state_dir}/totals"
+    records_dir = f"{state_dir}/records"
     record_schema = spark.createDataFrame([], RECORD_SCHEMA).schema
+    table = _totals(spark, state_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         years = [r[0] for r in batch.select("year").distinct().collect()]
@@ -160,8 +165,7 @@ def start_vote_tally(votes: DataFrame, state_dir: str, checkpoint_dir: str) -> S
         fresh = fresh.persist()
         _write_batch(fresh.select("contest_id", "year", "vote_id").sortWithinPartitions("year", "contest_id"),
                      records_dir, batch_id)
-        table = SnapshotTable(spark, totals_dir, TALLY_SCHEMA)
-        table.merge(batch_id + 1, lambda prev: merge_totals(prev, delta))
+        table.merge(batch_id, delta, merge_totals)
         fresh.unpersist()
 
     return (votes.writeStream.foreachBatch(process)
@@ -170,7 +174,7 @@ def start_vote_tally(votes: DataFrame, state_dir: str, checkpoint_dir: str) -> S
 
 
 def tally_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return SnapshotTable(spark, f"{state_dir}/totals", TALLY_SCHEMA).read()
+    return _totals(spark, state_dir).read()
 
 
 # Scoreboard fetches ----------------------------------------------------------
@@ -214,6 +218,10 @@ def replace_by_url(previous: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep.dropDuplicates(["url", "page_id", "row_no", "code"])
 
 
+def _stored_scoreboards(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/table", STORED_ROWS, ["url"])
+
+
 def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Maintain the scoreboard table from arriving page fetches.
 
@@ -222,7 +230,7 @@ def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir:
     the table as it is.
     """
     spark = fetches.sparkSession
-    table_dir, rejects_dir = f"{state_dir}/table", f"{state_dir}/rejects"
+    table, rejects_dir = _stored_scoreboards(spark, state_dir), f"{state_dir}/rejects"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(F.col("kind") == "scoreboard").select(
@@ -230,9 +238,7 @@ def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir:
         parsed = pages.mapInArrow(parse_scoreboard_batches, PARSED_SCHEMA).persist()
         _write_batch(parsed.where(F.col("reason").isNotNull())
                      .select("url", "page_id", "fetched_at", "reason"), rejects_dir, batch_id)
-        incoming = _batch_rows(parsed)
-        SnapshotTable(spark, table_dir, STORED_ROWS).merge(
-            batch_id + 1, lambda prev: replace_by_url(prev, incoming))
+        table.merge(batch_id, _batch_rows(parsed), replace_by_url)
         parsed.unpersist()
 
     return (fetches.writeStream.foreachBatch(process)
@@ -241,8 +247,53 @@ def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir:
 
 
 def scoreboard_table(spark: SparkSession, state_dir: str, countries: DataFrame) -> DataFrame:
-    stored = SnapshotTable(spark, f"{state_dir}/table", STORED_ROWS).read().where(F.col("code").isNotNull())
+    stored = _stored_scoreboards(spark, state_dir).read().where(F.col("code").isNotNull())
     named = decode(stored, "code", countries, out="voter", missing=None)
     return named.select(*[f.name for f in SCOREBOARD.fields])
 
 
+# Media inventory -------------------------------------------------------------
+
+INVENTORY = StructType.fromJson({"type": "struct", "fields": [
+    {"name": n, "type": t, "nullable": True, "metadata": {}}
+    for n, t in [("stem", "string"), ("audio_rows", "long"), ("descriptor_rows", "long"),
+                 ("audio_at", "timestamp_ntz"), ("descriptor_at", "timestamp_ntz")]]})
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("stem").agg(
+        F.sum("audio_rows").alias("audio_rows"), F.sum("descriptor_rows").alias("descriptor_rows"),
+        F.max("audio_at").alias("audio_at"), F.max("descriptor_at").alias("descriptor_at"))
+
+
+def file_counts(files: DataFrame, ending: str, kind: str) -> DataFrame:
+    """Each file with this ending as an inventory row of its own, under its path without the ending."""
+    here = {f"{kind}_rows": F.lit(1).cast("long"), f"{kind}_at": F.col("modified_at")}
+    missing = {"long": F.lit(0).cast("long"), "timestamp_ntz": F.lit(None).cast("timestamp_ntz")}
+    values = [here.get(f.name, missing.get(f.dataType.typeName(), missing["long"])).alias(f.name) for f in INVENTORY.fields[1:]]
+    stem = F.left("path", F.char_length("path") - len(ending)).alias("stem")
+    return files.where(F.col("path").endswith(ending)).select(stem, *values)
+
+
+def _inventory(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/inventory", INVENTORY, ["stem"])
+
+
+def start_media_inventory(media: DataFrame, descriptors: DataFrame, state_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep count of audio files and their descriptors as lists of both ``(path, modified_at)`` arrive.
+
+    The checkpoint records which lists were taken in, and each batch is added to the stored
+    inventory once. Sums and latest times don't depend on the order of arrival.
+    """
+    table = _inventory(media.sparkSession, state_dir)
+    files = file_counts(media, ".mp3", "audio").unionByName(file_counts(descriptors, ".json", "descriptor"))
+    return (files.writeStream
+            .foreachBatch(lambda batch, batch_id: table.merge(
+                batch_id, _summed(batch), lambda rows, new: _summed(rows.unionByName(new))) and None)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+def inventory_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The inventory so far; ``pending`` files still need a descriptor."""
+    status = (F.when(F.col("descriptor_rows") == 0, "pending").when(F.col("audio_rows") == 0, "no_audio").otherwise("done"))
+    return _inventory(spark, state_dir).read().withColumn("status", status)

@@ -1,14 +1,13 @@
 """Keyed tables maintained by merging increments, safe to stop and restart.
 
-A ``SnapshotTable`` is a folder of committed versions, ``v=<n>``, each a
-complete Parquet snapshot written by one Spark job. A version counts only
-once its ``_SUCCESS`` marker exists, which the file committer writes after all
-tasks have committed, so a crash mid-write leaves no visible partial version.
-
-Merging increment ``n`` reads the newest committed version below ``n``, so
-replaying an increment after a failure recomputes exactly the same snapshot,
-and an increment that was already committed is skipped. That makes every
-merge idempotent: a restarted job neither loses nor repeats an increment.
+A ``KeyedTable`` is dealt into buckets by a hash of its key. Merging increment ``n`` rewrites
+only the buckets that the increment touches, as ``v=<n>/_bucket=<b>``, so what it writes
+follows the increment and not the table. The table is the newest committed version of each
+bucket. A version counts only once its ``_SUCCESS`` marker exists, which Spark writes after
+all tasks have committed, so a crash leaves no visible part of a version.
+
+An increment that was committed is skipped, and an interrupted one is merged again into the
+versions before it. So a restarted job neither loses nor repeats an increment.
 """
 
 from __future__ import annotations
@@ -16,72 +15,79 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BUCKETS = 16
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
+class KeyedTable:
+    """A table whose rows with equal ``keys`` share a bucket.
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
-    fs, jpath, jvm = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    versions = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+    More buckets make small increments cheaper, and every bucket costs at least one file. The
+    number belongs to the table and must not change.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], buckets: int = BUCKETS):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        self._own: set[str] = set()
+        self._replaced: list[str] = []
 
-class SnapshotTable:
-    """A keyed table whose increments are merged into new committed versions."""
+    def _path(self, version: int, bucket: int | None = None) -> str:
+        return f"{self.root}/v={version:012d}" + (f"/_bucket={bucket}" if bucket is not None else "")
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 partition_by: Sequence[str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.partition_by = list(partition_by or [])
+    def _files(self):
+        """The file system, and a function from text to its paths."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def _listed(self, folder: str, prefix: str) -> list[int]:
+        files, path = self._files()
+        if not files.exists(path(folder)):
+            return []
+        names = (status.getPath().getName() for status in files.listStatus(path(folder)))
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def versions(self) -> list[int]:
-        return list_versions(self.spark, self.root)
+        """Committed versions, ascending."""
+        files, path = self._files()
+        return [v for v in self._listed(self.root, "v=") if files.exists(path(f"{self._path(v)}/_SUCCESS"))]
 
-    def latest(self, below: int | None = None) -> int | None:
-        found = [v for v in self.versions() if below is None or v < below]
-        return found[-1] if found else None
+    def _newest(self, below: int | None = None) -> dict[int, str]:
+        """The folder of each bucket's newest version."""
+        return {bucket: self._path(version, bucket) for version in self.versions() if below is None or version < below
+                for bucket in self._listed(self._path(version), "_bucket=")}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The snapshot at ``version`` (default: newest); empty before any merge."""
-        version = self.latest() if version is None else version
-        if version is None:
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self._path(version))
-        return df.select(*[f.name for f in self.schema.fields])
+        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.fieldNames())
 
-    def merge(self, increment_id: int, combine: Callable[[DataFrame], DataFrame],
-              *, after: Callable[[], None] | None = None) -> bool:
-        """Commit version ``increment_id`` = ``combine(previous snapshot)``.
+    def read(self) -> DataFrame:
+        """The whole table; empty before any merge."""
+        return self._rows(list(self._newest().values()))
 
-        Returns False (and does nothing) when that version is already
-        committed. ``combine`` must be deterministic for the replay guarantee.
+    def merge(self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Commit ``version``: ``combine(old rows, changes)`` for the buckets that ``changes`` has keys of.
+
+        Returns False and does nothing if the version is committed already. ``combine`` keeps
+        every key, and gives the same rows when it is called again.
         """
-        if increment_id in self.versions():
+        if version in self.versions():
             return False
-        previous = self.read(self.latest(below=increment_id))
-        result = combine(previous).select(*[f.name for f in self.schema.fields])
-        writer = result.write.mode("overwrite").option("compression", "zstd")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._path(increment_id))
-        if after is not None:
-            after()
+        touched = {row[0] for row in changes.select(self.bucket).distinct().collect()}
+        before = {bucket: folder for bucket, folder in self._newest(below=version).items() if bucket in touched}
+        rows = combine(self._rows(list(before.values())), changes).select(*self.schema.fieldNames())
+        (rows.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket").write.mode("overwrite")
+         .option("compression", "zstd").partitionBy("_bucket").parquet(self._path(version)))
+        self._expire(list(before.values()))
+        self._own |= {self._path(version, bucket) for bucket in touched}
         return True
+
+    def _expire(self, replaced: list[str]) -> None:
+        """Delete what the merge before this one replaced, if this object wrote it; readers may still use the rest."""
+        files, path = self._files()
+        for folder in self._replaced:
+            files.delete(path(folder), True)
+        self._replaced = [folder for folder in replaced if folder in self._own]

@@ -155,3 +155,12 @@ def test_quarantine_holds_each_invalid_vote_once(spark, tmp_path):
     assert [r.vote_id for r in accepted.collect()] == [1]
     refused = spark.read.parquet(str(tmp_path / "quarantine")).select("vote_id", "reason").collect()
     assert sorted(map(tuple, refused)) == [(2, "missing_recipient"), (3, "negative_jury_points")]
+
+
+def test_upsert_takes_in_lines_below_the_last_one(spark, tmp_path):
+    feed = read_input(spark, data_dir("odd"), "entrants")
+    target = str(tmp_path / "entrants")
+    entrants.upsert_increments(spark, feed.where("seq % 3 <> 0"), target)
+    grown = entrants.upsert_increments(spark, feed, target)
+    wanted = entrants.current_entrants(feed)
+    assert grown.count() == wanted.count() and grown.exceptAll(wanted.select(grown.columns)).isEmpty()

@@ -27,17 +27,26 @@ def passing(flags: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def shared_filter(texts: DataFrame, hashed: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The filter over column ``text``; ``hashed`` gives a block's hashes and their text indexes."""
+    """The filter over column ``text``; ``hashed`` gives a block's hashes and their text indexes, in the order of texts.
+
+    Whole hashes are counted, not slots, so only hashes that texts do share fill the filter.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 hashes, doc = hashed(block)
-                once = np.unique(slots(hashes) * len(block) + doc)  # a slot counts once per text
-                slot, n = np.unique(once // len(block), return_counts=True)
+                once = np.append(True, (np.diff(hashes) != 0) | (np.diff(doc) != 0))[:len(hashes)]
+                hashes, doc = hashes[once], doc[once]
+                order = np.argsort(hashes, kind="stable")
+                hashes, doc = hashes[order], doc[order]
+                first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+                last = np.append(first[1:], len(hashes)) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(slot.astype(np.int32)), pa.array(np.minimum(n, 2).astype(np.int32))], ["slot", "n"])
+                    [pa.array(hashes[first].view(np.int64)), pa.array(np.where(doc[first] != doc[last], 2, 1).astype(np.int32))],
+                    ["hash", "n"])
 
-    return flagged(texts.mapInArrow(run, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1"))
+    shared = texts.mapInArrow(run, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
+    return flagged(shared.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("slot")))
 
 
 def flagged(rows: DataFrame) -> np.ndarray:

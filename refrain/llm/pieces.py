@@ -8,8 +8,9 @@ and differ at the next edge. The exact log-mass of such a set is known from a ba
 pass over the lattice, so its best perturbed value can be drawn before it is opened.
 The set with the largest value is opened next; its best path is an ordinary sample.
 
-No piece crosses the start of a word, so the lattice of a text is a chain of small ones,
-and equal words of a block of texts are worked out once. Noise comes from a hash of the
+Pieces with a space have it at their start or consist of spaces, so none reaches over the
+start of a run of spaces. The lattice of a text is a chain of small ones, and equal parts
+of a block of texts are worked out once. Noise comes from a hash of the
 row's key and the place in the text: a row gives the same samples on every run.
 """
 
@@ -52,6 +53,13 @@ class Vocabulary:
     byte_weight: float
     content: list[bytes]
 
+    def decoded(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts that rows of piece ids stand for, without the space that opens each."""
+        lengths = np.array(list(map(len, self.content)))
+        spelled = b"".join(map(self.content.__getitem__, ids.tolist()))
+        ends = np.concatenate([[0], np.cumsum(lengths[ids])])[offsets].tolist()
+        return pa.array([spelled[a + 1:b] for a, b in zip(ends, ends[1:])], pa.binary()).cast(pa.string())
+
 
 def _prefix(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums of a polynomial hash of code points, and the factors that shift a part to the start."""
@@ -252,7 +260,8 @@ def sample_block(block: Block, keys: np.ndarray, vocabulary: Vocabulary, samples
     points = np.insert(points, letters[full], 0x20)  # every text begins with a space
     origin = letters[full] + np.arange(len(full))
     ends = np.append(origin[1:], len(points))
-    opens = (points == 0x20) | (points == 0x0A)
+    space = points == 0x20
+    opens = (space & ~np.append(False, space[:-1])) | (points == 0x0A)
     opens[origin] = True
     points[points == 0x20] = SPACE
     total, inverse = _prefix(points)
@@ -341,9 +350,11 @@ def model_path(folder: str | None = None) -> str:
 
 
 def sample_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None,
-                  samples: int = SAMPLES) -> DataFrame:
+                  samples: int = SAMPLES, decoded: bool = False) -> DataFrame:
     """``key, sample, pieces, log_prob, log_inclusion``: distinct segmentations of every whole text.
 
+    With ``decoded``, a last column holds the text that each one decodes to.
+
     ``log_prob`` is the segmentation's own log-probability, ``log_inclusion`` the log of
     its chance to be among the samples, given the best one left out (0 if none is left).
     Texts with fewer segmentations return all they have. NULL and empty texts have one
@@ -358,16 +369,18 @@ def sample_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", mode
             for block in blocks(batch.column("text"), BLOCK):
                 ids = batch.column("key").slice(block.first, len(block))
                 for s in sample_block(block, seeds[block.first:block.first + len(block)], vocabulary, samples):
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(s.texts)), pa.array(np.full(len(s.texts), s.rank, np.int32)),
-                         pa.ListArray.from_arrays(pa.array(s.offsets.astype(np.int32)), pa.array(s.ids)),
-                         pa.array(s.log_prob), pa.array(s.log_inclusion)],
-                        ["key", "sample", "pieces", "log_prob", "log_inclusion"])
+                    columns = {
+                        "key": ids.take(pa.array(s.texts)), "sample": pa.array(np.full(len(s.texts), s.rank, np.int32)),
+                        "pieces": pa.ListArray.from_arrays(pa.array(s.offsets.astype(np.int32)), pa.array(s.ids)),
+                        "log_prob": pa.array(s.log_prob), "log_inclusion": pa.array(s.log_inclusion)}
+                    if decoded:
+                        columns["decoded"] = vocabulary.decoded(s.ids, s.offsets)
+                    yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.xxhash64(key).alias("seed"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double"
-                           ).withColumnRenamed("key", key)
+    schema = f"key {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double"
+    return rows.mapInArrow(run, schema + ", decoded string" * decoded).withColumnRenamed("key", key)
 
 
 def decode_pieces(pieces: Column, model: str | None = None) -> Column:
@@ -382,5 +395,6 @@ def decode_pieces(pieces: Column, model: str | None = None) -> Column:
 
 def text_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Sampled segmentations of every document, each with the SHA-256 digest of the text it decodes to."""
-    found = sample_pieces(spark.read.parquet(f"{base.rstrip('/')}/documents.parquet").select("doc_id", "text"))
-    return found.withColumn("decoded_sha256", F.sha2(decode_pieces(F.col("pieces")), 256))
+    docs = spark.read.parquet(f"{base.rstrip('/')}/documents.parquet").select("doc_id", "text")
+    return sample_pieces(docs, decoded=True).select(
+        "doc_id", "sample", "pieces", "log_prob", "log_inclusion", F.sha2("decoded", 256).alias("decoded_sha256"))

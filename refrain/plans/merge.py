@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.operators.ranking import keep_first
@@ -93,6 +93,37 @@ def merge_audit_of(songs: DataFrame, finalists: DataFrame) -> DataFrame:
                          "right_only")
 
 
+def plain_text(text: Column) -> Column:
+    """Lower case without outer spaces; NULL counts as empty."""
+    return F.coalesce(F.lower(F.trim(text)), F.lit(""))
+
+
+def lost_finalists_of(songs: DataFrame, finalists: DataFrame) -> DataFrame:
+    """Feed finalists that match no song, each with the song of its contest that reads most like it.
+
+    ``distance`` counts the characters to change in song and artist together; the lowest
+    entry id wins a tie. The flags tell which key kept the two apart. Songs are gathered per
+    contest, so each finalist is compared within one row and only its best song stays.
+    """
+    left, right = reconcile(songs, finalists)
+    own = F.struct("entry_id", "country", "song", plain_text(F.col("song")).alias("title"),
+                   plain_text(F.col("artist")).alias("artist"))
+    known = left.groupBy(F.col("contest_id").alias("contest")).agg(F.collect_list(own).alias("songs"))
+    lost = right.join(left, _match(left, right), "left_anti").select(
+        "seq", F.col("r_contest").alias("contest_id"), F.col("r_country").alias("to_country"), F.col("r_song").alias("song"),
+        "performer", plain_text(F.col("r_song")).alias("title"), plain_text(F.col("performer")).alias("artist"))
+    distance = lambda s: F.levenshtein(F.col("title"), s["title"]) + F.levenshtein(F.col("artist"), s["artist"])
+    best = F.array_min(F.transform("songs", lambda s: F.struct(
+        distance(s).alias("distance"), s["entry_id"].alias("entry_id"), s["country"].alias("country"), s["song"].alias("song"))))
+    found = lost.join(known, F.col("contest_id") == F.col("contest"), "left").withColumn("best", best)
+
+    def differs(own: str, other: str) -> Column:
+        return F.when(F.col("best").isNotNull(), ~F.col(own).eqNullSafe(F.col(f"best.{other}")))
+
+    return found.select("seq", "contest_id", "to_country", "song", "performer", "best.entry_id", "best.distance",
+                        differs("to_country", "country").alias("country_differs"), differs("song", "song").alias("song_differs"))
+
+
 def enrich(reconciled: DataFrame, roster: DataFrame, attribute: str = "category") -> DataFrame:
     """Attach one roster attribute by artist, country and year; NULL where the roster is silent."""
     attrs = roster.select(F.col("artist").alias("_artist"), F.col("country").alias("_country"),
@@ -183,6 +214,12 @@ def merge_audit(spark: SparkSession, base: str) -> DataFrame:
     return merge_audit_of(songs, overlaid_feed(spark, base))
 
 
+def lost_finalists(spark: SparkSession, base: str) -> DataFrame:
+    """Feed finalists that the song reconciliation loses, with the song they most likely belong to."""
+    songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
+    return lost_finalists_of(songs, read_input(spark, base, "entrants").where("place_final IS NOT NULL"))
+
+
 def artist_enrichment(spark: SparkSession, base: str) -> DataFrame:
     """Reconciled songs with the roster category by artist, country and year."""
     enriched = enrich(song_reconciliation(spark, base), roster_rows(read_input(spark, base, "fetched_pages")))

@@ -29,7 +29,6 @@ LABELLED = 20_000
 # that chance is ruled out (likelihood-ratio statistic; among a million words, chance seldom gives 30).
 PRECISION = 0.5
 EVIDENCE = 30
-TELLING = 2_000
 # Clean tokens kept on both sides of a telling word in a training window.
 CONTEXT = 4
 # Windows fitted at once; this bounds memory, not their number.
@@ -175,12 +174,14 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _windows(block: Block, labels: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token windows around every telling word with their labels."""
+    """Token windows around every telling word with their labels; places beyond the text count as plain words."""
     found = words(block, lower=True, gaps=NO_LETTER)
     at, numbers = _hits(found, telling)
     number = np.full(len(found.doc) + 2 * CONTEXT, -1)
     number[at + CONTEXT] = numbers
-    chains = number[at[:, None] + np.arange(2 * CONTEXT + 1)]
+    doc = np.pad(found.doc, CONTEXT, constant_values=-1)
+    near = at[:, None] + np.arange(2 * CONTEXT + 1)
+    chains = np.where(doc[near] == found.doc[at][:, None], number[near], -1)
     return chains, (chains >= 0) & (labels[found.doc[at]] == 1)[:, None]
 
 
@@ -201,7 +202,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
                     + F.col("clean") * F.log((F.col("clean") + 1e-9) / n / (1 - rate)))
     telling = (_word_counts(texts).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                .where((F.col("toxic") / n >= PRECISION) & (evidence >= EVIDENCE))
-               .orderBy(F.desc("toxic"), "word").limit(TELLING).toPandas()["word"])
+               .select("word").toPandas()["word"])
     telling = np.sort(telling.to_numpy(np.int64).view(np.uint64))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

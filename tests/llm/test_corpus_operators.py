@@ -235,6 +235,31 @@ def test_every_telling_word_is_learned(spark, monkeypatch):
     assert all(weights[h] != 0 for h in found.hashes.tolist())
 
 
+def test_windows_end_with_their_text():
+    # Made-up insults stand for toxic words.
+    import pyarrow as pa
+    block = next(toxicity.blocks(pa.array(["a fopdoodle", "gobermouch b"])))
+    telling = np.sort(toxicity.words(next(toxicity.blocks(pa.array(["fopdoodle gobermouch"])))).hashes)
+    chains, marks = toxicity._windows(block, np.array([0, 1]), telling)
+    assert (chains >= 0).sum(axis=1).tolist() == [1, 1] and marks.sum(axis=1).tolist() == [0, 1]
+
+
+def test_marginals_equal_enumeration():
+    rng = np.random.default_rng(2)
+    weights, follow, plain = rng.normal(size=3), rng.normal(size=(2, 2)), -0.7
+    tagger = toxicity.Tagger(np.arange(3, dtype=np.uint64), weights, plain, follow)
+    places, numbers, length = np.array([0, 3, 4, 8]), np.array([2, 0, 1, 2]), 10
+    emit = np.full(length, plain)
+    emit[places] = weights[numbers]
+    total, toxic = 0.0, np.zeros(length)
+    for states in np.ndindex(*[2] * length):
+        chance = math.exp(sum(emit[t] * s for t, s in enumerate(states)) + sum(follow[a, b] for a, b in zip(states, states[1:])))
+        total, toxic = total + chance, toxic + chance * np.array(states)
+    assert np.allclose(toxicity.chances(tagger, places, numbers, length, tagger.powers()), (toxic / total)[places])
+    states, _ = toxicity._marginals(np.stack([np.zeros(length), emit], axis=1)[None], follow, np.ones(1))
+    assert np.allclose(states[0, :, 1], toxic / total)
+
+
 def backoff_scores(texts):
     """Words and log score of every text by plain counting."""
     runs = lambda own, n: collections.Counter(tuple(own[k:k + n]) for k in range(len(own) - n + 1))

@@ -1,9 +1,9 @@
 """Web pages as WARC records in ZIP packages, and a reader that never unpacks them.
 
-A package is a ZIP file with stored (uncompressed) members: a WARC file of single
-gzipped records and an index with each record's place. The reader finds the central
+A package is a ZIP file with stored (uncompressed) members: WARC files of single
+gzipped records and indexes with the records' places. The reader finds the central
 directory from the end of the file, in its ZIP64 form if there is one, works out where
-the members' bytes lie, and reads only the index. Each record is then a byte range of
+the members' bytes lie, and reads only the indexes. Each record is then a byte range of
 its package, so the records of one large package spread over many tasks.
 
 Files are opened through Arrow's file systems, so packages can lie in any shared store.
@@ -11,6 +11,8 @@ Files are opened through Arrow's file systems, so packages can lie in any shared
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import json
 import re
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,9 @@ REVISIT_BYTES = 1000
 DATE = "1970-01-01T00:00:00Z"
 # Records of one package that are at most this far apart are read in one request.
 READ_BYTES = 8 << 20
+UNPACK_BYTES = 64 << 10
+# Unpacked records leave a task in batches of about this size.
+BATCH_BYTES = 32 << 20
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -88,7 +94,8 @@ def write_pages(pages: DataFrame, folder: str, id: str = "page_id", url: str = "
     """Write one WARC record per page below ``folder``; returns the table of package paths.
 
     Of pages with equal payloads of at least ``REVISIT_BYTES``, the one with the largest
-    id is a response and the others revisit it. NULL html is an empty payload.
+    id is a response and the others revisit it. NULL html is an empty payload. Repeated
+    rows give a record each, an empty table gives no package.
     """
     rows = pages.select(F.col(id).cast("long").alias("id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary").alias("payload"))
@@ -138,40 +145,83 @@ def members(file: BinaryIO, size: int) -> dict[str, tuple[int, int]]:
     return found
 
 
+def cuts(package: BinaryIO, size: int) -> Iterator[tuple[int, int]]:
+    """Byte ranges that together hold all records of a package, cut where its indexes say that a record begins or ends.
+
+    Index lines are JSON, after a key and a time in usual indexes. Records that no line
+    names lie in the ranges between; a member without any line is one range.
+    """
+    found = members(package, size)
+    stored = {name.removeprefix("archive/"): place for name, place in found.items()
+              if name.startswith("archive/") and name.endswith(".gz")}
+    marks = {name: {0, length} for name, (_, length) in stored.items()}
+    for name, (begin, length) in found.items():
+        if not re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", name):
+            continue
+        package.seek(begin)
+        index = package.read(length)
+        for line in (gzip.decompress(index) if name.endswith(".gz") else index).splitlines():
+            entry = json.loads(line[line.index(b"{"):]) if b"{" in line else {}
+            # Without a file name, a line speaks of the only member.
+            member = entry.get("filename", next(iter(stored)) if len(stored) == 1 else None)
+            if member in marks and "offset" in entry and "length" in entry:
+                marks[member] |= {int(entry["offset"]), int(entry["offset"]) + int(entry["length"])}
+    for name, places in marks.items():
+        places = sorted(places)
+        yield from ((stored[name][0] + a, b - a) for a, b in zip(places, places[1:]))
+
+
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per record: package, place, length. Without an index, one row for the whole WARC member."""
+    """A row per range of records: package, place, length."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
             store, name = _store(path)
             with store.open_input_file(name) as file:
-                places = members(file, file.size())
-                begin, size = places[RECORDS]
-                lines = [{"offset": 0, "length": size}]
-                if INDEX in places:
-                    file.seek(places[INDEX][0])
-                    lines = [json.loads(line) for line in file.read(places[INDEX][1]).splitlines()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([path] * len(lines)), pa.array([begin + line["offset"] for line in lines], pa.int64()),
-                 pa.array([line["length"] for line in lines], pa.int64())], ["path", "offset", "length"])
-
-
-def _parse(data: bytes) -> Iterator[dict]:
-    """The records in a run of gzip members."""
-    while data:
-        unpacker = zlib.decompressobj(wbits=31)
-        record = unpacker.decompress(data) + unpacker.flush()
-        data = unpacker.unused_data
-        head, _, rest = record.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-        revisit = fields["WARC-Type"] == "revisit"
-        number = lambda field: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(field, ""))) else None
-        yield {
-            "id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-            "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
-            else hashlib.sha1(payload).hexdigest(),
-            "refers_to": number("WARC-Refers-To"), "payload": None if revisit else payload}
+                ranges = np.array(list(cuts(file, file.size())), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array([path] * len(ranges), pa.string()), pa.array(ranges[:, 0]),
+                                              pa.array(ranges[:, 1])], ["path", "offset", "length"])
+
+
+def _unpacked(file: pa.NativeFile, begin: int, stop: int) -> Iterator[bytes]:
+    """The records in a byte range of gzip members, read and unpacked piece by piece."""
+    unpacker, parts = zlib.decompressobj(wbits=31), []
+    while begin < stop:
+        data, at = file.read_at(min(READ_BYTES, stop - begin), begin), 0
+        if not data:
+            raise EOFError(f"the package ends {stop - begin} bytes too early")
+        begin += len(data)
+        while at < len(data):
+            piece = data[at:at + UNPACK_BYTES]
+            parts.append(unpacker.decompress(piece))
+            at += len(piece) - len(unpacker.unused_data)
+            if unpacker.eof:
+                yield b"".join(parts)
+                unpacker, parts = zlib.decompressobj(wbits=31), []
+
+
+def _hex(digest: str | None) -> str | None:
+    """A SHA-1 digest in hexadecimal; archives often hold it in base 32."""
+    if digest is None or not digest.startswith("sha1:"):
+        return None
+    digest = digest.removeprefix("sha1:")
+    return base64.b32decode(digest).hex() if len(digest) == 32 else digest.lower()
+
+
+def _parse(record: bytes) -> dict:
+    head, _, rest = record.partition(b"\r\n\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in
+              (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])}
+    http, payload = b"", rest[:int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = fields["warc-type"] == "revisit"
+    size = re.search(rb"(?i)\ncontent-length: *(\d+)", http)
+    number = lambda field: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(field, ""))) else None
+    return {
+        "id": number("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"],
+        "payload_bytes": len(payload) if not revisit else int(size[1]) if size else None,
+        "payload_digest": _hex(fields.get("warc-payload-digest")) if revisit else hashlib.sha1(payload).hexdigest(),
+        "refers_to": number("warc-refers-to"), "payload": None if revisit else payload}
 
 
 RECORD = pa.schema([("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
@@ -191,19 +241,31 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stop, last = stop + ranges[last][2], last + 1
             store, name = _store(path)
             with store.open_input_file(name) as file:
-                data = file.read_at(stop - begin, begin)
-            yield pa.RecordBatch.from_pylist(list(_parse(data)), RECORD)
+                rows, size = [], 0
+                for record in _unpacked(file, begin, stop):
+                    rows.append(_parse(record))
+                    size += len(record)
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, RECORD)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, RECORD)
             at = last
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """Every record of the packages named in column ``path``.
+    """Every record of the packages named in column ``path``, from all gzipped members below ``archive/``.
 
     ``id, url, record_type, payload_bytes, payload_digest, refers_to, payload``; a
     revisit has no payload, its size and digest are those of the one it refers to.
+    ``id`` and ``refers_to`` are NULL for records that ``write_pages`` didn't write.
+    A path given twice is read twice; no paths give no rows. The more bytes, the more
+    tasks read; only a member that no index cuts up is read by a single one.
     """
-    places = packages.mapInArrow(_locate, "path string, offset long, length long")
-    spread = places.repartition("path", F.floor(F.col("offset") / READ_BYTES))
+    places = saved(packages.mapInArrow(_locate, "path string, offset long, length long"), "record-places")
+    total = places.agg(F.sum("length")).first()[0] or 0
+    stretch = min(READ_BYTES, total // (4 * packages.sparkSession.sparkContext.defaultParallelism) + 1)
+    # A number of tasks keeps adaptive execution from merging them: places are small, what they stand for isn't.
+    spread = places.repartition(total // (4 * stretch) + 1, "path", F.floor(F.col("offset") / stretch))
     return spread.mapInArrow(_read, "id long, url string, record_type string, payload_bytes long, "
                                     "payload_digest string, refers_to long, payload binary")
 

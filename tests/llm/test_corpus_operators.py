@@ -185,6 +185,42 @@ def test_archives_round_trip(spark, tmp_path):
                       9 if i == 5 else None) for i, _, h in rows}
 
 
+def test_packages_of_other_writers(spark, tmp_path):
+    # Made-up records in the shapes that common crawlers write.
+    import base64
+    import gzip
+    import json
+    import zipfile
+
+    def record(kind, body, *head):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", *head, f"Content-Length: {len(body)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+    http, digest = "Content-Type: application/http; msgtype=response", hashlib.sha1(b"page").digest()
+    page = record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\npage", http, "WARC-Target-URI: http://a/")
+    again = record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http, f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}")
+    large = record("resource", np.random.default_rng(1).bytes(300_000))
+    first = [record("warcinfo", b"software: x\r\n"), page, record("request", b"GET / HTTP/1.1\r\n\r\n"), again]
+    line = {"url": "http://a/", "offset": str(len(first[0])), "length": str(len(page)), "filename": "one.warc.gz"}
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
+        package.writestr("archive/one.warc.gz", b"".join(first))
+        package.writestr("archive/two.warc.gz", large + page)
+        package.writestr("indexes/index.cdx.gz", gzip.compress(f"a)/ 20200101000000 {json.dumps(line)}\n".encode() * 2))
+        package.writestr("datapackage.json", "{}")
+    found = archives.read_packages(spark.createDataFrame([(f"{tmp_path}/other.wacz",)], "path string")).collect()
+    assert sorted(r.record_type for r in found) == ["request", "resource", "response", "response", "revisit", "warcinfo"]
+    assert {(r.payload, r.payload_digest) for r in found if r.record_type in ("response", "revisit")} == {
+        (b"page", digest.hex()), (None, digest.hex())}
+    assert max(r.payload_bytes or 0 for r in found) == 300_000
+
+
+def test_records_are_read_by_many_tasks(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    pages = spark.createDataFrame([(i, None, rng.bytes(2_000).hex()) for i in range(500)],
+                                  "page_id long, url string, html string").coalesce(1)
+    found = archives.read_packages(archives.write_pages(pages, f"file://{tmp_path}"))
+    assert found.select(F.spark_partition_id()).distinct().count() > 4 and found.count() == 500
+
+
 def test_large_directory_fields(tmp_path):
     import struct
     import zipfile
@@ -349,7 +385,7 @@ def test_usual_licence_notices(spark):
     assert found == {path: licence for path, _, licence in files}
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, tmp_path):
     empty = frame(spark, [])
     assert quality.keep_good(empty).isEmpty() and jaccard.keep_first(empty).isEmpty()
     assert repeats.drop_repeats(empty).isEmpty() and mixing.mix(empty).isEmpty()
@@ -358,3 +394,5 @@ def test_empty_tables(spark):
     tagger = toxicity.train(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.tag(empty, tagger).isEmpty()
     assert licences.scan(empty, "doc_id", "source").isEmpty()
+    pages = empty.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"))
+    assert archives.read_packages(archives.write_pages(pages, f"file://{tmp_path}")).isEmpty()

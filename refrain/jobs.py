@@ -22,6 +22,7 @@ from refrain.plans import (
     results,
     roster,
     scoreboards,
+    similar,
     song_stats,
     songs,
     votes,
@@ -30,9 +31,9 @@ from refrain.plans import (
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [songs, keywords, song_stats, languages, contests, entrants, votes, scoreboards,
-            roster, audio, biographies, export, merge, hosts, overlay, results, artists, forecast]
+            roster, audio, biographies, export, merge, hosts, overlay, results, artists, forecast, similar]
 
-_HELPERS = {"load_songs", "published_rows", "overlaid_feed"}
+_HELPERS = {"load_songs", "load_song_facts", "published_rows", "overlaid_feed"}
 
 
 def _public_jobs() -> dict[str, Job]:

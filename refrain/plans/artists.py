@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrain.plans.biographies import AS_OF_YEAR, biography_facts_of, event_year
-from refrain.plans.songs import load_songs
+from refrain.plans.songs import load_song_facts
 from refrain.sources.tables import read_input
 
 FACTS = ["person_id", "birth_date", "years_active", "act"]
@@ -34,4 +34,4 @@ def artist_data_of(songs: DataFrame, bios: DataFrame, as_of_year: int = AS_OF_YE
 
 def artist_data(spark: SparkSession, base: str) -> DataFrame:
     """Birth date, age at the contest, years active and act of every song's artist."""
-    return artist_data_of(load_songs(spark, base), read_input(spark, base, "biographies"))
+    return artist_data_of(load_song_facts(spark, base), read_input(spark, base, "biographies"))

@@ -23,7 +23,7 @@ from refrain.operators.nested import (
 from refrain.plans.keywords import EXCLUDED_YEAR, count_words, podium_places, rank_top
 from refrain.session import output_dir
 from refrain.sources.files import write_frequencies
-from refrain.sources.tables import read_input, spread, write_table
+from refrain.sources.tables import read_contest_facts, read_input, spread, write_table
 
 BOTTOM = "bottom"
 NON_FINALIST = "non_finalist"
@@ -214,7 +214,7 @@ def ingest_contests_into(contests: DataFrame, target: str) -> DataFrame:
 
 def losing_entries(spark: SparkSession, base: str) -> DataFrame:
     """Each contest's three worst final-like placings, then its non-finalists."""
-    return losing_entries_of(read_input(spark, base, "contests"))
+    return losing_entries_of(read_contest_facts(spark, base))
 
 
 def losing_words(spark: SparkSession, base: str) -> DataFrame:
@@ -231,7 +231,7 @@ def podium_vs_losing_words(spark: SparkSession, base: str) -> DataFrame:
 
 def qualification_rate(spark: SparkSession, base: str) -> DataFrame:
     """How often each country's semi-final entries reached the final."""
-    return qualification_of(read_input(spark, base, "contests"))
+    return qualification_of(read_contest_facts(spark, base))
 
 
 def ingest_contests(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refrain.operators.regression import fit_ridge
 from refrain.plans.languages import ENGLISH_ALIASES
 from refrain.plans.merge import overlaid_feed, song_reconciliation_of
-from refrain.plans.songs import load_songs
+from refrain.plans.songs import load_song_facts
 
 FIRST_FORECAST_YEAR = 2016
 FACTS = ["running_order", "points_sf", "bpm", "english"]
@@ -24,7 +24,7 @@ def forecast_of(placed: DataFrame, first_year: int = FIRST_FORECAST_YEAR) -> Dat
 
 def place_forecast(spark: SparkSession, base: str) -> DataFrame:
     """The place of every finalist since 2016, forecast by a model of the finals before."""
-    songs = load_songs(spark, base)
+    songs = load_song_facts(spark, base)
     matched = song_reconciliation_of(songs, overlaid_feed(spark, base), extra=["bpm", "main_language"])
     english = F.col("main_language").isin("English", *ENGLISH_ALIASES).cast("int")
     facts = matched.where("place > 0").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refrain.plans.song_stats import ENTRY_ROWS_SQL
 from refrain.plans.songs import flatten_basic
-from refrain.sources.tables import read_input
+from refrain.sources.tables import read_contest_facts, read_input
 
 HOST_ADVANTAGE_SQL = f"""
 WITH a AS (SELECT upper(p.c.country) AS country, place, upper(p.c.country) = upper(host_country) AS home
@@ -39,4 +39,4 @@ def host_advantage_of(contests: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def host_advantage(spark: SparkSession, base: str) -> DataFrame:
     """Do hosts place better at home than elsewhere?"""
-    return host_advantage_of(read_input(spark, base, "contests"), read_input(spark, base, "contest_hosts"))
+    return host_advantage_of(read_contest_facts(spark, base), read_input(spark, base, "contest_hosts"))

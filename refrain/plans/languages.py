@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from refrain.functions.lyrics import UNKNOWN, has_no_lyrics
 from refrain.operators.nested import FINAL_EXACT, final_round
 from refrain.operators.ranking import top_ranked
-from refrain.plans.songs import load_songs
-from refrain.sources.tables import read_input
+from refrain.plans.songs import load_song_facts
+from refrain.sources.tables import read_contest_facts
 
 # Spellings of English that the language reports fold into 'English'.
 ENGLISH_ALIASES = ["English version", "english", "eng"]
@@ -152,34 +152,34 @@ def decade_language_share_of(songs: DataFrame) -> DataFrame:
 
 def winner_languages(spark: SparkSession, base: str) -> DataFrame:
     """The language of each contest's winning song, from its first lyric."""
-    return winners_of(read_input(spark, base, "contests"))
+    return winners_of(read_contest_facts(spark, base))
 
 
 def top_languages(spark: SparkSession, base: str) -> DataFrame:
     """The five languages that won most often, English spellings folded."""
-    return top_languages_of(winners_of(read_input(spark, base, "contests")))
+    return top_languages_of(winners_of(read_contest_facts(spark, base)))
 
 
 def cumulative_language_wins(spark: SparkSession, base: str) -> DataFrame:
     """Running win totals by year of the five most successful winner languages."""
-    return cumulative_wins_of(winners_of(read_input(spark, base, "contests")))
+    return cumulative_wins_of(winners_of(read_contest_facts(spark, base)))
 
 
 def language_win_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Year x language win counts for languages with at least two wins, -1 for 2020."""
-    return win_matrix_of(winners_of(read_input(spark, base, "contests")))
+    return win_matrix_of(winners_of(read_contest_facts(spark, base)))
 
 
 def participation(spark: SparkSession, base: str) -> DataFrame:
     """Distinct participating country codes per contest year."""
-    return participation_of(read_input(spark, base, "contests"))
+    return participation_of(read_contest_facts(spark, base))
 
 
 def language_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Entries per year and main language of the song table."""
-    return language_by_year_of(load_songs(spark, base))
+    return language_by_year_of(load_song_facts(spark, base))
 
 
 def decade_language_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of each main language among the entries of every decade."""
-    return decade_language_share_of(load_songs(spark, base))
+    return decade_language_share_of(load_song_facts(spark, base))

@@ -19,7 +19,7 @@ from refrain.plans.audio import DESCRIPTORS, audio_features, finalists_with_audi
 from refrain.plans.overlay import overlaid_points
 from refrain.plans.roster import roster_rows
 from refrain.plans.scoreboards import overlaid_entrants, published_rows
-from refrain.plans.songs import songs_with_position
+from refrain.plans.songs import load_song_facts, songs_with_position
 from refrain.plans.votes import JURY, TELEVOTE, vote_cells_of
 from refrain.schemas import ENTRANTS, ROSTER
 from refrain.session import output_dir
@@ -204,19 +204,19 @@ def merged_table_of(reconciled: DataFrame, voting: DataFrame, roster: DataFrame)
 
 def song_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Songs reconciled with the feed's finalists on contest, country and song."""
-    songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
+    songs = load_song_facts(spark, base)
     return song_reconciliation_of(songs, overlaid_feed(spark, base))
 
 
 def merge_audit(spark: SparkSession, base: str) -> DataFrame:
     """Matched, song-only and lost feed rows of the song reconciliation."""
-    songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
+    songs = load_song_facts(spark, base)
     return merge_audit_of(songs, overlaid_feed(spark, base))
 
 
 def lost_finalists(spark: SparkSession, base: str) -> DataFrame:
     """Feed finalists that the song reconciliation loses, with the song they most likely belong to."""
-    songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
+    songs = load_song_facts(spark, base)
     return lost_finalists_of(songs, read_input(spark, base, "entrants").where("place_final IS NOT NULL"))
 
 
@@ -240,7 +240,7 @@ def merged_table(spark: SparkSession, base: str) -> DataFrame:
     """The final data set: reconciled songs, per-voter points and the roster category."""
     boards = published_rows(spark, base).checkpoint()
     feed = overlaid_entrants(read_input(spark, base, "entrants"), boards).checkpoint()
-    songs = songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
+    songs = load_song_facts(spark, base)
     cells = vote_cells_of(read_input(spark, base, "votes"), read_input(spark, base, "entrants")).checkpoint()
     features = audio_features(read_input(spark, base, "descriptor_files"))
     voting = voting_table_of(feed, cells, features, boards)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.plans.songs import load_songs
+from refrain.plans.songs import load_song_facts
 
 # DuckDB statements over the raw tables that state the same results
 # independently; the tests compare each job with its statement. Entry rows:
@@ -115,19 +115,19 @@ def tempo_by_year_of(songs: DataFrame) -> DataFrame:
 
 def contest_summary(spark: SparkSession, base: str) -> DataFrame:
     """One overview row per contest: entries, finalists and the winner with its points."""
-    return contest_summary_of(load_songs(spark, base))
+    return contest_summary_of(load_song_facts(spark, base))
 
 
 def country_record(spark: SparkSession, base: str) -> DataFrame:
     """Each decoded country's entries, finals, wins, best and mean final place."""
-    return country_record_of(load_songs(spark, base))
+    return country_record_of(load_song_facts(spark, base))
 
 
 def running_order_places(spark: SparkSession, base: str) -> DataFrame:
     """Entries, wins and mean place by position in the running order."""
-    return running_order_places_of(load_songs(spark, base))
+    return running_order_places_of(load_song_facts(spark, base))
 
 
 def tempo_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Songs with a declared tempo per year: count, mean, minimum and maximum bpm."""
-    return tempo_by_year_of(load_songs(spark, base))
+    return tempo_by_year_of(load_song_facts(spark, base))

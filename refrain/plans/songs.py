@@ -16,7 +16,7 @@ from refrain.operators.lookup import decode
 from refrain.operators.nested import entries, with_final_results
 from refrain.schemas import SONGS
 from refrain.session import output_dir
-from refrain.sources.tables import read_input, read_table, spread, write_table
+from refrain.sources.tables import read_contest_facts, read_input, read_table, spread, write_table
 
 SONG_COLUMNS = [f.name for f in SONGS.fields]
 
@@ -26,15 +26,19 @@ BASIC_COLUMNS = [
 ]
 
 
-def songs_with_position(contests: DataFrame, countries: DataFrame) -> DataFrame:
+def songs_with_position(contests: DataFrame, countries: DataFrame, texts: bool = True) -> DataFrame:
     """Song rows plus ``entry_pos``, the first position of the entry's id.
 
+    Without ``texts``, the columns made from lyric texts are left out and the contests
+    need not hold them.
+
     ``entry_pos`` orders entries the way the source document lists them and is
     used by the reports that break ties by first appearance.
     """
     flat = with_final_results(entries(spread(contests)))
     lyr = F.col("c.lyrics")
-    english = L.english_preview(lyr)
+    previews = [L.original_preview(lyr).alias("lyrics_original"),
+                L.english_preview(lyr).alias("lyrics_english")] if texts else []
     songs = flat.select(
         "contest_id",
         "entry_id",
@@ -45,8 +49,7 @@ def songs_with_position(contests: DataFrame, countries: DataFrame) -> DataFrame:
         F.col("c.song").alias("song"),
         L.all_languages(lyr).alias("all_languages"),
         L.main_language(lyr).alias("main_language"),
-        L.original_preview(lyr).alias("lyrics_original"),
-        english.alias("lyrics_english"),
+        *previews,
         F.col("c.bpm").alias("bpm"),
         F.col("c.tone").alias("tone"),
         F.col("dances").alias("dancers"),
@@ -54,9 +57,9 @@ def songs_with_position(contests: DataFrame, countries: DataFrame) -> DataFrame:
         "place",
         "points",
         "running_order",
-    ).transform(L.with_top_3_words)
-    decoded = decode(songs, "country_code", countries, out="country")
-    return decoded.select(*SONG_COLUMNS[:3], "entry_pos", *SONG_COLUMNS[3:])
+    )
+    decoded = decode(L.with_top_3_words(songs) if texts else songs, "country_code", countries, out="country")
+    return decoded.select(*SONG_COLUMNS[:3], "entry_pos", *[c for c in SONG_COLUMNS[3:] if c in decoded.columns])
 
 
 def flatten_songs(contests: DataFrame, countries: DataFrame) -> DataFrame:
@@ -93,6 +96,11 @@ def load_songs(spark: SparkSession, base: str) -> DataFrame:
     return songs_with_position(read_input(spark, base, "contests"), read_input(spark, base, "countries"))
 
 
+def load_song_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Song rows without the columns made from lyric texts, which are not read either."""
+    return songs_with_position(read_contest_facts(spark, base), read_input(spark, base, "countries"), texts=False)
+
+
 # Jobs: each takes the session and the folder holding the input tables.
 
 def song_table(spark: SparkSession, base: str) -> DataFrame:
@@ -111,6 +119,6 @@ def song_top_words(spark: SparkSession, base: str) -> DataFrame:
 def basic_table(spark: SparkSession, base: str) -> DataFrame:
     """Build the basic entry table, write it partitioned by year and return it."""
     target = output_dir(spark, "basic_table", base)
-    basic = flatten_basic(read_input(spark, base, "contests"))
+    basic = flatten_basic(read_contest_facts(spark, base))
     write_table(basic, target, ["year"])
     return spark.read.schema(basic.schema).parquet(target).select(*BASIC_COLUMNS)

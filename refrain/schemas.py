@@ -25,16 +25,19 @@ def _struct(*fields: tuple[str, object]) -> StructType:
 
 LYRIC = _struct(("languages", ArrayType(StringType())), ("content", StringType()))
 
-CONTESTANT = _struct(
-    ("id", IntegerType()),
-    ("country", StringType()),
-    ("artist", StringType()),
-    ("song", StringType()),
-    ("bpm", IntegerType()),
-    ("tone", StringType()),
-    ("stageDirector", StringType()),
-    ("lyrics", ArrayType(LYRIC)),
-)
+
+def _contestant(lyric: StructType) -> StructType:
+    return _struct(
+        ("id", IntegerType()),
+        ("country", StringType()),
+        ("artist", StringType()),
+        ("song", StringType()),
+        ("bpm", IntegerType()),
+        ("tone", StringType()),
+        ("stageDirector", StringType()),
+        ("lyrics", ArrayType(lyric)),
+    )
+
 
 SCORE = _struct(("name", StringType()), ("points", IntegerType()))
 
@@ -48,13 +51,20 @@ PERFORMANCE = _struct(
 
 ROUND = _struct(("name", StringType()), ("performances", ArrayType(PERFORMANCE)))
 
-CONTESTS = _struct(
-    ("contest_id", LongType()),
-    ("year", IntegerType()),
-    ("city", StringType()),
-    ("contestants", ArrayType(CONTESTANT)),
-    ("rounds", ArrayType(ROUND)),
-)
+
+def _contests(lyric: StructType) -> StructType:
+    return _struct(
+        ("contest_id", LongType()),
+        ("year", IntegerType()),
+        ("city", StringType()),
+        ("contestants", ArrayType(_contestant(lyric))),
+        ("rounds", ArrayType(ROUND)),
+    )
+
+
+CONTESTS = _contests(LYRIC)
+# Contests without the lyrics' texts, which make up nearly all of their bytes.
+CONTEST_FACTS = _contests(_struct(("languages", ArrayType(StringType()))))
 
 COUNTRIES = _struct(("code", StringType()), ("name", StringType()))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from refrain.schemas import INPUTS
+from refrain.schemas import CONTEST_FACTS, INPUTS
 
 
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -13,6 +13,15 @@ def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def read_contest_facts(spark: SparkSession, base: str) -> DataFrame:
+    """The contests without the texts of their lyrics.
+
+    Functions over whole contestants keep the optimizer from leaving unused fields
+    out of the scan, so reports that show no texts declare a schema without them.
+    """
+    return spark.read.schema(CONTEST_FACTS).parquet(f"{base.rstrip('/')}/contests.parquet")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a typed hand-off table, replacing what a previous run wrote there.
 

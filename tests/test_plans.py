@@ -5,7 +5,7 @@ import re
 import pytest
 
 from inputs import data_dir
-from refrain.plans import audio, keywords, songs, votes
+from refrain.plans import artists, audio, contests, hosts, keywords, languages, merge, song_stats, songs, votes
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "MapInArrow")
 
@@ -42,6 +42,17 @@ def test_song_table_runs_in_the_jvm_and_prunes_the_scan(spark, capsys):
     assert hashed == []
 
 
+@pytest.mark.parametrize("job", [
+    song_stats.country_record, song_stats.contest_summary, song_stats.running_order_places, song_stats.tempo_by_year,
+    hosts.host_advantage, languages.language_by_year, languages.top_languages, languages.winner_languages,
+    languages.cumulative_language_wins, languages.language_win_matrix, contests.qualification_rate,
+    contests.losing_entries, artists.artist_data, merge.song_reconciliation])
+def test_reports_without_lyrics_do_not_read_them(spark, capsys, job):
+    plan = plan_of(job(spark, data_dir("sf0.01")), capsys)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "contestants" in line]
+    assert schemas and not any("content:" in line or "..." in line for line in schemas)
+
+
 def test_audio_table_parses_json_in_the_jvm(spark, capsys):
     plan = plan_of(audio.audio_features(audio.read_input(spark, data_dir("sf0.01"), "descriptor_files")), capsys)
     assert not any(node in plan for node in PYTHON_NODES)

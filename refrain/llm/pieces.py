@@ -41,7 +41,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 @dataclass
 class Vocabulary:
-    """Piece hashes in order with ids and log weights, and the bytes each id stands for."""
+    """Piece hashes in order with ids and log weights, and the bytes each id stands for, joined, with their lengths."""
 
     hashes: np.ndarray
     ids: np.ndarray
@@ -51,14 +51,31 @@ class Vocabulary:
     longest: int
     byte_ids: np.ndarray
     byte_weight: float
-    content: list[bytes]
+    spelling: np.ndarray
+    lengths: np.ndarray
+
+    def __post_init__(self) -> None:
+        bounds = np.searchsorted(self.hashes, np.arange(1 << BEGIN_BITS, dtype=np.uint64) << np.uint64(64 - BEGIN_BITS))
+        self.bucket, self.fullest = bounds.astype(np.int32), int(np.diff(bounds, append=len(self.hashes)).max())
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The index of the piece with each hash, if there is one: few pieces share the first bits."""
+        found = self.bucket[hashes >> np.uint64(64 - BEGIN_BITS)]
+        for _ in range(self.fullest - 1):
+            found = np.minimum(found + (self.hashes[found] < hashes), len(self.hashes) - 1)
+        return found
 
     def decoded(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts that rows of piece ids stand for, without the space that opens each."""
-        lengths = np.array(list(map(len, self.content)))
-        spelled = b"".join(map(self.content.__getitem__, ids.tolist()))
-        ends = np.concatenate([[0], np.cumsum(lengths[ids])])[offsets].tolist()
-        return pa.array([spelled[a + 1:b] for a, b in zip(ends, ends[1:])], pa.binary()).cast(pa.string())
+        length = self.lengths[ids]
+        start = (np.cumsum(self.lengths) - self.lengths)[ids]
+        heads = offsets[:-1][np.diff(offsets) > 0]
+        start[heads] += 1
+        length[heads] -= 1
+        ends = np.concatenate([[0], np.cumsum(length)])
+        spelled = self.spelling[np.arange(ends[-1]) + np.repeat(start - ends[:-1], length)]
+        return pa.LargeStringArray.from_buffers(
+            len(offsets) - 1, pa.py_buffer(ends[offsets]), pa.py_buffer(spelled)).cast(pa.string())
 
 
 def _prefix(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +117,8 @@ def load_vocabulary(path: str) -> Vocabulary:
             value = int(model.id_to_piece(i)[1:-1], 16)
             byte_ids[value], content[i] = i, bytes([value])
     return Vocabulary(hashes[order], np.array(normal, np.int32)[order], weights[order], begins,
-                      max(map(len, texts)), byte_ids, float(weights.min()), content)
+                      max(map(len, texts)), byte_ids, float(weights.min()),
+                      np.frombuffer(b"".join(content), np.uint8), np.array(list(map(len, content))))
 
 
 @dataclass
@@ -118,25 +136,27 @@ class Lattice:
     final: np.ndarray
 
 
-def _lattice(points: np.ndarray, total: np.ndarray, inverse: np.ndarray, starts: np.ndarray,
-             lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[Lattice, np.ndarray]:
+def _lattice(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[Lattice, np.ndarray]:
     """The lattice of words given by start and length, and the node where each begins."""
-    begin = np.cumsum(lengths + 1) - (lengths + 1)
-    word = np.repeat(np.arange(len(starts)), lengths)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at, node, left = starts[word] + place, begin[word] + place, lengths[word] - place
+    # The longest first and side by side: all substrings of one size lie in a stretch from the start.
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths = starts[order], lengths[order]
+    begin, ends = np.cumsum(lengths + 1) - (lengths + 1), np.cumsum(lengths)
+    node = np.arange(ends[-1]) + np.repeat(np.arange(len(starts)), lengths)
+    left = np.repeat(ends, lengths) - np.arange(ends[-1])
+    points = points[np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)]
+    total, inverse = _prefix(points)
     sources, targets, pieces, weights = [], [], [], []
-    for size in range(1, min(vocabulary.longest, int(lengths.max())) + 1):
-        if size > 1:
-            longer = left >= size
-            at, node, left = at[longer], node[longer], left[longer]
-        h = (total[at + size] - total[at]) * inverse[at]
+    for size in range(1, min(vocabulary.longest, int(lengths[0])) + 1):
+        stop = int(ends[np.searchsorted(-lengths, -size, side="right") - 1]) + 1
+        h = (total[size:stop] - total[:stop - size]) * inverse[:stop - size]
         some = np.flatnonzero(vocabulary.begins[h >> np.uint64(64 - BEGIN_BITS)])
-        found = np.minimum(np.searchsorted(vocabulary.hashes, h[some]), len(vocabulary.hashes) - 1)
+        some = some[left[some] >= size]
+        found = vocabulary.find(h[some])
         known = vocabulary.hashes[found] == h[some]
-        if size == 1 and known.sum() < len(at):  # an unknown character is spelled in bytes
-            strange = np.setdiff1d(np.arange(len(at)), some[known], assume_unique=True)
-            value = points[at[strange]]
+        if size == 1 and known.sum() < len(h):  # an unknown character is spelled in bytes
+            strange = np.setdiff1d(np.arange(len(h)), some[known], assume_unique=True)
+            value = points[strange]
             spelled = 1 + (value > 0x7F) + (value > 0x7FF) + ((value > 0xFFFF) & (value != OWN_MARK))
             sources.append(node[strange])
             targets.append(node[strange] + 1)
@@ -148,14 +168,15 @@ def _lattice(points: np.ndarray, total: np.ndarray, inverse: np.ndarray, starts:
         pieces.append(vocabulary.ids[found].astype(np.int64))
         weights.append(vocabulary.weights[found])
     source, to, piece, weight = map(np.concatenate, (sources, targets, pieces, weights))
-    order = np.argsort(source, kind="stable")
-    source, to, piece, weight = source[order], to[order], piece[order], weight[order]
+    by_source = np.argsort(source, kind="stable")
+    source, to, piece, weight = source[by_source], to[by_source], piece[by_source], weight[by_source]
     nodes = int(begin[-1] + lengths[-1] + 1)
     remaining = np.repeat(begin + lengths, lengths + 1) - np.arange(nodes)
     first = np.searchsorted(source, np.arange(nodes + 1))
     # Backward pass: nodes that are equally far from their word's end at the same time.
     mass = np.zeros(nodes)
     far = remaining[source]
+    far = far.astype(np.min_scalar_type(int(far.max())))  # small numbers are sorted in one pass
     by_distance = np.argsort(far, kind="stable")
     edges = np.searchsorted(far[by_distance], np.arange(1, int(lengths.max()) + 2))
     for a, b in zip(edges[:-1], edges[1:]):
@@ -169,7 +190,9 @@ def _lattice(points: np.ndarray, total: np.ndarray, inverse: np.ndarray, starts:
     before = np.concatenate([[0.0], running])[first[source]]
     last = first[source + 1] - 1 == np.arange(len(source))
     cumulative = source + np.where(last, 1.0, np.minimum(running - before, 1.0))
-    return Lattice(first, to, piece, chance, cumulative, remaining == 0), begin
+    where = np.empty_like(begin)
+    where[order] = begin
+    return Lattice(first, to, piece, chance, cumulative, remaining == 0), where
 
 
 def _uniform(keys: np.ndarray, place: np.ndarray | int, stage: int) -> np.ndarray:
@@ -273,7 +296,7 @@ def sample_block(block: Block, keys: np.ndarray, vocabulary: Vocabulary, samples
     first = starts[example]
     by_word = np.argsort(word)  # equal words together: their lattice stays in the processor's cache
     starts, doc, word = starts[by_word], doc[by_word], word[by_word]
-    lattice, begin = _lattice(points, total, inverse, first, (stops[example] - first), vocabulary)
+    lattice, begin = _lattice(points, first, stops[example] - first, vocabulary)
     node, keys = begin[word], mix(keys[full].astype(np.uint64))
     single = np.diff(lattice.first) == 1
     source = np.repeat(np.arange(len(lattice.first) - 1), np.diff(lattice.first))
@@ -385,11 +408,12 @@ def sample_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", mode
 
 def decode_pieces(pieces: Column, model: str | None = None) -> Column:
     """The exact text of an array of piece ids."""
-    content = load_vocabulary(model or model_path()).content
+    vocabulary = load_vocabulary(model or model_path())
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda row: b"".join([content[i] for i in row])[1:].decode())
+        joined = np.concatenate([np.zeros(0, np.int32), *ids])
+        return vocabulary.decoded(joined, np.concatenate([[0], np.cumsum(ids.map(len))])).to_pandas()
     return decode(pieces)
 
 

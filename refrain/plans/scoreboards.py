@@ -102,17 +102,25 @@ def _fetch_order() -> Column:
     return F.struct("fetched_at", "page_id")
 
 
-def latest_parsed(parsed: DataFrame) -> DataFrame:
-    """Per url, the latest fetch (by fetched_at, then page_id) that parses."""
-    ok = parsed.where(F.col("reason").isNull())
+def latest_by_url(fetches: DataFrame) -> DataFrame:
+    """Per url, the latest of its fetches (by fetched_at, then page_id)."""
     best = F.max(F.struct(_fetch_order().alias("o"), F.struct(
-        "page_id", "contest_id", "year", "voters", "body").alias("r")))
-    return ok.groupBy("url").agg(best.alias("b")).select("url", "b.r.*")
+        "page_id", "contest_id", "year", "fetched_at", "voters", "body").alias("r")))
+    return fetches.groupBy("url").agg(best.alias("b")).select("url", "b.r.*")
+
+
+def latest_parsed(parsed: DataFrame) -> DataFrame:
+    """Per url, the latest fetch that parses."""
+    return latest_by_url(parsed.where(F.col("reason").isNull()))
 
 
 def scoreboard_rows(parsed: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row per contest, body row and voter of each url's latest fetch that parses."""
+    return published_points(latest_parsed(parsed), countries)
+
+
+def published_points(chosen: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per contest, body row and voter of the chosen fetches."""
-    chosen = latest_parsed(parsed)
     rows = chosen.select(
         "page_id", "contest_id", "year", "voters",
         F.posexplode("body").alias("i", "b"),

@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from refrain.operators.lookup import decode
 from refrain.plans.audio import FEATURE_COLUMNS, features_of, with_document
-from refrain.plans.scoreboards import PARSED_SCHEMA, parse_scoreboard_batches
-from refrain.schemas import AUDIO_FEATURES, SCOREBOARD
+from refrain.plans.scoreboards import (
+    PARSED_SCHEMA,
+    latest_by_url,
+    latest_parsed,
+    parse_scoreboard_batches,
+    published_points,
+)
+from refrain.schemas import AUDIO_FEATURES
 from refrain.streaming.versioned import KeyedTable
 
 
@@ -179,53 +184,16 @@ def tally_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # Scoreboard fetches ----------------------------------------------------------
 
-STORED_ROWS = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}}
-    for n, t in [("url", "string"), ("fetched_at", "timestamp_ntz"), ("page_id", "long"),
-                 ("contest_id", "long"), ("year", "integer"), ("row_no", "integer"),
-                 ("country", "string"), ("total_points", "integer"), ("code", "string"),
-                 ("points", "integer")]]})
-
-
-def _batch_rows(parsed: DataFrame) -> DataFrame:
-    """Long rows of the latest parsable fetch per url within one batch.
-
-    A fetch without points has one row without a code, so that it still replaces older ones.
-    """
-    ok = parsed.where(F.col("reason").isNull())
-    best = ok.groupBy("url").agg(F.max(F.struct(F.struct("fetched_at", "page_id").alias("o"), F.struct(
-        "page_id", "fetched_at", "contest_id", "year", "voters", "body").alias("r"))).alias("b")) \
-        .select("url", "b.r.*")
-    return best.select(
-        "url", "fetched_at", "page_id", "contest_id", "year", "voters",
-        F.posexplode_outer("body").alias("i", "b"),
-    ).select(
-        "url", "fetched_at", "page_id", "contest_id", "year",
-        (F.col("i") + 1).cast("int").alias("row_no"),
-        F.col("b.country").alias("country"), F.col("b.total_points").alias("total_points"),
-        F.inline_outer(F.arrays_zip(F.col("voters").alias("code"), F.col("b.points").alias("points"))),
-    )
-
-
-def replace_by_url(previous: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Delete-and-insert per url, keeping whichever fetch is later (fetched_at, page_id)."""
-    def newest(df: DataFrame) -> DataFrame:
-        return df.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("o"))
-
-    both = newest(previous.unionByName(incoming))
-    rows = previous.unionByName(incoming)
-    keep = rows.join(both, "url").where(F.struct("fetched_at", "page_id") == F.col("o")).drop("o")
-    return keep.dropDuplicates(["url", "page_id", "row_no", "code"])
-
-
 def _stored_scoreboards(spark: SparkSession, state_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{state_dir}/table", STORED_ROWS, ["url"])
+    """One row per url, with the whole scoreboard in it: merges move pages, not a row for every point given."""
+    schema = spark.createDataFrame([], PARSED_SCHEMA).drop("reason").schema
+    return KeyedTable(spark, f"{state_dir}/table", schema, ["url"])
 
 
 def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Maintain the scoreboard table from arriving page fetches.
 
-    A fetch that parses replaces its url's rows when it is newer than the
+    A fetch that parses replaces its url's scoreboard when it is newer than the
     stored fetch; a fetch that fails is written to the reject log and leaves
     the table as it is.
     """
@@ -238,7 +206,8 @@ def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir:
         parsed = pages.mapInArrow(parse_scoreboard_batches, PARSED_SCHEMA).persist()
         _write_batch(parsed.where(F.col("reason").isNotNull())
                      .select("url", "page_id", "fetched_at", "reason"), rejects_dir, batch_id)
-        table.merge(batch_id, _batch_rows(parsed), replace_by_url)
+        table.merge(batch_id, latest_parsed(parsed).where(F.col("url").isNotNull()),
+                    lambda stored, new: latest_by_url(stored.unionByName(new)))
         parsed.unpersist()
 
     return (fetches.writeStream.foreachBatch(process)
@@ -247,9 +216,7 @@ def start_scoreboard_upsert(fetches: DataFrame, state_dir: str, checkpoint_dir:
 
 
 def scoreboard_table(spark: SparkSession, state_dir: str, countries: DataFrame) -> DataFrame:
-    stored = _stored_scoreboards(spark, state_dir).read().where(F.col("code").isNotNull())
-    named = decode(stored, "code", countries, out="voter", missing=None)
-    return named.select(*[f.name for f in SCOREBOARD.fields])
+    return published_points(_stored_scoreboards(spark, state_dir).read(), countries)
 
 
 # Media inventory -------------------------------------------------------------

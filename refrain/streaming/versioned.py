@@ -80,7 +80,8 @@ class KeyedTable:
         touched = {row[0] for row in changes.select(self.bucket).distinct().collect()}
         before = {bucket: folder for bucket, folder in self._newest(below=version).items() if bucket in touched}
         rows = combine(self._rows(list(before.values())), changes).select(*self.schema.fieldNames())
-        (rows.withColumn("_bucket", self.bucket).repartition("_bucket").write.mode("overwrite")
+        # Adaptive execution deals a large bucket to several tasks.
+        (rows.withColumn("_bucket", self.bucket).hint("rebalance", "_bucket").write.mode("overwrite")
          .option("compression", "zstd").partitionBy("_bucket").parquet(self._path(version)))
         changes.unpersist()
         self._expire(list(before.values()))

@@ -145,6 +145,23 @@ def test_later_scoreboard_without_rows_clears_its_url(spark, tmp_path):
     assert counts == [1, 0]
 
 
+def test_stored_scoreboards_grow_with_pages_not_with_points(spark, tmp_path):
+    # Made-up page: 40 rows with points from 50 voters.
+    voters = "".join(f'<td data-from="v{i}"></td>' for i in range(50))
+    rows = "".join(f"<tr><td>{i}</td><td></td><td>C{i}</td><td>50</td>{'<td>1</td>' * 50}</tr>" for i in range(40))
+    html = f'<table class="scoreboard_table"><thead><tr><td></td>{voters}<td></td></tr></thead><tbody>{rows}</tbody></table>'
+    schema = "page_id long, url string, kind string, contest_id long, year int, fetched_at timestamp_ntz, html string"
+    spark.createDataFrame([(i, f"u{i % 2}", "scoreboard", i, 2000, datetime(2024, 1, i), html) for i in (1, 2, 3)],
+                          schema).write.parquet(str(tmp_path / "pages"))
+    state = str(tmp_path / "state")
+    feeds.start_scoreboard_upsert(spark.readStream.schema(schema).parquet(str(tmp_path / "pages")), state,
+                                  str(tmp_path / "progress")).awaitTermination()
+    countries = spark.createDataFrame([("v1", "Aland")], "code string, name string")
+    found = feeds.scoreboard_table(spark, state, countries)
+    assert sorted({(r.page_id, r.contest_id) for r in found.collect()}) == [(2, 2), (3, 3)] and found.count() == 2 * 40 * 50
+    assert spark.read.parquet(f"{state}/table").count() == 2
+
+
 def test_quarantine_holds_each_invalid_vote_once(spark, tmp_path):
     # Made-up votes: the second and third are invalid, and the second arrives twice.
     rows = [(1, 10, 2000, "final", "aa", "bb", 2.0, None, datetime(2000, 5, 1)),

@@ -7,7 +7,7 @@ import pytest
 from inputs import data_dir
 from oracle import assert_same, duck
 from refrain.plans import audio, deliveries
-from refrain.sources.files import UNREADABLE
+from refrain.sources.files import UNREADABLE, read_documents
 from refrain.sources.tables import read_input
 
 CONTESTS = [
@@ -92,6 +92,16 @@ def test_descriptor_files_of_any_name(spark, tmp_path):
     assert [r.path for r in spark.read.parquet(rejects).collect()] == names[4:]
 
 
+def test_driver_lists_no_document_of_a_folder(spark, tmp_path):
+    names = [f"{i}/{name}" for i in range(40) for name in ("a.json", "_b.json", ".c.json", "d.txt")]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    docs = read_documents(spark, str(tmp_path))
+    assert not [file for file in docs.inputFiles() if file.endswith(".json")]
+    assert sorted(map(tuple, docs.collect())) == sorted((name, name) for name in names if name.endswith(".json"))
+
+
 def test_repeated_keys_keep_their_last_value(spark):
     bodies = ['{"rhythm": {"bpm": 1, "bpm": 2.5}, "lowlevel": {"average_loudness": 0.5, "spectral_centroid": {"mean": 3, "mean": 4}}}',
               '{"a": 1, "a": 2, "rhythm": {"bpm": "fast"}, "lowlevel": {"spectral_centroid": 7}}',

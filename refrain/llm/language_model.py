@@ -5,12 +5,11 @@ of the run without its last word. If no other document has the run, a run shorte
 first word takes its place, at ``BACKOFF`` times the score, down to the word's own share.
 A document's own counts are taken off, so its text cannot vouch for itself.
 
-Counts of runs are a table partitioned by hash. Every document starts from the score it
-has if none of its runs is known, and each known run adds its difference to the next
-shorter one. The difference needs the counts of the runs inside too, so they stand in the
-same row. So runs of one document alone need no row, and a document's runs are joined to
-the table once and summed. The most frequent runs, whose counts every task has, are added
-before the join.
+Texts are hashed once, in blocks of many documents. A block asks for the count of each of
+its different runs once, however many of its documents have it. The questions of all
+blocks are grouped by ranges of hashes and counted there, and the answers go back in the
+order of the questions, so they need no hashes. With them a block scores its documents by
+itself. Runs with a part that no other document has are not asked for.
 """
 
 from __future__ import annotations
@@ -23,85 +22,124 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrain.llm.filters import FILTER_BITS, flagged, passing
+from refrain.llm.filters import FILTER_BITS, flagged, passing, slots
 from refrain.llm.tables import saved
-from refrain.llm.words import Block, Words, blocks, grams, mix, words
+from refrain.llm.words import Words, blocks, grams, words
 
 ORDER = 3
 BACKOFF = 0.4
-# Most runs of each length whose counts go to every task: 32 MB. Rarer runs meet theirs in the join.
+# Most words whose counts go to every task: 32 MB. Blocks ask for those of rarer words.
 FREQUENT = 1 << 21
-# What a run holds: itself without its last word, without its first, and without both.
-INNER = ["head", "tail", "middle"]
+# Words of the corpus for each range of hashes, about.
+RANGE_WORDS = 1 << 21
 
 
 @dataclass
 class Counts:
-    """What every task knows: words in all, a filter of shared runs, and by length the frequent runs' hashes and counts."""
+    """What every task knows: words in all, the frequent words' hashes and counts, and by length a filter of shared runs."""
 
-    size: int = 0
-    shared: np.ndarray = field(default_factory=lambda: np.zeros(1 << (FILTER_BITS - 6), np.uint64))
-    frequent: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    size: int
+    frequent: tuple[np.ndarray, np.ndarray] = field(default_factory=lambda: (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    shared: list[np.ndarray] = field(default_factory=list)
 
-    def of(self, length: int, hashes: np.ndarray) -> np.ndarray:
-        """Counts of frequent runs, 0 for all others; fast if ``hashes`` are in order."""
-        often, total = self.frequent[length - 1]
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Counts of frequent words, 0 for all others."""
+        often, total = self.frequent
         if not len(often):
             return np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(often, hashes), len(often) - 1)
         return np.where(often[at] == hashes, total[at], 0)
 
+    @property
+    def range_bits(self) -> int:
+        return min(max(4, (self.size // RANGE_WORDS).bit_length()), FILTER_BITS - 6)
 
-def _runs(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs, and the index of their first word."""
-    return grams(found, length) if length > 1 else (found.hashes, np.arange(len(found.hashes)))
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes; bytes of equal weight stand together, as most high ones are 0."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-def _at_words(found: Words, length: int) -> np.ndarray:
-    """Hash of the run that begins at each word; 0 where the text ends before."""
-    out = np.zeros(len(found.hashes), np.uint64)
-    hashes, first = _runs(found, length)
-    out[first] = hashes
-    return out
 
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).reshape(-1).view(kind)
 
-def _inner(length: int) -> list[tuple[str, int, int]]:
-    """Name, length and offset of the runs inside a run that have counts."""
-    return [part for part in zip(INNER, [length - 1, length - 1, length - 2], [0, 1, 1]) if part[1] > 0]
 
+def _steps(hashes: np.ndarray) -> np.ndarray:
+    """Differences between neighbours, which are small in sorted hashes; ``cumsum`` undoes it."""
+    return np.diff(hashes, prepend=np.zeros(1, np.uint64))
 
-def run_counts(texts: DataFrame, length: int, known: Counts) -> DataFrame:
-    """``run, total, docs`` of every run that may be shared, and hashes of the runs inside that are not frequent."""
-    shared = texts.sparkSession.sparkContext.broadcast(known)
 
+def hashed_blocks(texts: DataFrame) -> DataFrame:
+    """``block, ids, lengths, words, vocabulary, numbers``: documents with their words as numbers in a list of hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
             for block in blocks(batch.column("text")):
                 found = words(block, lower=True)
-                hashes, first = _runs(found, length)
-                inside = {name: (n, _at_words(found, n), skip) for name, n, skip in _inner(length)}
-                for name in INNER[:2] if length > 1 else []:  # a shared run has shared parts
-                    _, parts, skip = inside[name]
-                    some = passing(known.shared, parts[first + skip])
-                    hashes, first = hashes[some], first[some]
-                order = np.argsort(hashes, kind="stable")  # texts stay in order within a run
-                hashes, first = hashes[order], first[order]
-                new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-                other = np.diff(found.doc[first], prepend=-1) != 0
-                other[new] = True
-                docs = np.add.reduceat(other, new, dtype=np.int64) if len(new) else new
-                columns = [pa.array(hashes[new].view(np.int64)), pa.array(np.diff(new, append=len(hashes))), pa.array(docs)]
-                for name in INNER:
-                    if name not in inside:
-                        columns.append(pa.nulls(len(new), pa.int64()))
-                        continue
-                    n, parts, skip = inside[name]
-                    part, number = np.unique(parts[first[new] + skip], return_inverse=True)
-                    columns.append(pa.array(part[number].view(np.int64), mask=(known.of(n, part) > 0)[number]))
-                yield pa.RecordBatch.from_arrays(columns, ["run", "total", "docs", *INNER])
-    return (texts.mapInArrow(run, "run long, total long, docs long, head long, tail long, middle long").groupBy("run")
-            .agg(F.sum("total").alias("total"), F.sum("docs").alias("docs"), *(F.max(c).alias(c) for c in INNER)))
+                order = np.argsort(found.hashes)
+                hashes = found.hashes[order]
+                new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+                times = np.diff(new, append=len(hashes))
+                often = np.argsort(-times, kind="stable")  # small numbers for frequent words
+                rank = np.empty(len(new), np.uint32)
+                rank[often] = np.arange(len(new), dtype=np.uint32)
+                numbers = np.empty(len(hashes), np.uint32)
+                numbers[order] = np.repeat(rank, times)
+                one = pa.array([0, len(block)], pa.int32())
+                lengths = np.bincount(found.doc, minlength=len(block)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(one, batch.column("id").slice(block.first, len(block))),
+                     pa.ListArray.from_arrays(one, pa.array(lengths)), pa.array([len(hashes)], pa.int64()),
+                     pa.array([_pack(_steps(hashes[new][often]))]), pa.array([_pack(numbers)])],
+                    ["ids", "lengths", "words", "vocabulary", "numbers"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    found = texts.mapInArrow(run, f"ids array<{kind}>, lengths array<int>, words long, vocabulary binary, numbers binary")
+    return saved(found.withColumn("block", F.monotonically_increasing_id()), "hashed-texts")
+
+
+def _opened(rows: pa.RecordBatch | pa.Table, i: int, known: Counts) -> tuple[Words, np.ndarray]:
+    """The words of a block, and the count of each that is frequent."""
+    vocabulary = np.cumsum(_unpack(rows["vocabulary"][i].as_py(), np.uint64), dtype=np.uint64)
+    numbers = _unpack(rows["numbers"][i].as_py(), np.uint32)
+    lengths = rows["lengths"][i].values.to_numpy()
+    none = np.zeros(0, np.int64)
+    found = Words(vocabulary[numbers], none, none, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths))
+    return found, known.of(vocabulary)[numbers]
+
+
+@dataclass
+class Runs:
+    """Some runs of a block in the order of their hashes: hash, text, and where equal hashes begin."""
+
+    order: np.ndarray
+    hashes: np.ndarray
+    doc: np.ndarray
+    new: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, doc: np.ndarray) -> Runs:
+        order = np.argsort(hashes, kind="stable")  # texts stay in order within a run
+        hashes = hashes[order]
+        return cls(order, hashes, doc[order], np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0))
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash and count of each different run, and whether several texts have it."""
+        end = np.append(self.new[1:], len(self.hashes))[:len(self.new)]
+        return self.hashes[self.new], end - self.new, self.doc[self.new] != self.doc[end - 1]
+
+    def elsewhere(self, total: np.ndarray) -> np.ndarray:
+        """For each run as given, its count in other texts; ``total`` has the count of each different run, or 0."""
+        first = np.diff(self.doc, prepend=-1) != 0
+        first[self.new] = True
+        first = np.flatnonzero(first)
+        own = np.diff(first, append=len(self.doc))
+        everywhere = np.repeat(total, np.diff(self.new, append=len(self.doc)))
+        out = np.empty(len(self.doc), np.int64)
+        out[self.order] = np.maximum(everywhere - np.repeat(own, own), 0)
+        return out
 
 
 def frequent_runs(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -119,79 +157,123 @@ def frequent_runs(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return runs[order], found["total"].to_numpy()[order]
 
 
-def _with_inner_counts(totals: DataFrame, shorter: list[DataFrame], length: int) -> DataFrame:
-    """Counts in place of the hashes of the runs inside; NULL for frequent ones."""
-    some = F.coalesce(*INNER).isNotNull()
-    found = totals.where(some)
-    for name, n, _ in _inner(length):
-        counts = shorter[n - 1].select(F.col("run").alias("part"), F.col("total").alias("count"))
-        # A run without a rare part matches nothing; its own hash spreads such rows over the tasks.
-        found = (found.join(counts, F.coalesce(name, "run") == F.col("part"), "left")
-                 .drop("part", name).withColumnRenamed("count", name))
-    return totals.where(~some).unionByName(found)
-
-
-def count(texts: DataFrame) -> tuple[Counts, DataFrame]:
-    """The frequent runs' counts, and ``run, total, head, tail, middle``: counts of all shared runs and the runs inside."""
-    known, tables, rows = Counts(), [], []
-    for length in range(1, ORDER + 1):
-        totals = run_counts(texts, length, known)
-        if length == 1:
-            totals = saved(totals, "word-counts")
-            known.size = totals.agg(F.sum("total")).first()[0] or 0
-        totals = totals.where("docs > 1").drop("docs")
-        totals = totals if length == 1 else saved(totals, "run-counts")
-        slot = F.shiftrightunsigned("run", 64 - FILTER_BITS).cast("int").alias("slot")
-        known = Counts(known.size, known.shared | flagged(totals.select(slot)), [*known.frequent, frequent_runs(totals)])
-        rows.append(_with_inner_counts(totals, tables, length))
-        tables.append(totals)
-    table = rows[0]
-    for more in rows[1:]:
-        table = table.unionByName(more)
-    return known, table
-
-
-def _explode(block: Block, known: Counts) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Per text: words, and score from frequent runs alone.
-
-    Per text and other run that may be shared: text, run, times, difference without the
-    counts that are not known here, and the text's own counts of the runs inside.
-    """
-    found = words(block, lower=True)
-    size = len(found.hashes)
-    n_words = np.bincount(found.doc, minlength=len(block))
-    least = np.log(0.5)  # a word that no other document has counts as half a word
-    base = n_words * (np.log(BACKOFF) * (ORDER - 1) + least - np.log(max(known.size, 1)))
-    # By length, for the run at each word: log of its count elsewhere (0 if not frequent), own count, whether frequent.
-    logs, own, often, out = [], [], [], []
-    for length in range(1, ORDER + 1):
-        hashes, first = _runs(found, length)
-        some = passing(known.shared, hashes)
+def _asked(found: Words, often: np.ndarray, known: Counts, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes and first words of the runs to ask for, and how many of them have ``length`` words; rare words follow pairs."""
+    if length == 1:
+        return found.hashes, np.arange(len(found.hashes)), len(found.hashes)
+    hashes, first = grams(found, length)
+    parts = found.hashes
+    if length > 2:
+        parts = np.zeros(len(found.hashes), np.uint64)
+        shorter, at = grams(found, length - 1)
+        parts[at] = shorter
+    for skip in (0, 1):  # a shared run has shared parts
+        some = passing(known.shared[length - 2], parts[first + skip])
         hashes, first = hashes[some], first[some]
-        order = np.argsort(hashes, kind="stable")  # texts stay in order within a run
-        hashes, first = hashes[order], first[order]
-        doc = found.doc[first]
-        one = np.flatnonzero((np.diff(hashes, prepend=~hashes[:1]) != 0) | (np.diff(doc, prepend=-1) != 0))
-        n = np.diff(one, append=len(hashes))
-        hashes, doc, at = hashes[one], doc[one], first[one]
-        total = known.of(length, hashes)
-        log = np.where(total > 0, np.log(np.maximum(total - n, 0.5)), 0.0)
-        gain = np.full(len(one), -least if length == 1 else -np.log(BACKOFF))
-        if length == 2:
-            gain += np.log(max(known.size, 1))
-        local, inner = total > 0, {}
-        for name, part, skip in _inner(length):
-            gain += logs[part - 1][at + skip] * (1 if name == "middle" else -1)
-            local = local & often[part - 1][at + skip]
-            inner[name] = own[part - 1][at + skip]
-        base += np.bincount(doc[local], np.where(total > n, n * (log + gain), 0.0)[local], minlength=len(block))
-        out.append([values[~local] for values in (
-            doc, hashes, n, gain, *(inner.get(name, np.zeros(len(one), np.int64)) for name in INNER))])
-        for kept, values in ((logs, log), (own, n), (often, total > 0)):
-            spread = np.zeros(size, values.dtype)
-            spread[first] = np.repeat(values, n)
-            kept.append(spread)
-    return n_words, base, [np.concatenate(values) for values in zip(*out)]
+    size = len(hashes)
+    if length == 2:
+        rare = np.flatnonzero(often == 0)
+        rare = rare[passing(known.shared[0], found.hashes[rare])]
+        hashes, first = np.concatenate([hashes, found.hashes[rare]]), np.concatenate([first, rare])
+    return hashes, first, size
+
+
+def questions(hashed: DataFrame, length: int, known: Counts) -> DataFrame:
+    """``part, block, runs, times``: the different runs of each block by range of hashes.
+
+    ``times`` is twice the count in the block, and one more if several of its documents have the run.
+    """
+    shared, bits = hashed.sparkSession.sparkContext.broadcast(known), known.range_bits
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        for batch in batches:
+            for i in range(len(batch)):
+                found, often = _opened(batch, i, shared.value)
+                hashes, first, _ = _asked(found, often, shared.value, length)
+                hashes, total, several = Runs.of(hashes, found.doc[first]).distinct()
+                cut = np.searchsorted(hashes, edges)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(1 << bits, dtype=np.int32)), pa.array(np.full(1 << bits, batch["block"][i].as_py())),
+                     pa.array([_pack(_steps(part)) for part in np.split(hashes, cut)]),
+                     pa.array([_pack(part) for part in np.split(2 * total + several, cut)])],
+                    ["part", "block", "runs", "times"])
+
+    return hashed.mapInArrow(ask, "part int, block long, runs binary, times binary")
+
+
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Hashes and counts of the runs in a range that several documents have, and each question's answers."""
+    runs = [np.cumsum(_unpack(data.as_py(), np.uint64), dtype=np.uint64) for data in rows["runs"]]
+    times = np.concatenate([_unpack(data.as_py(), np.int64) for data in rows["times"]])
+    hashes = np.concatenate(runs)
+    order = np.argsort(hashes)
+    hashes, times = hashes[order], times[order]
+    new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+    sizes = np.diff(new, append=len(hashes))
+    several = (sizes > 1) | (times[new] % 2 > 0)
+    total = np.where(several, np.add.reduceat(times // 2, new) if len(new) else 0, 0)
+    back = np.empty(len(hashes), np.int64)
+    back[order] = np.repeat(total, sizes)
+    return hashes[new[several]], total[several], np.split(back, np.cumsum([len(own) for own in runs])[:-1])
+
+
+def word_counts(hashed: DataFrame, known: Counts) -> DataFrame:
+    """``run, total`` of every word that several documents have."""
+    def count(rows: pa.Table) -> pa.Table:
+        hashes, total, _ = _summed(rows)
+        return pa.table({"run": hashes.view(np.int64), "total": total})
+    return saved(questions(hashed, 1, known).groupBy("part").applyInArrow(count, "run long, total long"), "word-counts")
+
+
+def answers(hashed: DataFrame, length: int, known: Counts) -> DataFrame:
+    """``block, part, length, counts``: for each range of hashes the counts of a block's runs, 0 if no other document has one.
+
+    Rows without a block hold the range's part of the filter of shared runs.
+    """
+    bits = known.range_bits
+
+    def answer(rows: pa.Table) -> pa.Table:
+        part = rows["part"][0].as_py()
+        hashes, _, counts = _summed(rows)
+        width = 1 << (FILTER_BITS - bits)
+        flags = np.zeros(width, bool)
+        flags[slots(hashes) - part * width] = True
+        size = len(counts) + 1
+        return pa.table({"block": pa.array([*rows["block"].to_pylist(), None], pa.int64()), "part": pa.array([part] * size, pa.int32()),
+                         "length": pa.array([length] * size, pa.int32()),
+                         "counts": pa.array([*map(_pack, counts), _pack(np.packbits(flags, bitorder="little"))], pa.binary())})
+
+    asked = questions(hashed, length, known)
+    return saved(asked.groupBy("part").applyInArrow(answer, "block long, part int, length int, counts binary"), "run-counts")
+
+
+def _filter(found: DataFrame, bits: int) -> np.ndarray:
+    flags = np.zeros((1 << bits, 1 << (FILTER_BITS - bits - 3)), np.uint8)
+    for row in found.where("block IS NULL").select("part", "counts").toLocalIterator():
+        flags[row["part"]] = _unpack(row["counts"], np.uint8)
+    return flags.reshape(-1).view(np.uint64)
+
+
+def _log_scores(found: Words, often: np.ndarray, counts: dict[int, np.ndarray], known: Counts) -> np.ndarray:
+    """The log score of each word of a block; ``counts`` has the answers by length."""
+    # By length, for the run that begins at each word: its count in other texts.
+    others = {length: np.zeros(len(found.hashes), np.int64) for length in range(1, ORDER + 1)}
+    some = np.flatnonzero(often)
+    runs = Runs.of(found.hashes[some], found.doc[some])
+    others[1][some] = runs.elsewhere(often[some][runs.order][runs.new])
+    for length in range(2, ORDER + 1):
+        hashes, first, size = _asked(found, often, known, length)
+        elsewhere = Runs.of(hashes, found.doc[first]).elsewhere(counts[length])
+        others[length][first[:size]] = elsewhere[:size]
+        others[1][first[size:]] = elsewhere[size:]
+    # A word that no other document has counts as half a word.
+    score = np.log(np.maximum(others[1], 0.5) / max(known.size, 1))
+    for length in range(2, ORDER + 1):
+        score += np.log(BACKOFF)
+        run = np.flatnonzero(others[length])
+        score[run + length - 1] = np.log(others[length][run] / np.maximum(others[length - 1][run], 1))
+    return score
 
 
 def score(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,35 +283,35 @@ def score(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     rows without an id share one row.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-    known, table = count(texts)
+    hashed = hashed_blocks(texts)
+    size = hashed.agg(F.sum("words")).first()[0] or 0
+    totals = word_counts(hashed, Counts(size))
+    slot = F.shiftrightunsigned("run", 64 - FILTER_BITS).cast("int").alias("slot")
+    known = Counts(size, frequent_runs(totals), [flagged(totals.select(slot))])
+    found = []
+    for length in range(2, ORDER + 1):
+        found.append(answers(hashed, length, known))
+        if length < ORDER:
+            known = Counts(known.size, known.frequent, [*known.shared, _filter(found[-1], known.range_bits)])
+    counts = found[0]
+    for more in found[1:]:
+        counts = counts.unionByName(more)
     shared = docs.sparkSession.sparkContext.broadcast(known)
-    kind = texts.schema["id"].dataType.simpleString()
-    own = [f"own_{name}" for name in INNER]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column("text")):
-                ids = batch.column("id").slice(block.first, len(block))
-                n_words, base, (doc, runs, n, gain, *inner) = _explode(block, shared.value)
-                # A document's own row needs no count; any key spreads such rows over the join's tasks.
-                keys = mix(np.arange(len(block), dtype=np.uint64) + base.view(np.uint64))
-                none = pa.nulls(len(ids), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(pa.array(doc))]),
-                     pa.array(np.concatenate([keys, runs]).view(np.int64)),
-                     pa.concat_arrays([pa.array(n_words.astype(np.int32)), pa.nulls(len(n), pa.int32())]),
-                     pa.array(np.concatenate([base, gain]).astype(np.float32)),
-                     *(pa.concat_arrays([none, pa.array(values.astype(np.int32))]) for values in (n, *inner))],
-                    ["id", "run", "words", "value", "n", *own])
-
-    rows = texts.mapInArrow(run, f"id {kind}, run long, words int, value float, n int, {', '.join(f'{c} int' for c in own)}")
-    head, tail, middle = (F.coalesce(F.log(F.col(name) - F.col(f"own_{name}")), F.lit(0.0)) for name in INNER)
-    others = F.col("total") - F.col("n")
-    gained = F.when(others > 0, F.col("n") * (F.log(others) + F.col("value") - head - tail + middle)).otherwise(0.0)
-    return (rows.join(table, "run", "left").groupBy("id").agg(
-        F.coalesce(F.sum("words"), F.lit(0)).alias("n_words"),
-        F.sum(F.when(F.col("words").isNotNull(), F.col("value")).otherwise(gained)).alias("log_score"))
-        .withColumnRenamed("id", id))
+    def grade(block: pa.Table, counts: pa.Table) -> pa.Table:
+        words, often = _opened(block, 0, shared.value)
+        by_length = {length: [] for length in range(2, ORDER + 1)}
+        for row in counts.sort_by("part").select(["length", "counts"]).to_pylist():
+            by_length[row["length"]].append(_unpack(row["counts"], np.int64))
+        scores = _log_scores(words, often, {length: np.concatenate(own) for length, own in by_length.items()}, shared.value)
+        lengths = block["lengths"][0].values
+        return pa.table({"id": block["ids"][0].values, "n_words": lengths,
+                         "log_score": np.bincount(words.doc, scores, minlength=len(lengths))})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    scored = hashed.groupBy("block").cogroup(counts.where("block IS NOT NULL").groupBy("block")).applyInArrow(
+        grade, f"id {kind}, n_words int, log_score double")
+    return scored.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")).withColumnRenamed("id", id)
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

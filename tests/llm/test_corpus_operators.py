@@ -347,6 +347,17 @@ def test_words_with_like_hashes_keep_their_own_counts(spark, monkeypatch, freque
         assert math.isclose(row.log_score, expected[row.doc_id][1], rel_tol=1e-5)
 
 
+def test_a_block_asks_once_for_a_run_of_many_documents(spark):
+    # Made-up texts of the same few words: the questions don't grow with the number of documents.
+    def asked(copies):
+        texts = [(i, f"a b c d {i % 2}") for i in range(copies)]
+        hashed = language_model.hashed_blocks(spark.createDataFrame(texts, "id long, text string").coalesce(1))
+        known = language_model.Counts(5 * copies)
+        rows = language_model.questions(hashed, 1, known).collect()
+        return sum(len(language_model._unpack(row.runs, np.uint64)) for row in rows)
+    assert asked(10) == asked(500) == 6
+
+
 def test_known_pairs_in_a_new_order_score_lower(spark):
     texts = ["a b c", "a b c", "x b d", "x b d", "a b d"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
